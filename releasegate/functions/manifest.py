@@ -18,6 +18,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _unique_entries(m: Column) -> Column:
+    """Entries of a parsed JSON object with repeated keys resolved as JSON
+    readers do: one entry per key, at its first position, with its last value."""
+    entries = F.map_entries(m)
+    keys = F.map_keys(m)
+    firsts = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
+    return F.transform(
+        firsts,
+        lambda e: F.struct(
+            e["key"].alias("key"),
+            F.element_at(F.filter(entries, lambda x: x["key"] == e["key"]), -1)["value"].alias("value"),
+        ),
+    )
+
+
 def _object_string_values(text: Column) -> Column:
     """String values of a JSON object, in written key order; NULL if not one.
 
@@ -28,7 +43,7 @@ def _object_string_values(text: Column) -> Column:
     as_text = F.from_json(text, "map<string,string>")
     as_variant = F.from_json(text, "map<string,variant>")
     strings = F.filter(
-        F.map_entries(as_text),
+        _unique_entries(as_text),
         lambda e: F.schema_of_variant(F.try_element_at(as_variant, e["key"])) == F.lit(_STRING),
     )
     return F.transform(strings, lambda e: e["value"])
@@ -61,7 +76,7 @@ def manifest_names(table_info: Column | str) -> Column:
     obj_variant = F.from_json(text, "map<string,variant>")
     from_object = F.flatten(
         F.transform(
-            F.map_entries(obj_text),
+            _unique_entries(obj_text),
             lambda e: _opened(
                 e["value"], F.schema_of_variant(F.try_element_at(obj_variant, e["key"]))
             ),
