@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasegate.functions.text import strip_ws
-from releasegate.sources.csvfmt import CSV_OPTIONS
+from releasegate.sources.csvfmt import READ_OPTIONS
 
 REGISTRY_COLUMNS = ("Database", "Schema", "Fabric", "Status", "Email")
 REGISTRY_SCHEMA = ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)
@@ -53,7 +53,7 @@ def read_registry(spark: SparkSession, path: str, fmt: str | None = None) -> Dat
     """
     kind = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if kind == "csv":
-        raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+        raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
     else:
         raw = spark.read.format(kind).load(path)
     return normalize_registry(raw)

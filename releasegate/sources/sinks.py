@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releasegate.sources.csvfmt import CSV_OPTIONS
+from releasegate.sources.csvfmt import READ_OPTIONS, WRITE_OPTIONS
 from releasegate.sources.registry import REGISTRY_COLUMNS, REGISTRY_SCHEMA, read_registry
 
 PARTITIONS = ("database", "schema")
@@ -30,11 +30,11 @@ def _ddl(df: DataFrame) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a report folder written by this module with a known schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
 def _write(df: DataFrame, path: str, partitioned: bool, dynamic: bool = False) -> None:
-    writer = df.write.options(**CSV_OPTIONS).mode("overwrite")
+    writer = df.write.options(**WRITE_OPTIONS).mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partitioned:
@@ -49,7 +49,7 @@ def _read_partitioned(df: DataFrame, path: str) -> DataFrame:
         [f"`{f.name}` {f.dataType.simpleString()}" for f in body] + ["database string", "schema string"]
     )
     back = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**READ_OPTIONS)
         .option("basePath", path)
         .schema(schema)
         .csv(path)
