@@ -2,10 +2,10 @@
 
 from releasegate.functions.dates import first_present_date
 from releasegate.functions.manifest import (
-    manifest_names,
     manifest_suffix,
     manifest_table_list,
     table_suffix,
+    with_manifest_names,
 )
 from releasegate.functions.numbers import format_threshold, pct
 from releasegate.functions.text import is_blank, strip_ws
@@ -14,10 +14,10 @@ __all__ = [
     "first_present_date",
     "format_threshold",
     "is_blank",
-    "manifest_names",
     "manifest_suffix",
     "manifest_table_list",
     "pct",
     "strip_ws",
     "table_suffix",
+    "with_manifest_names",
 ]

@@ -8,7 +8,7 @@ from Spark's JSON functions, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRING = "STRING"
@@ -18,35 +18,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _unique_entries(m: Column) -> Column:
-    """Entries of a parsed JSON object with repeated keys resolved as JSON
-    readers do: one entry per key, at its first position, with its last value."""
-    entries = F.map_entries(m)
-    keys = F.map_keys(m)
-    firsts = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
-    return F.transform(
-        firsts,
-        lambda e: F.struct(
-            e["key"].alias("key"),
-            F.element_at(F.filter(entries, lambda x: x["key"] == e["key"]), -1)["value"].alias("value"),
-        ),
+def _inner_strings(text: Column) -> Column:
+    """String values of a JSON object given as text, in key order."""
+    pairs = F.arrays_zip(
+        F.map_values(F.from_json(text, "map<string,string>")).alias("s"),
+        F.map_values(F.from_json(text, "map<string,variant>")).alias("v"),
     )
-
-
-def _object_string_values(text: Column) -> Column:
-    """String values of a JSON object, in written key order; NULL if not one.
-
-    ``from_json`` into ``map<string,string>`` keeps the key order and turns
-    every value into text; the ``map<string,variant>`` twin tells which
-    values really were strings. Spark's JSON reader accepts single quotes.
-    """
-    as_text = F.from_json(text, "map<string,string>")
-    as_variant = F.from_json(text, "map<string,variant>")
-    strings = F.filter(
-        _unique_entries(as_text),
-        lambda e: F.schema_of_variant(F.try_element_at(as_variant, e["key"])) == F.lit(_STRING),
-    )
-    return F.transform(strings, lambda e: e["value"])
+    strings = F.filter(pairs, lambda z: F.schema_of_variant(z["v"]) == F.lit(_STRING))
+    return F.coalesce(F.transform(strings, lambda z: z["s"]), F.array().cast("array<string>"))
 
 
 def _opened(value: Column, type_name: Column) -> Column:
@@ -55,51 +34,65 @@ def _opened(value: Column, type_name: Column) -> Column:
     empty = F.array().cast("array<string>")
     return (
         F.when(type_name == F.lit(_STRING), F.array(value))
-        .when(type_name.startswith("OBJECT"), F.coalesce(_object_string_values(value), empty))
+        .when(type_name.startswith("OBJECT"), _inner_strings(value))
         .otherwise(empty)
     )
 
 
-def manifest_names(table_info: Column | str) -> Column:
-    """The table names a manifest holds, in written order, as ``array<string>``.
+_PARSED = ("_mf_obj_text", "_mf_obj_variant", "_mf_list_text", "_mf_list_variant", "_mf_lone")
+
 
-    An object gives its values in key order, a list its elements, a lone
+def with_manifest_names(df: DataFrame, table_info: str = "table_info", alias: str = "names") -> DataFrame:
+    """Add the table names a manifest holds, in written order, as ``array<string>``.
+
+    An object gives its values in key order (a repeated key counts once, at
+    its first place, with its last value), a list its elements, a lone
     quoted string itself. One level is opened: an object inside the object,
     or an object element of the list, gives its string values. Numbers,
     booleans, nulls, deeper nesting and unparseable text (bare names,
     tuples, trailing commas) give nothing. Names are not trimmed.
+
+    The text is parsed once per row in its own projection, so the array
+    functions below work on parsed columns instead of parsing again for
+    every element.
     """
-    text = _col(table_info)
+    text = F.col(table_info)
+    parsed = df.select(
+        "*",
+        F.from_json(text, "map<string,string>").alias(_PARSED[0]),
+        F.from_json(text, "map<string,variant>").alias(_PARSED[1]),
+        F.from_json(text, "array<string>").alias(_PARSED[2]),
+        F.from_json(text, "array<variant>").alias(_PARSED[3]),
+        F.when(text.rlike(r"\A\s*[\"']"), F.get_json_object(text, "$")).alias(_PARSED[4]),
+    )
+    obj_text, obj_variant, list_text, list_variant, lone = (F.col(c) for c in _PARSED)
     empty = F.array().cast("array<string>")
 
-    obj_text = F.from_json(text, "map<string,string>")
-    obj_variant = F.from_json(text, "map<string,variant>")
-    from_object = F.flatten(
-        F.transform(
-            _unique_entries(obj_text),
-            lambda e: _opened(
-                e["value"], F.schema_of_variant(F.try_element_at(obj_variant, e["key"]))
-            ),
-        )
+    with_entries = parsed.withColumn(
+        "_mf_entries",
+        F.arrays_zip(
+            F.map_keys(obj_text).alias("k"),
+            F.map_values(obj_text).alias("s"),
+            F.transform(F.map_values(obj_variant), lambda v: F.schema_of_variant(v)).alias("t"),
+        ),
     )
+    entries = F.col("_mf_entries")
 
-    list_text = F.from_json(text, "array<string>")
-    list_variant = F.from_json(text, "array<variant>")
+    def last_of(e: Column) -> Column:
+        return F.element_at(F.filter(entries, lambda x: x["k"] == e["k"]), -1)
+
+    firsts = F.filter(entries, lambda e, i: F.array_position(F.map_keys(obj_text), e["k"]) == i + 1)
+    from_object = F.flatten(F.transform(firsts, lambda e: _opened(last_of(e)["s"], last_of(e)["t"])))
     from_list = F.flatten(
         F.zip_with(list_text, list_variant, lambda s, v: _opened(s, F.schema_of_variant(v)))
     )
-
-    lone = F.get_json_object(text, "$")
-    from_string = F.when(
-        text.rlike(r"\A\s*[\"']") & lone.isNotNull() & obj_text.isNull() & list_text.isNull(),
-        F.array(lone),
-    )
-    return F.coalesce(
-        F.when(obj_text.isNotNull(), from_object),
-        F.when(list_text.isNotNull(), from_list),
-        from_string,
+    names = F.coalesce(
+        F.when(entries.isNotNull() & obj_variant.isNotNull(), from_object),
+        F.when(list_text.isNotNull() & list_variant.isNotNull(), from_list),
+        F.when(lone.isNotNull() & obj_text.isNull() & list_text.isNull(), F.array(lone)),
         empty,
     )
+    return with_entries.withColumn(alias, names).drop(*_PARSED, "_mf_entries")
 
 
 def table_suffix(name: Column | str) -> Column:
@@ -112,16 +105,16 @@ def table_suffix(name: Column | str) -> Column:
     return F.when(c.contains("_"), F.nullif(F.substring_index(c, "_", -1), F.lit("")))
 
 
-def manifest_suffix(table_info: Column | str, names: Column | None = None) -> Column:
-    """The release suffix a run's manifest names.
+def manifest_suffix(table_info: Column | str, names: Column | str) -> Column:
+    """The release suffix a run's manifest names (``names`` as
+    :func:`with_manifest_names` gives them).
 
     The suffix of the first name that has one, in manifest order; failing
     that, the suffix of the raw text; kept only if it is ASCII letters and
     digits, so that nothing else can reach a table name.
     """
     raw = _col(table_info)
-    listed = manifest_names(raw) if names is None else names
-    suffixes = F.filter(F.transform(listed, table_suffix), lambda s: s.isNotNull())
+    suffixes = F.filter(F.transform(_col(names), table_suffix), lambda s: s.isNotNull())
     chosen = F.coalesce(F.try_element_at(suffixes, F.lit(1)), table_suffix(raw))
     return F.when(chosen.rlike(r"\A[A-Za-z0-9]+\z"), chosen)
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from releasegate.functions.manifest import (
-    manifest_names,
     manifest_suffix,
     manifest_table_list,
     table_suffix,
+    with_manifest_names,
 )
 from releasegate.functions.text import strip_ws
 from releasegate.plans.profiles import CHECKS, SHIPPED, Profile, profile_aliases
@@ -105,14 +105,12 @@ def latest_runs(history: DataFrame) -> DataFrame:
 
 def parse_manifest(history: DataFrame) -> DataFrame:
     """The table names of each run's manifest, in written order."""
-    return history.select(
-        "database", "cohort_id", "table_info", manifest_names("table_info").alias("names")
-    )
+    return with_manifest_names(history.select("database", "cohort_id", "table_info"))
 
 
 def table_suffixes(history: DataFrame) -> DataFrame:
     """One row per (run, manifest name) with its position (from 1) and suffix."""
-    named = history.select("database", "cohort_id", manifest_names("table_info").alias("names"))
+    named = with_manifest_names(history.select("database", "cohort_id", "table_info"))
     exploded = named.select(
         "database", "cohort_id", F.posexplode("names").alias("pos", "table_name")
     )
@@ -127,30 +125,22 @@ def table_suffixes(history: DataFrame) -> DataFrame:
 
 def manifest_suffixes(history: DataFrame) -> DataFrame:
     """Each run's release suffix (see :func:`manifest_suffix`)."""
-    named = history.select("database", "cohort_id", "table_info", manifest_names("table_info").alias("names"))
+    named = with_manifest_names(history.select("database", "cohort_id", "table_info"))
     return named.select(
-        "database", "cohort_id", "table_info", manifest_suffix("table_info", F.col("names")).alias("suffix")
+        "database", "cohort_id", "table_info", manifest_suffix("table_info", "names").alias("suffix")
     )
 
 
 def manifest_table_lists(history: DataFrame) -> DataFrame:
     """Each run's manifest as a comma-joined table list."""
-    return history.select(
-        "database",
-        "cohort_id",
-        manifest_table_list(manifest_names("table_info")).alias("tables"),
-    )
+    named = with_manifest_names(history.select("database", "cohort_id", "table_info"))
+    return named.select("database", "cohort_id", manifest_table_list("names").alias("tables"))
 
 
 def _with_run_facts(history: DataFrame) -> DataFrame:
     """Ranked runs with stripped status, suffix and table list."""
-    named = history.select(
-        "database",
-        "cohort_id",
-        "status",
-        "table_info",
-        "run_start_time",
-        manifest_names("table_info").alias("names"),
+    named = with_manifest_names(
+        history.select("database", "cohort_id", "status", "table_info", "run_start_time")
     )
     return ranked_runs(named).select(
         "database",

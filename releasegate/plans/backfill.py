@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from releasegate.functions.manifest import manifest_names, manifest_suffix
+from releasegate.functions.manifest import manifest_suffix, with_manifest_names
 from releasegate.operators.checks import release_deltas
 from releasegate.plans.profiles import SHIPPED, VOLUME, Profile
 from releasegate.plans.run import QaInputs, ReleaseQa
@@ -22,9 +22,7 @@ def release_calendar(history: DataFrame) -> DataFrame:
     """A database's releases: distinct non-NULL manifest suffixes, each dated
     by the latest non-NULL start time of the runs giving it; undated
     releases are left out. ``release_order`` counts from 1, ties by suffix."""
-    named = history.select(
-        "database", "run_start_time", manifest_names("table_info").alias("names"), "table_info"
-    )
+    named = with_manifest_names(history.select("database", "run_start_time", "table_info"))
     suffixes = named.select(
         "database", "run_start_time", manifest_suffix("table_info", F.col("names")).alias("release")
     ).filter(F.col("release").isNotNull())

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from releasegate.functions.manifest import manifest_names, manifest_suffix, manifest_table_list, table_suffix
+from releasegate.functions.manifest import manifest_suffix, manifest_table_list, table_suffix, with_manifest_names
 from releasegate.operators import releases as R
 from releasegate.sources.registry import normalize_registry
 from tests import brute
@@ -39,11 +39,11 @@ MANIFESTS = [
 
 def test_manifest_cases(spark):
     df = spark.createDataFrame([(t,) for t, _, _ in MANIFESTS], "t string")
-    out = df.select(
+    out = with_manifest_names(df, "t").select(
         "t",
-        manifest_names("t").alias("names"),
-        manifest_suffix("t").alias("suffix"),
-        manifest_table_list(manifest_names("t")).alias("tables"),
+        "names",
+        manifest_suffix("t", "names").alias("suffix"),
+        manifest_table_list("names").alias("tables"),
     ).collect()
     got = {r["t"]: (list(r["names"]), r["suffix"], r["tables"]) for r in out}
     for text, names, suffix in MANIFESTS:
@@ -65,8 +65,8 @@ def test_table_suffix(spark):
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_manifests_match_brute_force(spark, which, request):
     runs = spark.read.parquet(f"{request.getfixturevalue(which)}/cohort_runs.parquet")
-    rows = runs.select(
-        "table_info", manifest_names("table_info").alias("names"), manifest_suffix("table_info").alias("suffix")
+    rows = with_manifest_names(runs.select("table_info")).select(
+        "table_info", "names", manifest_suffix("table_info", "names").alias("suffix")
     ).collect()
     for r in rows:
         assert list(r["names"]) == brute.names(r["table_info"]), r["table_info"]
