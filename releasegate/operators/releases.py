@@ -152,17 +152,26 @@ def _with_run_facts(history: DataFrame) -> DataFrame:
     )
 
 
-def _release_pairs(facts: DataFrame) -> DataFrame:
-    """Review and baseline run per database from ranked run facts."""
+def _database_runs(facts: DataFrame) -> DataFrame:
+    """Per database, from ranked run facts: the two newest runs and the
+    review and baseline runs, in one window and one aggregation.
+
+    Review: the newest run whose stripped status is exactly 'QA'. Baseline,
+    the first rule that yields a suffix: (1) the newest 'LATEST' run that
+    has one; (2) the run right after the review run, whatever its status
+    (one run only); (3) the newest non-QA run that has one.
+    """
     is_qa = F.coalesce(F.col("state") == F.lit("QA"), F.lit(False))
     w = Window.partitionBy("database")
     with_review = facts.withColumn("review_rank", F.min(F.when(is_qa, F.col("run_rank"))).over(w))
 
     def pick(cond):
-        return F.min(F.when(cond, F.struct("run_rank", "suffix", "cohort_id", "tables")))
+        return F.min(F.when(cond, F.struct("run_rank", "suffix", "cohort_id", "tables", "state")))
 
     has_suffix = F.col("suffix").isNotNull()
-    agg = with_review.filter(F.col("review_rank").isNotNull()).groupBy("database").agg(
+    agg = with_review.groupBy("database").agg(
+        pick(F.col("run_rank") == 1).alias("r1"),
+        pick(F.col("run_rank") == 2).alias("r2"),
         pick(F.col("run_rank") == F.col("review_rank")).alias("review"),
         pick(F.coalesce(F.col("state") == F.lit("LATEST"), F.lit(False)) & has_suffix).alias("rule1"),
         pick(F.col("run_rank") == F.col("review_rank") + 1).alias("rule2"),
@@ -175,6 +184,9 @@ def _release_pairs(facts: DataFrame) -> DataFrame:
     )
     return agg.select(
         "database",
+        "r1",
+        "r2",
+        F.col("review").isNotNull().alias("has_qa"),
         F.col("review.suffix").alias("review_suffix"),
         baseline.getField("suffix").alias("baseline_suffix"),
         F.when(F.col("review.suffix").isNotNull(), F.col("review.cohort_id")).alias("review_cohort_id"),
@@ -186,14 +198,9 @@ def _release_pairs(facts: DataFrame) -> DataFrame:
 
 def resolve_release_pair(history: DataFrame) -> DataFrame:
     """Release under review and baseline release for every database with a
-    run whose stripped status is exactly 'QA'.
-
-    Review: the newest QA run's suffix. Baseline, first rule with a suffix:
-    (1) the newest 'LATEST' run that has one; (2) the run right after the
-    review run, whatever its status (one run only); (3) the newest non-QA run
-    that has one. One window and one aggregation over the whole history.
-    """
-    return _release_pairs(_with_run_facts(history)).select(
+    run whose stripped status is exactly 'QA' (rules in :func:`_database_runs`).
+    One window and one aggregation over the whole history."""
+    return _database_runs(_with_run_facts(history)).filter(F.col("has_qa")).select(
         "database", "review_suffix", "baseline_suffix", "review_cohort_id", "baseline_cohort_id"
     )
 
@@ -206,8 +213,7 @@ def gate_datasets(
     outcome, first match wins: ERROR when the database's history could not be
     read; NO_METADATA without runs; SKIPPED_RELEASED when the newest run's
     stripped status is not exactly 'QA'; ERROR_SUFFIX when a suffix is
-    unresolved; else READY. Extra provenance columns (``*_tables``) give the
-    comma-joined manifests of the runs involved.
+    unresolved; else READY.
     """
     return gate_details(pending, history, history_errors).select(
         "database",
@@ -221,17 +227,19 @@ def gate_datasets(
 
 
 def gate_details(
-    pending: DataFrame, history: DataFrame, history_errors: DataFrame | None = None
+    pending: DataFrame,
+    history: DataFrame,
+    history_errors: DataFrame | None = None,
+    profiles: dict[str, Profile] | None = None,
 ) -> DataFrame:
-    """:func:`gate_datasets` with the provenance the reports need."""
-    datasets = pending.select(F.col("Database").alias("database"), F.col("Schema").alias("schema")).distinct()
-    facts = _with_run_facts(history)
-    top = facts.filter(F.col("run_rank") <= 2).groupBy("database").agg(
-        F.max(F.when(F.col("run_rank") == 1, F.struct("cohort_id", "state", "tables"))).alias("r1"),
-        F.max(F.when(F.col("run_rank") == 2, F.struct("cohort_id", "state", "tables"))).alias("r2"),
-    )
-    pairs = _release_pairs(facts)
-    joined = datasets.join(top, "database", "left").join(pairs, "database", "left")
+    """:func:`gate_datasets` with the provenance the reports need (run ids
+    and comma-joined manifests of the runs involved) and each dataset's
+    profile (the greatest over its pending rows)."""
+    datasets = pending.groupBy(
+        F.col("Database").alias("database"), F.col("Schema").alias("schema")
+    ).agg(F.max(normalize_profile_col(F.col("Fabric"), profiles)).alias("profile"))
+    runs = _database_runs(_with_run_facts(history))
+    joined = datasets.join(runs, "database", "left")
     if history_errors is not None:
         failed = history_errors.select("database", F.lit(True).alias("history_failed")).distinct()
         joined = joined.join(failed, "database", "left")
@@ -244,35 +252,23 @@ def gate_details(
         .when(F.col("review_suffix").isNull() | F.col("baseline_suffix").isNull(), F.lit(ERROR_SUFFIX))
         .otherwise(F.lit(READY))
     )
+    decided = joined.withColumn("outcome", outcome)
     resolved = F.col("outcome").isin(READY, ERROR_SUFFIX)
-    return joined.select(
+    return decided.select(
         "database",
         "schema",
-        outcome.alias("outcome"),
+        "outcome",
         F.col("r1.cohort_id").alias("newest_cohort_id"),
         F.col("r2.cohort_id").alias("previous_cohort_id"),
-        "review_suffix",
-        "baseline_suffix",
-        "review_cohort_id",
-        "baseline_cohort_id",
-        F.col("r1.tables").alias("newest_tables"),
-        F.col("r2.tables").alias("previous_tables"),
-        "review_tables",
-        "baseline_tables",
-    ).select(
-        "database",
-        "schema",
-        "outcome",
-        "newest_cohort_id",
-        "previous_cohort_id",
         F.when(resolved, F.col("review_suffix")).alias("review_suffix"),
         F.when(resolved, F.col("baseline_suffix")).alias("baseline_suffix"),
         F.when(resolved, F.col("review_cohort_id")).alias("review_cohort_id"),
         F.when(resolved, F.col("baseline_cohort_id")).alias("baseline_cohort_id"),
-        "newest_tables",
-        "previous_tables",
+        F.col("r1.tables").alias("newest_tables"),
+        F.col("r2.tables").alias("previous_tables"),
         "review_tables",
         "baseline_tables",
+        "profile",
     )
 
 

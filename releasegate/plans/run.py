@@ -25,6 +25,7 @@ from releasegate.operators.checks import (
     MeasureSpec,
     fused_metrics,
     key_tuple,
+    measure_rows,
     patient_tuple,
     release_deltas,
 )
@@ -38,7 +39,6 @@ from releasegate.operators.releases import (
     check_assignments,
     check_catalog,
     gate_details,
-    normalize_profile_col,
     pending_datasets,
 )
 from releasegate.plans.profiles import (
@@ -146,11 +146,10 @@ class ReleaseQa:
     @cached_property
     def gate(self) -> DataFrame:
         """Gate decision, releases, provenance and profile per pending dataset."""
-        profile = self.pending.groupBy(
-            F.col("Database").alias("database"), F.col("Schema").alias("schema")
-        ).agg(F.max(normalize_profile_col(F.col("Fabric"), self.profiles)).alias("profile"))
-        decided = gate_details(self.pending, self.inputs.history.runs, self.inputs.history.errors)
-        return materialize(decided.join(profile, ["database", "schema"], "left"))
+        decided = gate_details(
+            self.pending, self.inputs.history.runs, self.inputs.history.errors, self.profiles
+        )
+        return materialize(decided)
 
     @cached_property
     def ready(self) -> DataFrame:
@@ -393,8 +392,9 @@ class ReleaseQa:
             return self.release_deltas.join(of_profile, ["database", "schema"], "left_semi").orderBy(
                 "database", "schema", "table_name", "version"
             )
-        own = [t.duplicate_prefix for t in self.profiles[profile].tables if t.duplicate_prefix]
-        cols = ["database", "schema"] + [c for p in own for c, _ in duplicate_columns((p,))]
+        own = {t.duplicate_prefix for t in self.profiles[profile].tables if t.duplicate_prefix}
+        ordered = [p for p in self.prefixes if p in own]
+        cols = ["database", "schema"] + [c for p in ordered for c, _ in duplicate_columns((p,))]
         return self.duplicate_report.join(of_profile, ["database", "schema"], "left_semi").select(*cols)
 
     # -------------------------------------------------------- details
@@ -607,6 +607,8 @@ def _spec_switch_rows(rows: DataFrame, specs: list[MeasureSpec]) -> list[DataFra
         return out
 
     def project(parts: list[tuple[int, MeasureSpec]]) -> DataFrame:
+        if len(parts) == 1 and len(specs) == 1:
+            return measure_rows(rows, parts[0][1])
         return rows.filter(F.col("spec_id").isin([i for i, _ in parts])).select(
             *[F.col(c) for c in SNAPSHOT_KEY],
             switch([(i, F.lit(bool(s.key_cols))) for i, s in parts], F.lit(False)).alias("keyed"),
