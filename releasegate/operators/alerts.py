@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasegate.functions.numbers import format_threshold, pct
+from releasegate.functions.numbers import format_threshold
 from releasegate.functions.text import strip_ws
 
 ALERT_COLUMNS = ("database", "schema", "alert_type", "message", "table_name", "timestamp")
@@ -242,7 +242,6 @@ __all__ = [
     "freshness_buckets",
     "label_bucket",
     "patient_delta_alerts",
-    "pct",
     "row_delta_alerts",
     "stale_alerts",
 ]

@@ -30,6 +30,7 @@ from releasegate.operators.checks import (
     release_deltas,
 )
 from releasegate.functions.dates import first_present_date
+from releasegate.functions.text import strip_ws
 from releasegate.operators.releases import (
     ERROR_SUFFIX,
     HISTORY_ERROR,
@@ -50,7 +51,7 @@ from releasegate.plans.profiles import (
     duplicate_prefixes,
 )
 from releasegate.plans.snapshots import available, union_all
-from releasegate.session import broadcast_if_small, materialize
+from releasegate.session import materialize
 from releasegate.sources.history import RunHistory, read_run_history
 from releasegate.sources.registry import read_registry
 from releasegate.sources.snapshots import EVENT_SOURCES, SNAPSHOT_KEY, SnapshotStore, source_of
@@ -660,8 +661,6 @@ def owner_digest(
 ) -> DataFrame:
     """One record per (dataset, recipient) for datasets with detail rows and
     an owner: subject, alert count (0 allowed) and report folders."""
-    from releasegate.functions.text import strip_ws
-
     owners = pending.select(
         F.col("Database").alias("database"), F.col("Schema").alias("schema"),
         strip_ws(F.col("Email")).alias("recipient"),
