@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from releasegate.operators import alerts as A
 from releasegate.operators import checks as C
 from releasegate.operators import releases as R
+from releasegate.plans import coverage
 from releasegate.plans import snapshots as S
 from releasegate.plans.backfill import ReleaseBackfill
 from releasegate.plans.deliver import RunStopped, resume_inputs, run_qa as deliver_run
@@ -392,6 +393,12 @@ def rerun_after_stop(spark: SparkSession, directory: str, stop_after: str) -> Da
     return deliver_run(resume_inputs(spark, inputs, root), root, checked_at(spark)).summary
 
 
+def manifest_coverage(spark: SparkSession, directory: str) -> DataFrame:
+    """Whether each profile table a run's manifest names has rows, per schema."""
+    inputs = _inputs(spark, directory)
+    return coverage.manifest_coverage(inputs.registry, inputs.history.runs, inputs.store)
+
+
 def release_history_backfill(spark: SparkSession, directory: str) -> DataFrame:
     """Drift of every consecutive release pair of every dataset."""
     return ReleaseBackfill(_inputs(spark, directory)).deltas()

@@ -63,3 +63,41 @@ def test_suite_columns(spark, sf0001):
         "patient_count", "patient_delta", "patient_delta_pct",
     ]
     assert rows_of(volume) == rows_of(volume.orderBy("database"))
+
+
+def test_manifest_coverage_matches_brute_force(spark, sf001):
+    import duckdb
+
+    from releasegate.plans.profiles import SHIPPED
+    from releasegate.sources.snapshots import source_of
+    from tests import brute
+
+    known = {t.name for p in SHIPPED.values() for t in p.tables}
+    con = duckdb.connect()
+    present = set()
+    for table in known:
+        source, shared = source_of(table)
+        where = f"WHERE table_name = '{table}'" if shared else ""
+        for db, sc, rel in con.execute(
+            f"SELECT DISTINCT database, schema, release FROM read_parquet('{sf001}/{source}.parquet') {where}"
+        ).fetchall():
+            present.add((table, db, sc, rel))
+    registry = con.execute(f"SELECT DISTINCT Database, Schema FROM read_parquet('{sf001}/qa_registry.parquet')").fetchall()
+    schemas = {}
+    for db, sc in registry:
+        schemas.setdefault(db, set()).add(sc)
+    expected = set()
+    for db, cohort, info in con.execute(
+        f"SELECT database, cohort_id, table_info FROM read_parquet('{sf001}/cohort_runs.parquet')"
+    ).fetchall():
+        for pos, name in enumerate(brute.names(info), start=1):
+            suffix = brute.table_suffix(name)
+            if suffix is None:
+                continue
+            table = name[: -len(suffix) - 1]
+            if table not in known:
+                continue
+            for sc in schemas.get(db, ()):
+                expected.add((db, sc, cohort, pos, table, suffix, (table, db, sc, suffix) in present))
+    got = {tuple(r) for r in jobs.manifest_coverage(spark, sf001).collect()}
+    assert got == expected
