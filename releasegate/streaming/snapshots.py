@@ -4,14 +4,14 @@ Rows arrive in any order and batches, late rows for old releases included.
 Three streaming aggregations over the union of the source streams:
 
 * rows per snapshot - a plain streaming count;
-* distinct patients per snapshot - streaming deduplication of
-  (snapshot, patient) followed by a count; the dedup state is keyed by
-  snapshot and patient, so it spreads over the cluster's state stores
+* distinct patients per snapshot - a streaming aggregation keyed by
+  (snapshot, patient), whose state spreads over the cluster's state stores
   instead of holding one snapshot's patients in one task;
 * newest event date per snapshot - a streaming max.
 
-Each query writes its complete result with ``foreachBatch`` in overwrite
-mode, so a replayed batch rewrites instead of appending.
+Each query writes with ``foreachBatch`` into a folder owned by the batch
+(or overwrites its complete result), so a replayed batch rewrites instead
+of appending.
 """
 
 from __future__ import annotations
@@ -104,18 +104,38 @@ def _start(frame: DataFrame, state: str, name: str, available_now: bool):
     return writer.start()
 
 
+def _append_batches(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+    return write
+
+
 def stream_volume(rows: DataFrame, state: str, available_now: bool = True) -> list:
     """Start the row-count and distinct-patient queries over streaming
-    measure rows; results land in ``<state>/rows`` and ``<state>/patients``."""
+    measure rows; results land in ``<state>/rows`` and ``<state>/patients``.
+
+    Distinct patients are kept as a streaming aggregation keyed by
+    (snapshot, patient), not as a deduplication: aggregations combine rows
+    map-side before the state-store shuffle, so a placeholder patient that
+    holds a large share of the rows never floods one task. Each micro-batch
+    writes the keys it touched to its own folder (replayed batches
+    overwrite it), and readers count distinct keys per snapshot.
+    """
     counts = rows.groupBy(*SNAPSHOT_KEY, "has_patient").agg(F.count(F.lit(1)).alias("row_count"))
+    base = state.rstrip("/")
     patients = (
         rows.filter(F.col("patient").isNotNull())
-        .select(*SNAPSHOT_KEY, "patient")
-        .dropDuplicates([*SNAPSHOT_KEY, "patient"])
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(F.count(F.lit(1)).alias("patient_count"))
+        .groupBy(*SNAPSHOT_KEY, "patient")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return [_start(counts, state, "rows", available_now), _start(patients, state, "patients", available_now)]
+    writer = (
+        patients.writeStream.outputMode("update")
+        .foreachBatch(_append_batches(f"{base}/patients"))
+        .option("checkpointLocation", f"{base}/checkpoint-patients")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return [_start(counts, state, "rows", available_now), writer.start()]
 
 
 def read_volume(spark: SparkSession, state: str) -> DataFrame:
@@ -123,9 +143,12 @@ def read_volume(spark: SparkSession, state: str) -> DataFrame:
     base = state.rstrip("/")
     counts = spark.read.parquet(f"{base}/rows")
     try:
-        patients = spark.read.parquet(f"{base}/patients")
+        touched = spark.read.parquet(f"{base}/patients").select(*SNAPSHOT_KEY, "patient")
+        patients = touched.groupBy(*SNAPSHOT_KEY).agg(F.count_distinct("patient").alias("patient_count"))
     except AnalysisException:
-        patients = spark.createDataFrame([], "table_name string, database string, schema string, release string, patient_count bigint")
+        patients = spark.createDataFrame(
+            [], "table_name string, database string, schema string, release string, patient_count bigint"
+        )
     joined = counts.join(patients, list(SNAPSHOT_KEY), "left")
     return joined.select(
         *SNAPSHOT_KEY,
