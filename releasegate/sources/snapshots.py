@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 TAGS = ("database", "schema", "release")
@@ -35,6 +36,24 @@ SHARED_SOURCES = (PATIENT_SOURCE, REFERENCE_SOURCE)
 ALL_SOURCES = tuple(EVENT_SOURCES.values()) + SHARED_SOURCES
 
 
+def text_tags(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet folder, keeping tag columns as text.
+
+    A folder partitioned by ``database/schema/release`` would have its
+    partition values typed by inference (release ``20250509`` as a number,
+    losing leading zeros and breaking text comparisons); re-reading with the
+    inferred schema, tags as strings, keeps them text while Spark still
+    prunes partitions on them.
+    """
+    frame = spark.read.parquet(path)
+    if all(isinstance(frame.schema[c].dataType, StringType) for c in TAGS if c in frame.columns):
+        return frame
+    fields = [
+        StructField(f.name, StringType(), True) if f.name in TAGS else f for f in frame.schema.fields
+    ]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 class MissingSnapshotError(LookupError):
     """A snapshot has no rows."""
 
@@ -70,7 +89,7 @@ class SnapshotStore:
             try:
                 return spark.read.parquet(f"{base}/{name}.parquet")
             except AnalysisException:
-                return spark.read.parquet(f"{base}/{name}")
+                return text_tags(spark, f"{base}/{name}")
 
         return cls(spark, load)
 

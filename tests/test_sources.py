@@ -76,3 +76,24 @@ def test_read_snapshot(spark, sf0001):
     ).first()
     rows = store.read_snapshot(shared["table_name"], shared["database"], shared["schema"], shared["release"])
     assert "table_name" not in rows.columns and "release" not in rows.columns
+
+
+def test_partitioned_sources_prune_by_release(spark, sf0001, scratch):
+    import datetime as dt
+
+    from releasegate.plans.run import QaInputs, ReleaseQa
+
+    for name in ("pharmacy_events", "medical_events", "patient_records", "reference_records"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.partitionBy("database", "schema", "release").parquet(
+            f"{scratch}/{name}"
+        )
+    store = SnapshotStore.parquet(spark, scratch)
+    frame = store.frame("PHARMACY_EVENTS")
+    assert dict(frame.dtypes)["release"] == "string"
+    flat = QaInputs.from_directory(spark, sf0001)
+    inputs = QaInputs(flat.registry, flat.history, store)
+    parted = ReleaseQa(inputs, dt.datetime(2025, 7, 1)).suite("plaid", "qa_rowcount")
+    expected = ReleaseQa(flat, dt.datetime(2025, 7, 1)).suite("plaid", "qa_rowcount")
+    assert sorted(parted.collect(), key=repr) == sorted(expected.collect(), key=repr)
+    plan = frame.filter(frame["release"].isin("20250101"))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(release" in plan or "PartitionFilters: [release" in plan
