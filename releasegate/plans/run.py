@@ -221,7 +221,12 @@ class ReleaseQa:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        """Measures of every snapshot the run needs: one scan per source.
+        """Measures of every snapshot the run needs, computed once and
+        checkpointed (see :meth:`metrics_plan`)."""
+        return materialize(self.metrics_plan())
+
+    def metrics_plan(self) -> DataFrame:
+        """The aggregation behind :attr:`metrics`: one scan per source.
 
         The work list (snapshots x spec) is control data, bounded by the
         registry: it is collected once, so the scans get literal release
@@ -281,7 +286,7 @@ class ReleaseQa:
             split = split or any(not s.fused() for s in specs)
         if not frames:
             return self.spark.createDataFrame([], _METRIC_SCHEMA)
-        return materialize(fused_metrics(union_all(frames), merge=split))
+        return fused_metrics(union_all(frames), merge=split)
 
     # -------------------------------------------------------- results
 

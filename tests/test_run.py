@@ -217,3 +217,14 @@ def test_missing_column_is_an_error_row(spark, sf001):
     assert errors and all(r["check"] == "qa_date_range" and r["table"] == "PHARMACY_EVENTS" for r in errors)
     assert errors[0]["error"].startswith("missing column fill_date in PHARMACY_EVENTS_")
     assert not [r for r in qa.freshness_report.collect() if "FILL_DATE" in r["test"] and "RX" not in r["test"]]
+
+
+def test_run_scans_each_source_once(spark, sf001):
+    qa = ReleaseQa(QaInputs.from_directory(spark, sf001), TS)
+    plan = qa.metrics_plan()._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 9
+    assert all("In(release" in line or "PushedFilters" in line for line in scans)
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    read = plan.split("pharmacy_events.parquet")[1].split("ReadSchema: ")[1].split("\n")[0]
+    assert "paid_amount" not in read and "ndc_code" not in read
