@@ -15,6 +15,8 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,10 +225,46 @@ class ReleaseQa:
     def metrics(self) -> DataFrame:
         """Measures of every snapshot the run needs, computed once and
         checkpointed (see :meth:`metrics_plan`)."""
-        return materialize(self.metrics_plan())
+        return self._measured[0]
+
+    @cached_property
+    def read_failures(self) -> DataFrame:
+        """(source, error) for sources that failed while being read."""
+        return self._measured[1]
+
+    @cached_property
+    def _measured(self) -> tuple[DataFrame, DataFrame]:
+        """Run the fused aggregation; if it fails at run time (a corrupt or
+        vanished file), measure source by source so that only the failing
+        source's checks become errors and everything else goes on."""
+        parts, split = self._metric_sources()
+        failures_schema = "source string, error string"
+        if not parts:
+            return self.spark.createDataFrame([], _METRIC_SCHEMA), self.spark.createDataFrame([], failures_schema)
+        try:
+            whole = materialize(fused_metrics(union_all([f for fs in parts.values() for f in fs]), merge=split))
+            return whole, self.spark.createDataFrame([], failures_schema)
+        except SPARK_FAILURES:
+            pass
+        measured, failed = [], []
+        for source, frames in sorted(parts.items()):
+            try:
+                measured.append(materialize(fused_metrics(union_all(frames), merge=split)))
+            except SPARK_FAILURES as exc:
+                failed.append((source, _first_line(exc)))
+        metrics = union_all(measured) if measured else self.spark.createDataFrame([], _METRIC_SCHEMA)
+        return metrics, self.spark.createDataFrame(failed, failures_schema)
 
     def metrics_plan(self) -> DataFrame:
-        """The aggregation behind :attr:`metrics`: one scan per source.
+        """The aggregation behind :attr:`metrics`: one scan per source, all
+        feeding one three-level aggregation."""
+        parts, split = self._metric_sources()
+        if not parts:
+            return self.spark.createDataFrame([], _METRIC_SCHEMA)
+        return fused_metrics(union_all([f for fs in parts.values() for f in fs]), merge=split)
+
+    def _metric_sources(self) -> tuple[dict[str, list[DataFrame]], bool]:
+        """Measure rows of the needed snapshots, per source table.
 
         The work list (snapshots x spec) is control data, bounded by the
         registry: it is collected once, so the scans get literal release
@@ -268,7 +306,8 @@ class ReleaseQa:
                 "spec_profile string, table_name string, source string, spec_id int",
             )
             keyed = needed.join(F.broadcast(ids), ["spec_profile", "table_name"])
-        frames, split = [], False
+        parts: dict[str, list[DataFrame]] = {}
+        split = any(not s.fused() for specs in by_source.values() for s in specs)
         for source, specs in sorted(by_source.items()):
             src = self.inputs.store.source(source)
             if src is None:
@@ -282,11 +321,8 @@ class ReleaseQa:
             else:
                 wanted = keyed.filter(F.col("source") == F.lit(source)).select(*SNAPSHOT_KEY, "spec_id")
             rows = src.join(wanted, list(SNAPSHOT_KEY), "inner")
-            frames.extend(_spec_switch_rows(rows, specs))
-            split = split or any(not s.fused() for s in specs)
-        if not frames:
-            return self.spark.createDataFrame([], _METRIC_SCHEMA)
-        return fused_metrics(union_all(frames), merge=split)
+            parts[source] = _spec_switch_rows(rows, specs)
+        return parts, split
 
     # -------------------------------------------------------- results
 
@@ -328,7 +364,25 @@ class ReleaseQa:
                 ).alias("error"),
             )
         )
-        return missing_snapshot.unionByName(missing_column).distinct()
+        failed = self.read_failures
+        source_col = _source_column()
+        w_src = w.withColumn("source", source_col)
+        missing_snapshot = missing_snapshot.join(
+            w_src.select(
+                "database", "schema", F.col("table_name").alias("table"), F.col("release").alias("suffix"), "source"
+            ).distinct().join(failed, "source", "left_semi").drop("source"),
+            ["database", "schema", "table", "suffix"],
+            "left_anti",
+        )
+        unreadable = w_src.join(failed, "source").select(
+            "database", "schema", F.col("table_name").alias("table"),
+            F.col("release").alias("suffix"), "check",
+            F.concat(
+                F.lit("failed to read "), F.col("table_name"), F.lit("_"), F.col("release"),
+                F.lit(": "), F.col("error"),
+            ).alias("error"),
+        )
+        return missing_snapshot.unionByName(missing_column).unionByName(unreadable).distinct()
 
     @cached_property
     def freshness_report(self) -> DataFrame:
@@ -593,6 +647,24 @@ class ReleaseQa:
         return owner_digest(self.pending, self.detail_report, self.alerts, details_root, alerts_root)
 
 
+SPARK_FAILURES = (CapturedException, Py4JJavaError)
+
+
+def _first_line(exc: Exception) -> str:
+    text = str(exc).strip().splitlines()
+    return text[0][:500] if text else type(exc).__name__
+
+
+def _source_column() -> Column:
+    """Source table of a profile table name (see :func:`source_of`)."""
+    out = F.when(F.col("table_name").startswith("PATIENT_"), F.lit("patient_records")).otherwise(
+        F.lit("reference_records")
+    )
+    for table, source in sorted(EVENT_SOURCES.items()):
+        out = F.when(F.col("table_name") == F.lit(table), F.lit(source)).otherwise(out)
+    return out
+
+
 _METRIC_SCHEMA = (
     "table_name string, database string, schema string, release string, row_count bigint, "
     "patient_count bigint, max_date date, duplicate_rows bigint, duplicate_percentage double"

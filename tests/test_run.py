@@ -228,3 +228,30 @@ def test_run_scans_each_source_once(spark, sf001):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     read = plan.split("pharmacy_events.parquet")[1].split("ReadSchema: ")[1].split("\n")[0]
     assert "paid_amount" not in read and "ndc_code" not in read
+
+
+def test_unreadable_source_only_fails_its_checks(spark, sf001):
+    store = SnapshotStore.parquet(spark, sf001)
+    loader = store._loader
+
+    def corrupt_pharmacy(name):
+        frame = loader(name)
+        if name != "pharmacy_events":
+            return frame
+        # Stands in for a file that fails only when its rows are read.
+        return frame.withColumn("fill_date", F.when(F.col("fill_date").isNotNull(), F.raise_error(F.lit("bad block"))).cast("date"))
+
+    inputs = QaInputs.from_directory(spark, sf001)
+    qa = ReleaseQa(QaInputs(inputs.registry, inputs.history, SnapshotStore(spark, corrupt_pharmacy)), TS)
+    failures = qa.read_failures.collect()
+    assert [r["source"] for r in failures] == ["pharmacy_events"]
+    errors = qa.check_errors.collect()
+    assert errors and all(r["table"] == "PHARMACY_EVENTS" for r in errors if "failed to read" in r["error"])
+    assert not [r for r in errors if r["table"] == "PHARMACY_EVENTS" and r["error"].startswith("missing table")]
+    healthy = ReleaseQa(inputs, TS)
+    assert sorted(healthy.suite("ht", "qa_rowcount").collect(), key=repr) == sorted(
+        qa.suite("ht", "qa_rowcount").collect(), key=repr
+    )
+    statuses = {(r["database"], r["schema"]): r["status"] for r in qa.summary.collect()}
+    plaid = {(r["database"], r["schema"]) for r in qa.ready.filter(F.col("profile") == "plaid").collect()}
+    assert plaid and all(statuses[k] == "QA_ERROR" for k in plaid)
