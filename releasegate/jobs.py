@@ -25,6 +25,7 @@ from releasegate.operators import releases as R
 from releasegate.plans import coverage
 from releasegate.plans import snapshots as S
 from releasegate.plans.backfill import ReleaseBackfill
+from releasegate.plans.backfill import release_drift_trend as backfill_trend
 from releasegate.plans.deliver import RunStopped, resume_inputs, run_qa as deliver_run
 from releasegate.plans.profiles import HT, KRD, PLAID, SHIPPED, TOKENS, Profile, TableSpec
 from releasegate.plans.run import QaInputs, ReleaseQa
@@ -393,6 +394,11 @@ def rerun_after_stop(spark: SparkSession, directory: str, stop_after: str) -> Da
     return deliver_run(resume_inputs(spark, inputs, root), root, checked_at(spark)).summary
 
 
+def release_drift_trend(spark: SparkSession, directory: str) -> DataFrame:
+    """Peak and count of drift over each dataset table's release history."""
+    return backfill_trend(ReleaseBackfill(_inputs(spark, directory)).deltas())
+
+
 def manifest_coverage(spark: SparkSession, directory: str) -> DataFrame:
     """Whether each profile table a run's manifest names has rows, per schema."""
     inputs = _inputs(spark, directory)

@@ -87,3 +87,20 @@ class ReleaseBackfill(ReleaseQa):
         )
         out = release_deltas(pairs, self.metrics, extra=("review_release", "baseline_release"))
         return out.orderBy("database", "schema", "review_release", "table_name", "version")
+
+
+def release_drift_trend(deltas: DataFrame, threshold: float = 2) -> DataFrame:
+    """Per dataset and table, a summary of its backfilled drift: how many
+    release pairs were compared, the largest absolute row and patient drift
+    and the release where the row drift peaked, and how many pairs drifted
+    beyond ``threshold`` (the alerting rule of a run)."""
+    new = deltas.filter(F.col("version") == F.lit("new"))
+    peak = F.max_by(F.col("review_release"), F.struct(F.abs("row_delta_pct"), F.col("review_release")))
+    return new.groupBy("database", "schema", "table_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("release_pairs"),
+        F.max(F.abs("row_delta_pct")).alias("max_abs_row_delta_pct"),
+        F.when(F.max(F.abs("row_delta_pct")).isNotNull(), peak).alias("peak_row_release"),
+        F.max(F.abs("patient_delta_pct")).alias("max_abs_patient_delta_pct"),
+        F.count(F.when(F.abs("row_delta_pct") > F.lit(float(threshold)), 1)).cast("bigint").alias("row_alert_pairs"),
+        F.count(F.when(F.abs("patient_delta_pct") > F.lit(float(threshold)), 1)).cast("bigint").alias("patient_alert_pairs"),
+    )

@@ -101,3 +101,21 @@ def test_manifest_coverage_matches_brute_force(spark, sf001):
                 expected.add((db, sc, cohort, pos, table, suffix, (table, db, sc, suffix) in present))
     got = {tuple(r) for r in jobs.manifest_coverage(spark, sf001).collect()}
     assert got == expected
+
+
+def test_release_drift_trend_summarises_backfill(spark, sf0001):
+    deltas = [r for r in jobs.release_history_backfill(spark, sf0001).collect() if r["version"] == "new"]
+    trend = {(r["database"], r["schema"], r["table_name"]): r for r in jobs.release_drift_trend(spark, sf0001).collect()}
+    groups = {}
+    for r in deltas:
+        groups.setdefault((r["database"], r["schema"], r["table_name"]), []).append(r)
+    assert set(trend) == set(groups)
+    for k, rows in groups.items():
+        t = trend[k]
+        assert t["release_pairs"] == len(rows)
+        pcts = [abs(r["row_delta_pct"]) for r in rows if r["row_delta_pct"] is not None]
+        assert t["max_abs_row_delta_pct"] == (max(pcts) if pcts else None)
+        assert t["row_alert_pairs"] == sum(p > 2 for p in pcts)
+        if pcts:
+            peak = [r["review_release"] for r in rows if r["row_delta_pct"] is not None and abs(r["row_delta_pct"]) == max(pcts)]
+            assert t["peak_row_release"] == max(peak)
