@@ -490,18 +490,24 @@ class ReleaseQa:
     def detail_report(self) -> DataFrame:
         """Every result and error row of the run with its provenance."""
         ts = F.lit(self.checked_at).cast("timestamp")
-        prov = self.provenance
 
-        def tagged(df: DataFrame, check: str | None = None) -> DataFrame:
-            out = df.join(prov, ["database", "schema"], "left").withColumn("checked_at", ts)
-            if check is not None:
-                out = out.withColumn("check", F.lit(check)).withColumn("error", F.lit(None).cast("string"))
-            return self._as_details(out)
+        def checked(df: DataFrame, check: str) -> DataFrame:
+            return df.withColumn("check", F.lit(check)).withColumn("error", F.lit(None).cast("string"))
 
         errors = self.check_errors.select("database", "schema", "check", "error")
         profile_errors = self.assignments.filter(F.col("error").isNotNull()).select(
             "database", "schema", "check", "error"
         )
+        results = (
+            checked(self.freshness_report, FRESHNESS)
+            .unionByName(checked(self.duplicate_report, DUPLICATES), allowMissingColumns=True)
+            .unionByName(checked(self.release_deltas, VOLUME), allowMissingColumns=True)
+            .unionByName(errors, allowMissingColumns=True)
+            .unionByName(profile_errors, allowMissingColumns=True)
+        )
+        with_provenance = results.join(self.provenance, ["database", "schema"], "left").withColumn(
+            "checked_at", ts
+        )
         suffix_errors = self.gate.filter(F.col("outcome") == F.lit(ERROR_SUFFIX)).select(
             "database", "schema",
             F.concat_ws(".", "database", "schema").alias("tablename"),
@@ -515,14 +521,7 @@ class ReleaseQa:
             ).alias("error"),
             ts.alias("checked_at"),
         )
-        stacked = (
-            tagged(self.freshness_report, FRESHNESS)
-            .unionByName(tagged(self.duplicate_report, DUPLICATES))
-            .unionByName(tagged(self.release_deltas, VOLUME))
-            .unionByName(tagged(errors))
-            .unionByName(tagged(profile_errors))
-            .unionByName(self._as_details(suffix_errors))
-        )
+        stacked = self._as_details(with_provenance.unionByName(suffix_errors, allowMissingColumns=True))
         # Alerts, summary, digest and the written reports all read these rows.
         return materialize(stacked)
 
