@@ -17,6 +17,8 @@ STATEMENTS = {
     "token_volume": "token_volumes.sql",
     "pending_datasets": "pending_registry_rows.sql",
     "latest_runs": "newest_two_runs.sql",
+    "read_registry": "registry_rows.sql",
+    "read_run_history": "registry_run_history.sql",
 }
 
 
