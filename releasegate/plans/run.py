@@ -53,7 +53,7 @@ from releasegate.plans.profiles import (
     duplicate_prefixes,
 )
 from releasegate.plans.snapshots import available, union_all
-from releasegate.session import materialize
+from releasegate.session import broadcast_if_small, materialize
 from releasegate.sources.history import RunHistory, read_run_history
 from releasegate.sources.registry import read_registry
 from releasegate.sources.snapshots import EVENT_SOURCES, SNAPSHOT_KEY, SnapshotStore, source_of
@@ -231,19 +231,24 @@ class ReleaseQa:
         """Run the fused aggregation; if it fails at run time (a corrupt or
         vanished file), measure source by source so that only the failing
         source's checks become errors and everything else goes on."""
-        parts, split = self._metric_sources()
+        parts, split, restrict = self._metric_sources()
         failures_schema = "source string, error string"
+
+        def measure(frames: list[DataFrame]) -> DataFrame:
+            out = fused_metrics(union_all(frames), merge=split)
+            return out if restrict is None else out.join(restrict, list(SNAPSHOT_KEY), "left_semi")
+
         if not parts:
             return self.spark.createDataFrame([], _METRIC_SCHEMA), self.spark.createDataFrame([], failures_schema)
         try:
-            whole = materialize(fused_metrics(union_all([f for fs in parts.values() for f in fs]), merge=split))
+            whole = materialize(measure([f for fs in parts.values() for f in fs]))
             return whole, self.spark.createDataFrame([], failures_schema)
         except SPARK_FAILURES:
             pass
         measured, failed = [], []
         for source, frames in sorted(parts.items()):
             try:
-                measured.append(materialize(fused_metrics(union_all(frames), merge=split)))
+                measured.append(materialize(measure(frames)))
             except SPARK_FAILURES as exc:
                 failed.append((source, _first_line(exc)))
         metrics = union_all(measured) if measured else self.spark.createDataFrame([], _METRIC_SCHEMA)
@@ -252,12 +257,13 @@ class ReleaseQa:
     def metrics_plan(self) -> DataFrame:
         """The aggregation behind :attr:`metrics`: one scan per source, all
         feeding one three-level aggregation."""
-        parts, split = self._metric_sources()
+        parts, split, restrict = self._metric_sources()
         if not parts:
             return self.spark.createDataFrame([], _METRIC_SCHEMA)
-        return fused_metrics(union_all([f for fs in parts.values() for f in fs]), merge=split)
+        out = fused_metrics(union_all([f for fs in parts.values() for f in fs]), merge=split)
+        return out if restrict is None else out.join(restrict, list(SNAPSHOT_KEY), "left_semi")
 
-    def _metric_sources(self) -> tuple[dict[str, list[DataFrame]], bool]:
+    def _metric_sources(self) -> tuple[dict[str, list[DataFrame]], bool, DataFrame | None]:
         """Measure rows of the needed snapshots, per source table.
 
         The work list (snapshots x spec) is control data, bounded by the
@@ -294,12 +300,18 @@ class ReleaseQa:
                 source, i = spec_id[(r["spec_profile"], r["table_name"])]
                 per_source[source].append((r["table_name"], r["database"], r["schema"], r["release"], i))
         else:
-            releases = []
+            # Too many snapshots to ship: join on dataset and table instead
+            # (every release of a needed dataset table is measured), then
+            # keep the needed snapshots of the small aggregated result.
             ids = self.spark.createDataFrame(
                 [(p, t, src, i) for (p, t), (src, i) in spec_id.items()],
                 "spec_profile string, table_name string, source string, spec_id int",
             )
-            keyed = needed.join(F.broadcast(ids), ["spec_profile", "table_name"])
+            dataset_tables = broadcast_if_small(
+                needed.join(F.broadcast(ids), ["spec_profile", "table_name"])
+                .select("table_name", "database", "schema", "source", "spec_id")
+                .distinct()
+            )
         parts: dict[str, list[DataFrame]] = {}
         split = any(not s.fused() for specs in by_source.values() for s in specs)
         for source, specs in sorted(by_source.items()):
@@ -312,11 +324,13 @@ class ReleaseQa:
             if small:
                 src = src.filter(F.col("release").isin(releases)) if len(releases) <= PUSHDOWN_LIMIT else src
                 wanted = F.broadcast(self.spark.createDataFrame(per_source[source], key_schema))
+                rows = src.join(wanted, list(SNAPSHOT_KEY), "inner")
             else:
-                wanted = keyed.filter(F.col("source") == F.lit(source)).select(*SNAPSHOT_KEY, "spec_id")
-            rows = src.join(wanted, list(SNAPSHOT_KEY), "inner")
+                wanted = dataset_tables.filter(F.col("source") == F.lit(source)).drop("source")
+                rows = src.join(wanted, ["table_name", "database", "schema"], "inner")
             parts[source] = _spec_switch_rows(rows, specs)
-        return parts, split
+        restrict = None if small else needed.select(*SNAPSHOT_KEY)
+        return parts, split, restrict
 
     # -------------------------------------------------------- results
 

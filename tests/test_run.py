@@ -255,3 +255,14 @@ def test_unreadable_source_only_fails_its_checks(spark, sf001):
     statuses = {(r["database"], r["schema"]): r["status"] for r in qa.summary.collect()}
     plaid = {(r["database"], r["schema"]) for r in qa.ready.filter(F.col("profile") == "plaid").collect()}
     assert plaid and all(statuses[k] == "QA_ERROR" for k in plaid)
+
+
+def test_large_work_list_takes_the_distributed_path(spark, sf001, monkeypatch):
+    import releasegate.plans.run as run_module
+
+    inputs = QaInputs.from_directory(spark, sf001)
+    expected = rows_of(ReleaseQa(inputs, TS).metrics)
+    monkeypatch.setattr(run_module, "WORK_LIST_LIMIT", 10)
+    qa = ReleaseQa(inputs, TS)
+    assert rows_of(qa.metrics) == expected
+    assert "BroadcastHashJoin" in qa.metrics_plan()._jdf.queryExecution().executedPlan().toString()
