@@ -41,6 +41,7 @@ REPORT_ROOT_CONF = "spark.releasegate.reportRoot"
 
 
 def checked_at(spark: SparkSession) -> dt.datetime:
+    """The run timestamp: the configured one, else the current second."""
     text = spark.conf.get(CHECKED_AT_CONF, None)
     if text:
         return dt.datetime.fromisoformat(text)
@@ -240,102 +241,127 @@ def snapshot_metrics(spark: SparkSession, directory: str) -> DataFrame:
 # ----------------------------------------------------------- run results
 
 def freshness_report(spark: SparkSession, directory: str) -> DataFrame:
+    """Labelled newest dates of the review and baseline release of each dated table of every ready dataset."""
     return _run(spark, directory).freshness_report
 
 
 def duplicate_report(spark: SparkSession, directory: str) -> DataFrame:
+    """One wide row per ready dataset: repeated-key counts and rates of its review release, per table prefix."""
     return _run(spark, directory).duplicate_report
 
 
 def release_deltas(spark: SparkSession, directory: str) -> DataFrame:
+    """Row and patient change from baseline to review release for every volume-checked table of every ready dataset."""
     return _run(spark, directory).release_deltas
 
 
 def plaid_freshness(spark: SparkSession, directory: str) -> DataFrame:
+    """Newest service and fill dates, review and baseline, of plaid datasets."""
     return _run(spark, directory).suite(PLAID.name, "qa_date_range")
 
 
 def plaid_duplicates(spark: SparkSession, directory: str) -> DataFrame:
+    """Repeated-key counts and rates of the review release of plaid event tables."""
     return _run(spark, directory).suite(PLAID.name, "qa_duplicate")
 
 
 def plaid_volume(spark: SparkSession, directory: str) -> DataFrame:
+    """Row and patient counts with release-over-release change for the seven plaid tables."""
     return _run(spark, directory).suite(PLAID.name, "qa_rowcount")
 
 
 def krd_freshness(spark: SparkSession, directory: str) -> DataFrame:
+    """Newest inpatient, outpatient and fill dates, review and baseline, of krd datasets."""
     return _run(spark, directory).suite(KRD.name, "qa_date_range")
 
 
 def krd_duplicates(spark: SparkSession, directory: str) -> DataFrame:
+    """Repeated-key counts and rates of the review release of krd event tables."""
     return _run(spark, directory).suite(KRD.name, "qa_duplicate")
 
 
 def krd_volume(spark: SparkSession, directory: str) -> DataFrame:
+    """Row and patient counts with release-over-release change for the eight krd tables."""
     return _run(spark, directory).suite(KRD.name, "qa_rowcount")
 
 
 def ht_freshness(spark: SparkSession, directory: str) -> DataFrame:
+    """Newest service-line and fill dates, review and baseline, of ht datasets."""
     return _run(spark, directory).suite(HT.name, "qa_date_range")
 
 
 def ht_duplicates(spark: SparkSession, directory: str) -> DataFrame:
+    """Repeated-key counts and rates of the review release of ht pharmacy and header tables."""
     return _run(spark, directory).suite(HT.name, "qa_duplicate")
 
 
 def ht_volume(spark: SparkSession, directory: str) -> DataFrame:
+    """Row and token-patient counts with release-over-release change for the ht tables."""
     return _run(spark, directory).suite(HT.name, "qa_rowcount")
 
 
 def freshness_buckets(spark: SparkSession, directory: str) -> DataFrame:
+    """Review and baseline newest days paired by date bucket per ready dataset."""
     return _run(spark, directory).freshness_buckets
 
 
 def stale_alerts(spark: SparkSession, directory: str) -> DataFrame:
+    """Alerts for dated tables whose newest day did not move between baseline and review."""
     return _run(spark, directory).stale_alerts
 
 
 def date_regression_check(spark: SparkSession, directory: str) -> DataFrame:
+    """Dated tables whose newest day moved backwards from baseline to review."""
     return _run(spark, directory).date_regressions
 
 
 def duplicate_metrics(spark: SparkSession, directory: str) -> DataFrame:
+    """Every duplicate percentage in the detail rows, with the table it measures."""
     return _run(spark, directory).duplicate_metrics
 
 
 def duplicate_alerts(spark: SparkSession, directory: str) -> DataFrame:
+    """Alerts for tables whose review release has repeated keys above the threshold (0)."""
     return _run(spark, directory).duplicate_alerts
 
 
 def row_delta_alerts(spark: SparkSession, directory: str) -> DataFrame:
+    """Alerts for tables whose row count drifted more than the threshold (2%)."""
     return _run(spark, directory).row_delta_alerts
 
 
 def patient_delta_alerts(spark: SparkSession, directory: str) -> DataFrame:
+    """Alerts for tables whose distinct-patient count drifted more than the threshold (2%)."""
     return _run(spark, directory).patient_delta_alerts
 
 
 def alert_table_name(spark: SparkSession, directory: str) -> DataFrame:
+    """The table each detail row speaks of, as written and for display."""
     return A.alert_table_name(_run(spark, directory).detail_report)
 
 
 def all_alerts(spark: SparkSession, directory: str) -> DataFrame:
+    """Every stale, duplicate, row-drift and patient-drift alert of the run."""
     return _run(spark, directory).alerts
 
 
 def detail_report(spark: SparkSession, directory: str) -> DataFrame:
+    """Every check result and error of the run with its provenance."""
     return _run(spark, directory).detail_report
 
 
 def check_errors(spark: SparkSession, directory: str) -> DataFrame:
+    """Missing snapshots, missing required columns and unreadable sources, one error row each."""
     return _run(spark, directory).check_errors
 
 
 def run_summary(spark: SparkSession, directory: str) -> DataFrame:
+    """One outcome row per pending dataset, with the tables and row totals compared."""
     return _run(spark, directory).summary
 
 
 def update_registry(spark: SparkSession, directory: str) -> DataFrame:
+    """The registry with the run's outcomes applied to its statuses."""
     return _run(spark, directory).registry_update
 
 
@@ -347,18 +373,22 @@ def owner_digest(spark: SparkSession, directory: str) -> DataFrame:
 # ---------------------------------------------------------- deliveries
 
 def write_details(spark: SparkSession, directory: str) -> DataFrame:
+    """Write the detail rows, one folder per checked dataset; returns them read back."""
     return deliver_run(_inputs(spark, directory), scratch_root(spark, "reports"), checked_at(spark)).details
 
 
 def write_alerts(spark: SparkSession, directory: str) -> DataFrame:
+    """Write the run's alerts under a per-run folder, one per dataset with alerts; returns them read back."""
     return deliver_run(_inputs(spark, directory), scratch_root(spark, "reports"), checked_at(spark)).alerts
 
 
 def write_summary(spark: SparkSession, directory: str) -> DataFrame:
+    """Write the run summary as one file per run; returns it read back."""
     return deliver_run(_inputs(spark, directory), scratch_root(spark, "reports"), checked_at(spark)).summary
 
 
 def write_registry(spark: SparkSession, directory: str) -> DataFrame:
+    """Write the updated registry as a new version, last; returns it read back."""
     return deliver_run(_inputs(spark, directory), scratch_root(spark, "reports"), checked_at(spark)).registry
 
 
