@@ -295,10 +295,13 @@ class ReleaseQa:
         key_schema = "table_name string, database string, schema string, release string, spec_id int"
         if small:
             releases = sorted({r["release"] for r in sample})
-            per_source: dict[str, list[tuple]] = defaultdict(list)
-            for r in sample:
-                source, i = spec_id[(r["spec_profile"], r["table_name"])]
-                per_source[source].append((r["table_name"], r["database"], r["schema"], r["release"], i))
+            # One broadcast of the whole work list, shared by every source's
+            # join (the table name tells sources apart), so Spark builds it once.
+            shared = F.broadcast(self.spark.createDataFrame(
+                [(r["table_name"], r["database"], r["schema"], r["release"],
+                  spec_id[(r["spec_profile"], r["table_name"])][1]) for r in sample],
+                key_schema,
+            ))
         else:
             # Too many snapshots to ship: join on dataset and table instead
             # (every release of a needed dataset table is measured), then
@@ -323,8 +326,7 @@ class ReleaseQa:
                 src = src.withColumn("table_name", F.lit(table))
             if small:
                 src = src.filter(F.col("release").isin(releases)) if len(releases) <= PUSHDOWN_LIMIT else src
-                wanted = F.broadcast(self.spark.createDataFrame(per_source[source], key_schema))
-                rows = src.join(wanted, list(SNAPSHOT_KEY), "inner")
+                rows = src.join(shared, list(SNAPSHOT_KEY), "inner")
             else:
                 wanted = dataset_tables.filter(F.col("source") == F.lit(source)).drop("source")
                 rows = src.join(wanted, ["table_name", "database", "schema"], "inner")
