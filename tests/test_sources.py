@@ -97,3 +97,16 @@ def test_partitioned_sources_prune_by_release(spark, sf0001, scratch):
     assert sorted(parted.collect(), key=repr) == sorted(expected.collect(), key=repr)
     plan = frame.filter(frame["release"].isin("20250101"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(release" in plan or "PartitionFilters: [release" in plan
+
+
+def test_command_line_run_resumes(spark, sf0001, scratch, capsys):
+    from releasegate.__main__ import main
+    from releasegate.sources.sinks import latest_registry_version
+
+    assert main(["run", sf0001, scratch, "--checked-at", "2025-07-01T00:00:00"]) == 0
+    first = latest_registry_version(spark, f"{scratch}/registry")
+    assert first is not None
+    assert main(["run", sf0001, scratch, "--checked-at", "2025-07-01T00:00:00"]) == 0
+    second = latest_registry_version(spark, f"{scratch}/registry")
+    assert second > first
+    assert "registry version:" in capsys.readouterr().out
