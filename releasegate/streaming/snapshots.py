@@ -104,9 +104,17 @@ def _start(frame: DataFrame, state: str, name: str, available_now: bool):
     return writer.start()
 
 
-def _append_batches(path: str):
+def _append_new_keys(path: str):
+    """Write the keys a micro-batch created to the batch's own folder.
+
+    Updated keys carry the processing time of the batch that first saw
+    them; only those first seen in this batch are written, so the folders
+    hold each key about once instead of once per batch that touched it.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        newest = batch.agg(F.max("first_seen")).collect()[0][0]
+        fresh = batch.filter(F.col("first_seen") == F.lit(newest)) if newest is not None else batch
+        fresh.drop("first_seen").write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
     return write
 
 
@@ -118,19 +126,20 @@ def stream_volume(rows: DataFrame, state: str, available_now: bool = True) -> li
     (snapshot, patient), not as a deduplication: aggregations combine rows
     map-side before the state-store shuffle, so a placeholder patient that
     holds a large share of the rows never floods one task. Each micro-batch
-    writes the keys it touched to its own folder (replayed batches
+    writes the keys it created to its own folder (replayed batches
     overwrite it), and readers count distinct keys per snapshot.
     """
     counts = rows.groupBy(*SNAPSHOT_KEY, "has_patient").agg(F.count(F.lit(1)).alias("row_count"))
     base = state.rstrip("/")
     patients = (
         rows.filter(F.col("patient").isNotNull())
+        .withColumn("seen_at", F.current_timestamp())
         .groupBy(*SNAPSHOT_KEY, "patient")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("seen_at").alias("first_seen"))
     )
     writer = (
         patients.writeStream.outputMode("update")
-        .foreachBatch(_append_batches(f"{base}/patients"))
+        .foreachBatch(_append_new_keys(f"{base}/patients"))
         .option("checkpointLocation", f"{base}/checkpoint-patients")
     )
     if available_now:
