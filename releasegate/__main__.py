@@ -1,7 +1,7 @@
 """Command line: run release QA over a folder of input tables.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> \\
-        -m releasegate run <input folder> <report root> [--force]
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files releasegate.zip \\
+        releasegate/__main__.py run <input folder> <report root> [--force]
     python -m releasegate run <input folder> <report root> [--force]
 
 ``run`` resumes from the newest registry version saved under the report
