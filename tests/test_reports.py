@@ -42,3 +42,18 @@ def test_update_registry_keeps_unchecked_rows(spark):
     got = sorted((r["Schema"], r["Status"], r["Email"]) for r in update_registry(registry, summary).collect())
     assert got == [("A", "QA done", "x"), ("A", "QA done", "y"), ("B", "QA done", ""), ("C", "ERROR", ""),
                    ("E", "Released", ""), ("F", "NO_METADATA", "")]
+
+
+def test_release_calendar(spark):
+    from releasegate.plans.backfill import release_calendar
+
+    t = dt.datetime
+    runs = spark.createDataFrame(
+        [("D", 1, "ARCHIVED", '["T_b"]', t(2024, 1, 1)), ("D", 2, "ARCHIVED", '["T_b"]', t(2024, 3, 1)),
+         ("D", 3, "LATEST", '["T_a"]', t(2024, 3, 1)), ("D", 4, "QA", '["T_c"]', None),
+         ("D", 5, "QA", "n/a", t(2024, 4, 1)), ("D", 6, "QA", '["T_d"]', t(2024, 5, 1))],
+        "database string, cohort_id bigint, status string, table_info string, run_start_time timestamp",
+    )
+    got = [(r["release"], r["release_order"], r["previous_release"]) for r in
+           release_calendar(runs).orderBy("release_order").collect()]
+    assert got == [("a", 1, None), ("b", 2, "a"), ("d", 3, "b")]
