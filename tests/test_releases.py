@@ -172,3 +172,21 @@ def test_release_pairs_match_brute_force(spark, which, request):
         for r in R.resolve_release_pair(runs).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_manifest_jobs_match_brute_force(spark, which, request):
+    from releasegate import jobs
+
+    directory = request.getfixturevalue(which)
+    runs = spark.read.parquet(f"{directory}/cohort_runs.parquet").collect()
+    expected_lists = sorted(((r["database"], r["cohort_id"], ",".join(brute.names(r["table_info"]))) for r in runs), key=repr)
+    got_lists = sorted((tuple(r) for r in jobs.manifest_table_list(spark, directory).collect()), key=repr)
+    assert got_lists == expected_lists
+    expected_names = sorted(
+        ((r["database"], r["cohort_id"], i, n, brute.table_suffix(n))
+         for r in runs for i, n in enumerate(brute.names(r["table_info"]), start=1)),
+        key=repr,
+    )
+    got_names = sorted((tuple(r) for r in jobs.table_suffix(spark, directory).collect()), key=repr)
+    assert got_names == expected_names
