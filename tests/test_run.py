@@ -266,3 +266,45 @@ def test_large_work_list_takes_the_distributed_path(spark, sf001, monkeypatch):
     qa = ReleaseQa(inputs, TS)
     assert rows_of(qa.metrics) == expected
     assert "BroadcastHashJoin" in qa.metrics_plan()._jdf.queryExecution().executedPlan().toString()
+
+
+def _bucket(label):
+    u = label.upper()
+    if "NON_INPATIENT" in u and "SERVICE_DATE" in u:
+        return "NON_INPATIENT SERVICE DATE"
+    if "INPATIENT" in u and "DATE" in u:
+        return "INPATIENT DATE"
+    if ("SERVICE_LINE" in u or "SERVICE LINE" in u) and "DATE" in u:
+        return "SERVICE LINE DATE"
+    if "FILL_DATE" in u:
+        return "RX FILL DATE"
+    if "SERVICE_DATE" in u:
+        return "SERVICE DATE"
+    return None
+
+
+def test_buckets_stale_and_regressions_match_rules(run):
+    _, qa = run
+    pairs = {}
+    for r in qa.freshness_report.collect():
+        bucket = _bucket(r["test"])
+        side = "review" if "LATEST" in r["test"].upper() else "baseline" if "PREVIOUS" in r["test"].upper() else None
+        if bucket is None or side is None:
+            continue
+        key = (r["database"], r["schema"], bucket)
+        days = pairs.setdefault(key, {"review": None, "baseline": None})
+        day = dt.date.fromisoformat(r["result"]) if r["result"] else None
+        if day is not None and (days[side] is None or day > days[side]):
+            days[side] = day
+    got = {(r["database"], r["schema"], r["bucket"]): r for r in qa.freshness_buckets.collect()}
+    assert set(got) == set(pairs)
+    for k, days in pairs.items():
+        assert (got[k]["review_day"], got[k]["baseline_day"]) == (days["review"], days["baseline"])
+    stale = {(r["database"], r["schema"], r["table_name"]) for r in qa.stale_alerts.collect()}
+    assert stale == {k for k, d in pairs.items() if d["review"] is not None and d["review"] == d["baseline"]}
+    regress = {(r["database"], r["schema"], r["bucket"]): (r["regressed"], r["days_back"]) for r in qa.date_regressions.collect()}
+    expected = {
+        k: (d["review"] < d["baseline"], (d["baseline"] - d["review"]).days if d["review"] < d["baseline"] else 0)
+        for k, d in pairs.items() if d["review"] is not None and d["baseline"] is not None
+    }
+    assert regress == expected
