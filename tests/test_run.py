@@ -308,3 +308,29 @@ def test_buckets_stale_and_regressions_match_rules(run):
         for k, d in pairs.items() if d["review"] is not None and d["baseline"] is not None
     }
     assert regress == expected
+
+
+def test_drift_and_duplicate_alerts_match_rules(run):
+    _, qa = run
+    expected = set()
+    for r in qa.release_deltas.collect():
+        if r["version"] != "new":
+            continue
+        display = r["table_name"].replace("_", " ").strip()
+        for metric, word, kind in (("row_delta_pct", "row", "ROW DELTA"), ("patient_delta_pct", "patient", "PATIENT DELTA")):
+            p = r[metric]
+            if p is not None and abs(p) > 2:
+                expected.add((r["database"], r["schema"], f"{r['table_name']} {kind}",
+                              f"{display} {word} delta > ±2% → {p:.2f}%"))
+    table_of = {"pharmacy": "PHARMACY_EVENTS", "rx": "PHARMACY_EVENTS", "medical": "MEDICAL_EVENTS",
+                "inpatient": "INPATIENT_EVENTS", "non_inpatient": "NON_INPATIENT_EVENTS", "headers": "MEDICAL_HEADERS"}
+    for r in qa.duplicate_report.collect():
+        for prefix, table in table_of.items():
+            p = r[f"{prefix}_duplicate_percentage"]
+            if p is not None and p > 0:
+                expected.add((r["database"], r["schema"], f"{table} DUPLICATES", f"Duplicates detected -> {p:.2f}%"))
+    got = {
+        (r["database"], r["schema"], r["alert_type"], r["message"])
+        for r in qa.alerts.collect() if not r["alert_type"].endswith("STALE")
+    }
+    assert got == expected
