@@ -4,22 +4,25 @@ A document is its set of distinct five-word shingles. Two documents are linked
 when the Jaccard similarity of their sets is at least 0.75, and a class is a
 set of documents connected by links.
 
-1. Every set gets a 128-coordinate signature from two permutations of the
+1. Every set gets a 256-coordinate signature from two permutations of the
    32-bit integers: one scatters the shingles, the other, shifted circularly by
    0, 1, 2, ..., gives each coordinate's minimum.
 2. Equal sets collapse to one representative, so copies cost nothing further.
-3. Four coordinates make a band. Representatives that agree on a band share a
-   bucket. At similarity 0.75 a pair misses all 32 buckets once in 200,000.
+3. Four coordinates make a band, for half of the signature. Representatives
+   that agree on a band share a bucket. At similarity 0.75 a pair misses all 32
+   buckets once in 200,000.
 4. A bucket is not expanded into its pairs. Its best connected member is
    compared with the others first, which joins a group of copies by as many
-   comparisons as it has members. After that only members of different
-   classes are compared.
+   comparisons as it has members. After that only members of different classes
+   are compared, by signature and inside the tasks; a very large bucket is cut
+   into blocks for that. Only pairs with similar signatures leave a task.
 5. Every link is confirmed on the full shingle sets before it counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +36,16 @@ from releasegate.llm.words import WordHashes, window_hashes
 
 WIDTH = 5
 SIMILARITY_PERCENT = 75
-COORDINATES = 128
+COORDINATES = 256
 ROWS_PER_BAND = 4
-# Coordinates two signatures must share before full sets are compared: half,
-# which a pair at the threshold misses by six standard deviations.
-LEAST_SHARED = 64
+BANDS = 32
+# Coordinates two signatures must share before full sets are compared. A pair
+# at the threshold shares 192, with a standard deviation of 7.
+LEAST_SHARED = 164
 # Documents that are compared with one centre by one task.
 GROUP_ROWS = 256
+# Members of a bucket that are compared with each other at a time.
+BLOCK_ROWS = 1024
 
 
 def shingles(text: str | None, cache: WordHashes) -> np.ndarray:
@@ -84,12 +90,46 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures share enough coordinates."""
-    for batch in batches:
-        left, right = (batch.column(name).flatten().to_numpy().view(np.uint16).reshape(-1, COORDINATES) for name in ("bands_a", "bands_b"))
-        enough = (left == right).sum(axis=1) >= LEAST_SHARED
-        yield batch.select(["a", "b"]).filter(pa.array(enough))
+def _lanes(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().view(np.uint16).reshape(-1, COORDINATES)
+
+
+def _close(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Members of one bucket, or of two blocks of it, that are in different
+    classes and have similar signatures. A pair is told by its first bucket."""
+    signatures = _lanes(group["bands"].combine_chunks())
+    rep, size, root, block = (group[x].to_numpy() for x in ("rep", "size", "root", "block"))
+    band, low, high = (group[x][0].as_py() for x in ("band", "low", "high"))
+    first = np.flatnonzero(block == low)
+    left, right = [], []
+    for place, i in enumerate(first):
+        others = first[place + 1 :] if low == high else np.flatnonzero(block == high)
+        fits = (root[others] != root[i]) & (100 * np.minimum(size[others], size[i]) >= SIMILARITY_PERCENT * np.maximum(size[others], size[i]))
+        others = others[fits]
+        equal = signatures[others] == signatures[i]
+        enough = equal.sum(axis=1) >= LEAST_SHARED
+        bands = equal[enough, : band * ROWS_PER_BAND].reshape(int(enough.sum()), band, ROWS_PER_BAND)
+        others = others[enough][~bands.all(axis=2).any(axis=1)]
+        left.append(np.full(len(others), rep[i]))
+        right.append(rep[others])
+    return np.concatenate(left or [rep[:0]]), np.concatenate(right or [rep[:0]])
+
+
+def _close_in_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_close`` for each run of rows with the same bucket and blocks."""
+    keys, rest = ("band", "bucket", "low", "high"), None
+    for batch in chain(batches, [None]):
+        parts = [*([rest] if rest else []), *([pa.Table.from_batches([batch])] if batch else [])]
+        if not parts:
+            continue
+        rows = pa.concat_tables(parts)
+        values = [rows[x].to_numpy() for x in keys]
+        cuts = [0, *(np.flatnonzero(np.logical_or.reduce([x[1:] != x[:-1] for x in values])) + 1).tolist(), len(rows)]
+        # The last run may go on in the next batch.
+        rest = rows.slice(cuts[-2]) if batch is not None else None
+        found = [_close(rows.slice(a, b - a)) for a, b in pairwise(cuts[:-1] if batch is not None else cuts) if b - a > 1]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
 
 
 def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,17 +148,15 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    side = lambda name: sets.select(F.col("rep").alias(name), F.col("bands").alias(f"bands_{name}"))
-    alike = saved(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_alike, "a long, b long"), "alike")
     # A centre with very many partners is repeated, so that no task gets them all.
-    parts = alike.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
-    members = alike.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), "b", F.col("b").alias("doc_id"))
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+    members = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), "b", F.col("b").alias("doc_id"))
     centres = members.select("a", "part", F.lit(None).cast("long").alias("b"), F.col("a").alias("doc_id")).distinct()
     return (
         members.unionByName(centres)
-        .join(docs, "doc_id")
+        .join(texts, "doc_id")
         .select("a", "part", "b", "text")
         .repartition("a", "part")
         .sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
@@ -126,6 +164,22 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _across_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of similar signatures in the same bucket but different classes, of
+    ``members (band, bucket, members, rep, size, root)``."""
+    blocks = F.ceil(F.col("members") / BLOCK_ROWS)
+    dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")))
+    paired = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    keys = ["band", "bucket", "low", "high"]
+    return (
+        paired.select("band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "rep", "size", "root")
+        .join(sets.select("rep", "bands"), "rep")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(_close_in_buckets, "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Class of every document of ``docs (doc_id, text)``.
 
@@ -145,28 +199,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.count("*").alias("copies")),
         "sets",
     )
-    rows = sets.select("rep", "size", F.posexplode("bands").alias("band", "bucket"))
+    rows = sets.select("rep", "size", F.posexplode(F.slice("bands", 1, BANDS)).alias("band", "bucket"))
     crowded = rows.groupBy("band", "bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = saved(rows.join(crowded, ["band", "bucket"]), "buckets")
 
+    # Later steps need the texts of these members only. They are found by a
+    # merge join at every size: the ids grow with the corpus.
+    texts = saved(docs.join(shared.select(F.col("rep").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"), "texts")
+
     # The member that shares most buckets with others is the likely original of
     # a group of edited copies; all of them are compared with it.
     degrees = shared.groupBy("rep").agg(F.sum("members").alias("degree"))
     centres = shared.join(degrees, "rep").groupBy("band", "bucket").agg(F.max_by("rep", F.struct("degree", "rep")).alias("a"))
-    close = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * SIMILARITY_PERCENT
     first = shared.join(centres, ["band", "bucket"]).where("a <> rep").select("a", F.col("rep").alias("b")).distinct()
-    stars = saved(_links(first, docs, sets), "links")
+    stars = saved(_links(saved(first, "pairs"), texts), "links")
     classes = connected(stars)
 
     # What is left to find are links between members of different classes.
     labelled = shared.join(classes.withColumnRenamed("node", "rep"), "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-    mixed = labelled.groupBy("band", "bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").drop("low", "high")
-    open_rows = saved(labelled.join(mixed, ["band", "bucket"]).select("band", "bucket", "rep", "size", "root"), "open")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    across = (F.col("x.band") == F.col("y.band")) & (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root"))
-    rest = x.join(y, across & close(F.col("x.size"), F.col("y.size"))).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct()
-    rest = rest.join(first, ["a", "b"], "left_anti").join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    classes = connected(stars.unionByName(_links(rest, docs, sets)))
+    mixed = labelled.groupBy("band", "bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    rest = saved(_across_classes(labelled.join(mixed.select("band", "bucket"), ["band", "bucket"]), sets), "pairs")
+    classes = connected(stars.unionByName(_links(rest, texts)))
 
     smallest = classes.join(classes.groupBy("root").agg(F.min("node").alias("component_id")), "root").select(F.col("node").alias("rep"), "component_id")
     grouped = (
