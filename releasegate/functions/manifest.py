@@ -56,7 +56,10 @@ def with_manifest_names(df: DataFrame, table_info: str = "table_info", alias: st
     functions below work on parsed columns instead of parsing again for
     every element.
     """
-    text = F.col(table_info)
+    # As the only element of a list, a manifest with anything after its first
+    # value can't be read.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col(table_info), F.lit("]")), "array<string>")) == 1
+    text = F.when(alone, F.col(table_info))
     parsed = df.select(
         "*",
         F.from_json(text, "map<string,string>").alias(_PARSED[0]),

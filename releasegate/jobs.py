@@ -242,17 +242,17 @@ def snapshot_metrics(spark: SparkSession, directory: str) -> DataFrame:
 
 def freshness_report(spark: SparkSession, directory: str) -> DataFrame:
     """Labelled newest dates of the review and baseline release of each dated table of every ready dataset."""
-    return _run(spark, directory).freshness_report
+    return _run(spark, directory).only("qa_date_range").freshness_report
 
 
 def duplicate_report(spark: SparkSession, directory: str) -> DataFrame:
     """One wide row per ready dataset: repeated-key counts and rates of its review release, per table prefix."""
-    return _run(spark, directory).duplicate_report
+    return _run(spark, directory).only("qa_duplicate").duplicate_report
 
 
 def release_deltas(spark: SparkSession, directory: str) -> DataFrame:
     """Row and patient change from baseline to review release for every volume-checked table of every ready dataset."""
-    return _run(spark, directory).release_deltas
+    return _run(spark, directory).only("qa_rowcount").release_deltas
 
 
 def plaid_freshness(spark: SparkSession, directory: str) -> DataFrame:
@@ -302,37 +302,42 @@ def ht_volume(spark: SparkSession, directory: str) -> DataFrame:
 
 def freshness_buckets(spark: SparkSession, directory: str) -> DataFrame:
     """Review and baseline newest days paired by date bucket per ready dataset."""
-    return _run(spark, directory).freshness_buckets
+    return _run(spark, directory).only("qa_date_range").freshness_buckets
 
 
 def stale_alerts(spark: SparkSession, directory: str) -> DataFrame:
     """Alerts for dated tables whose newest day did not move between baseline and review."""
-    return _run(spark, directory).stale_alerts
+    return _run(spark, directory).only("qa_date_range").stale_alerts
 
 
 def date_regression_check(spark: SparkSession, directory: str) -> DataFrame:
     """Dated tables whose newest day moved backwards from baseline to review."""
-    return _run(spark, directory).date_regressions
+    return _run(spark, directory).only("qa_date_range").date_regressions
 
 
 def duplicate_metrics(spark: SparkSession, directory: str) -> DataFrame:
     """Every duplicate percentage in the detail rows, with the table it measures."""
-    return _run(spark, directory).duplicate_metrics
+    return _run(spark, directory).only("qa_duplicate").duplicate_metrics
 
 
 def duplicate_alerts(spark: SparkSession, directory: str) -> DataFrame:
     """Alerts for tables whose review release has repeated keys above the threshold (0)."""
-    return _run(spark, directory).duplicate_alerts
+    return _run(spark, directory).only("qa_duplicate").duplicate_alerts
 
 
 def row_delta_alerts(spark: SparkSession, directory: str) -> DataFrame:
     """Alerts for tables whose row count drifted more than the threshold (2%)."""
-    return _run(spark, directory).row_delta_alerts
+    return _run(spark, directory).only("qa_rowcount").row_delta_alerts
 
 
 def patient_delta_alerts(spark: SparkSession, directory: str) -> DataFrame:
     """Alerts for tables whose distinct-patient count drifted more than the threshold (2%)."""
-    return _run(spark, directory).patient_delta_alerts
+    return _run(spark, directory).only("qa_rowcount").patient_delta_alerts
+
+
+def qa_error_alerts(spark: SparkSession, directory: str) -> DataFrame:
+    """One alert for every dataset whose checks failed, for its owner."""
+    return _run(spark, directory).error_alerts
 
 
 def alert_table_name(spark: SparkSession, directory: str) -> DataFrame:

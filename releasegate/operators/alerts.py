@@ -5,6 +5,8 @@ Every operator works on all datasets at once and keeps ``database, schema``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -222,6 +224,21 @@ def patient_delta_alerts(deltas: DataFrame, checked_at, threshold: float = 2) ->
     return _delta_alerts(deltas, checked_at, threshold, "patient_delta_pct", "patient", "PATIENT DELTA")
 
 
+def error_alerts(details: DataFrame, checked_at: dt.datetime) -> DataFrame:
+    """One alert for every dataset with failed checks, naming them."""
+    name = F.concat_ws(".", "database", "schema")
+    failed = details.filter(F.col("error").isNotNull()).groupBy("database", "schema").agg(
+        F.array_join(F.array_sort(F.collect_set("check")), ", ").alias("checks"), F.count(F.lit(1)).alias("n")
+    )
+    return failed.select(
+        "database", "schema",
+        F.concat(name, F.lit(" QA ERROR")).alias("alert_type"),
+        F.concat(F.lit("Checks failed -> "), "checks", F.lit(" ("), F.col("n").cast("string"), F.lit(")")).alias("message"),
+        name.alias("table_name"),
+        F.lit(checked_at).cast("timestamp").alias("timestamp"),
+    )
+
+
 def all_alerts(*parts: DataFrame) -> DataFrame:
     """Union of alert frames, nothing deduplicated."""
     out = parts[0].select(*ALERT_COLUMNS)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -63,11 +64,12 @@ DELTA_COLUMNS = (
     "patient_count", "patient_delta", "patient_delta_pct",
 )
 
-# Release values pushed into the scans as a literal IN filter (Parquet
-# statistics and partition pruning); longer lists rely on the join alone.
-PUSHDOWN_LIMIT = 1000
-# Largest work list (snapshots the run reads) collected to the driver.
-WORK_LIST_LIMIT = 100_000
+# The checks a snapshot can be read for.
+CHECKS = (FRESHNESS, DUPLICATES, VOLUME)
+# Releases that the scans' pushed filter names; more are given as a range.
+NAMED_RELEASES = 1000
+# What a run knows before it chooses the snapshots to read.
+BEFORE_WORK = ("pending", "gate", "ready", "catalog", "assignments", "_spec_of", "column_problems", "prefixes")
 
 
 @dataclass(frozen=True)
@@ -128,6 +130,7 @@ class ReleaseQa:
         self.default_profile = default_profile
         self.duplicate_threshold = duplicate_threshold
         self.drift_threshold = drift_threshold
+        self.focus = F.lit(True)
 
     # ----------------------------------------------------------- gate
 
@@ -187,11 +190,23 @@ class ReleaseQa:
             rows, "spec_profile string, table_name string, check string, column string"
         )
 
+    def only(self, check: str, profile: str | None = None) -> ReleaseQa:
+        """The same run reduced to one check, and to the datasets of one
+        profile if given: it reads and measures nothing else."""
+        part = copy(self)
+        for name in [k for k in vars(part) if isinstance(getattr(type(self), k, None), cached_property)]:
+            if name not in BEFORE_WORK:
+                delattr(part, name)
+        part.focus = F.col("check") == F.lit(check)
+        if profile is not None:
+            part.focus &= F.col("profile") == F.lit(profile)
+        return part
+
     @cached_property
     def work(self) -> DataFrame:
         """One row per (dataset, check, table, side) the run reads: freshness
         and volume read both releases, duplicates only the review release."""
-        rows = self.assignments.filter(F.col("error").isNull()).join(
+        rows = self.assignments.filter(F.col("error").isNull()).filter(self.focus).join(
             self.ready.select("database", "schema", "review_suffix", "baseline_suffix"),
             ["database", "schema"],
         )
@@ -227,12 +242,11 @@ class ReleaseQa:
         """Run the fused aggregation; if it fails at run time (a corrupt or
         vanished file), measure source by source so that only the failing
         source's checks become errors and everything else goes on."""
-        parts, split, restrict = self._metric_sources()
+        parts, split = self._metric_sources()
         failures_schema = "source string, error string"
 
         def measure(frames: list[DataFrame]) -> DataFrame:
-            out = fused_metrics(union_all(frames), merge=split)
-            return out if restrict is None else out.join(restrict, list(SNAPSHOT_KEY), "left_semi")
+            return fused_metrics(union_all(frames), merge=split)
 
         if not parts:
             return self.spark.createDataFrame([], _METRIC_SCHEMA), self.spark.createDataFrame([], failures_schema)
@@ -253,64 +267,45 @@ class ReleaseQa:
     def metrics_plan(self) -> DataFrame:
         """The aggregation behind :attr:`metrics`: one scan per source, all
         feeding one three-level aggregation."""
-        parts, split, restrict = self._metric_sources()
+        parts, split = self._metric_sources()
         if not parts:
             return self.spark.createDataFrame([], _METRIC_SCHEMA)
-        out = fused_metrics(union_all([f for fs in parts.values() for f in fs]), merge=split)
-        return out if restrict is None else out.join(restrict, list(SNAPSHOT_KEY), "left_semi")
+        return fused_metrics(union_all([f for fs in parts.values() for f in fs]), merge=split)
 
-    def _metric_sources(self) -> tuple[dict[str, list[DataFrame]], bool, DataFrame | None]:
+    def _metric_sources(self) -> tuple[dict[str, list[DataFrame]], bool]:
         """Measure rows of the needed snapshots, per source table.
 
-        The work list (snapshots x spec) is control data, bounded by the
-        registry: it is collected once, so the scans get literal release
-        filters (pushed into Parquet) and a broadcast of proven size. A work
-        list over ``WORK_LIST_LIMIT`` rows stays distributed and is joined
-        without collecting it.
+        A snapshot is measured only for the checks that read it, each as the
+        profile that prescribes the check declares it: a baseline, for
+        instance, is never grouped by its duplicate key. Rows meet the work
+        list on the full snapshot key, whatever its size; it is broadcast
+        after its rows are counted.
         """
-        needed = self.work.groupBy(
-            "table_name", "database", "schema", F.col("suffix").alias("release")
-        ).agg(F.max("spec_profile").alias("spec_profile"))
-        sample = needed.limit(WORK_LIST_LIMIT + 1).collect()
-        small = len(sample) <= WORK_LIST_LIMIT
-        if small:
-            combos = sorted({(r["spec_profile"], r["table_name"]) for r in sample})
-        else:
-            combos = sorted(
-                (r["spec_profile"], r["table_name"])
-                for r in needed.select("spec_profile", "table_name").distinct().collect()
-            )
+        by_check = [F.max(F.when(F.col("check") == F.lit(c), F.col("spec_profile"))).alias(c) for c in CHECKS]
+        needed = materialize(
+            self.work.groupBy("table_name", "database", "schema", F.col("suffix").alias("release")).agg(*by_check)
+        )
         by_source: dict[str, list[MeasureSpec]] = defaultdict(list)
-        spec_id: dict[tuple[str, str], tuple[str, int]] = {}
-        for prof, table in combos:
-            _, spec, _ = self._spec_of[(prof, table)]
-            source = source_of(table)[0]
+        numbered = []
+        # Few rows: one for each table and choice of profiles.
+        for row in needed.select("table_name", *CHECKS).distinct().collect():
+            table, source = row["table_name"], source_of(row["table_name"])[0]
+            part = {c: self._spec_of[(row[c], table)][1] if row[c] else MeasureSpec() for c in CHECKS}
+            spec = MeasureSpec(part[DUPLICATES].key_cols, part[VOLUME].patient_cols, part[FRESHNESS].date_cols)
             if spec not in by_source[source]:
                 by_source[source].append(spec)
-            spec_id[(prof, table)] = (source, by_source[source].index(spec))
-        key_schema = "table_name string, database string, schema string, release string, spec_id int"
-        if small:
-            releases = sorted({r["release"] for r in sample})
-            # One broadcast of the whole work list, shared by every source's
-            # join (the table name tells sources apart), so Spark builds it once.
-            shared = F.broadcast(self.spark.createDataFrame(
-                [(r["table_name"], r["database"], r["schema"], r["release"],
-                  spec_id[(r["spec_profile"], r["table_name"])][1]) for r in sample],
-                key_schema,
-            ))
-        else:
-            # Too many snapshots to ship: join on dataset and table instead
-            # (every release of a needed dataset table is measured), then
-            # keep the needed snapshots of the small aggregated result.
-            ids = self.spark.createDataFrame(
-                [(p, t, src, i) for (p, t), (src, i) in spec_id.items()],
-                "spec_profile string, table_name string, source string, spec_id int",
-            )
-            dataset_tables = broadcast_if_small(
-                needed.join(F.broadcast(ids), ["spec_profile", "table_name"])
-                .select("table_name", "database", "schema", "source", "spec_id")
-                .distinct()
-            )
+            numbered.append((table, *[row[c] for c in CHECKS], by_source[source].index(spec)))
+        schema = ", ".join(f"{c} string" for c in ("table_name", *CHECKS)) + ", spec_id int"
+        ids = self.spark.createDataFrame(numbered, schema).withColumnRenamed("table_name", "of_table")
+        same = F.col("table_name") == F.col("of_table")
+        for c in CHECKS:
+            same &= needed[c].eqNullSafe(ids[c])
+        wanted = broadcast_if_small(needed.join(F.broadcast(ids), same).select(*SNAPSHOT_KEY, "spec_id"))
+        asked = needed.select("release").distinct()
+        named = [r["release"] for r in asked.limit(NAMED_RELEASES + 1).collect()]
+        read = F.col("release").isin(named)
+        if len(named) > NAMED_RELEASES:
+            read = F.col("release").between(*asked.agg(F.min("release"), F.max("release")).first())
         parts: dict[str, list[DataFrame]] = {}
         split = any(not s.fused() for specs in by_source.values() for s in specs)
         for source, specs in sorted(by_source.items()):
@@ -320,15 +315,9 @@ class ReleaseQa:
             if source in EVENT_SOURCES.values():
                 table = next(t for t, s in EVENT_SOURCES.items() if s == source)
                 src = src.withColumn("table_name", F.lit(table))
-            if small:
-                src = src.filter(F.col("release").isin(releases)) if len(releases) <= PUSHDOWN_LIMIT else src
-                rows = src.join(shared, list(SNAPSHOT_KEY), "inner")
-            else:
-                wanted = dataset_tables.filter(F.col("source") == F.lit(source)).drop("source")
-                rows = src.join(wanted, ["table_name", "database", "schema"], "inner")
+            rows = src.filter(read).join(wanted, list(SNAPSHOT_KEY))
             parts[source] = _spec_switch_rows(rows, specs)
-        restrict = None if small else needed.select(*SNAPSHOT_KEY)
-        return parts, split, restrict
+        return parts, split
 
     # -------------------------------------------------------- results
 
@@ -415,8 +404,9 @@ class ReleaseQa:
 
     @cached_property
     def duplicate_report(self) -> DataFrame:
-        """One wide row per ready dataset with duplicate checks: per prefix,
-        duplicate rows, total rows and percentage of the review snapshot."""
+        """One wide row per ready dataset: per prefix, duplicate rows, total
+        rows and percentage of the review snapshot. Prefixes that the dataset's
+        profile does not check are NULL."""
         w = self.work.filter(F.col("check") == F.lit(DUPLICATES))
         prefix = self.catalog.filter(F.col("check") == F.lit(DUPLICATES)).select(
             F.col("profile").alias("spec_profile"), "table_name", "duplicate_prefix"
@@ -436,7 +426,8 @@ class ReleaseQa:
                 F.max(F.when(hit, F.col("total_rows"))).cast("bigint").alias(f"{p}_total_rows"),
                 F.max(F.when(hit, F.col("duplicate_percentage"))).cast("double").alias(f"{p}_duplicate_percentage"),
             ]
-        return long.groupBy("database", "schema").agg(*aggs)
+        found = long.groupBy("database", "schema").agg(*aggs)
+        return self.ready.select("database", "schema").distinct().join(found, ["database", "schema"], "left")
 
     @cached_property
     def release_deltas(self) -> DataFrame:
@@ -451,17 +442,16 @@ class ReleaseQa:
 
     def suite(self, profile: str, check: str) -> DataFrame:
         """One built-in suite: a check's results for the ready datasets of one profile."""
-        of_profile = self.ready.filter(F.col("profile") == F.lit(profile)).select("database", "schema")
+        part = self.only(check, profile)
         if check == FRESHNESS:
-            return self.freshness_report.join(of_profile, ["database", "schema"], "left_semi")
+            return part.freshness_report
         if check == VOLUME:
-            return self.release_deltas.join(of_profile, ["database", "schema"], "left_semi").orderBy(
-                "database", "schema", "table_name", "version"
-            )
+            return part.release_deltas
         own = {t.duplicate_prefix for t in self.profiles[profile].tables if t.duplicate_prefix}
         ordered = [p for p in self.prefixes if p in own]
         cols = ["database", "schema"] + [c for p in ordered for c, _ in duplicate_columns((p,))]
-        return self.duplicate_report.join(of_profile, ["database", "schema"], "left_semi").select(*cols)
+        of_profile = self.ready.filter(F.col("profile") == F.lit(profile)).select("database", "schema")
+        return part.duplicate_report.join(of_profile, ["database", "schema"], "left_semi").select(*cols)
 
     # -------------------------------------------------------- details
 
@@ -593,6 +583,11 @@ class ReleaseQa:
     def patient_delta_alerts(self) -> DataFrame:
         return A.patient_delta_alerts(self.reported_deltas, self.checked_at, self.drift_threshold)
 
+    @cached_property
+    def error_alerts(self) -> DataFrame:
+        """One alert for every dataset with failed checks."""
+        return A.error_alerts(self.detail_report, self.checked_at)
+
     @cached_property
     def alerts(self) -> DataFrame:
         return A.all_alerts(

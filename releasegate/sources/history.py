@@ -46,7 +46,7 @@ def read_run_history(
     Either ``runs`` is one table of all runs with a ``database`` column, and
     it is semi-joined to the registry's databases (exact text match), or
     ``table_pattern`` names one history table per database, such as
-    ``"{database}.internal.cohort_metadata"``; each is read once, tagged with
+    ``"{database}.history.runs"``; each is read once, tagged with
     its database, and a table that cannot be read becomes an error row while
     the other databases go on. Values are not trimmed or parsed.
     """

@@ -95,7 +95,10 @@ def test_optional_tables_are_skipped(delivery):
 
 def test_unknown_profile_is_an_error_row(delivery):
     qa = ReleaseQa(delivery, TS)
-    errors = [r for r in qa.detail_report.collect() if r["database"] == "DB2"]
+    rows = [r for r in qa.detail_report.collect() if r["database"] == "DB2"]
+    errors = [r for r in rows if r["error"] is not None]
+    # Every ready dataset has a duplicate row, empty if nothing was checked.
+    assert [r["check"] for r in rows if r["error"] is None] == ["qa_duplicate"]
     assert sorted(r["check"] for r in errors) == ["qa_date_range", "qa_duplicate", "qa_rowcount"]
     assert all(r["error"] == "no checks for profile mystery" for r in errors)
     status = {r["database"]: r["status"] for r in qa.summary.collect()}
@@ -139,3 +142,10 @@ def test_declared_profile_names_its_buckets_and_tables(delivery, spark):
     assert dup_alerts == {"PHARMACY DUPLICATES"}
     volume = {r["table_name"]: r for r in qa.release_deltas.collect() if r["schema"] == "S1X" and r["version"] == "new"}
     assert volume["PHARMACY"]["patient_count"] == 3
+
+
+def test_failed_checks_raise_one_alert_for_each_dataset(delivery):
+    found = ReleaseQa(delivery, TS).error_alerts.collect()
+    assert [(r["database"], r["alert_type"], r["message"]) for r in found] == [
+        ("DB2", f"DB2.{found[0]['schema']} QA ERROR", "Checks failed -> qa_date_range, qa_duplicate, qa_rowcount (3)")
+    ]

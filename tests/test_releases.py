@@ -190,3 +190,10 @@ def test_manifest_jobs_match_brute_force(spark, which, request):
     )
     got_names = sorted((tuple(r) for r in jobs.table_suffix(spark, directory).collect()), key=repr)
     assert got_names == expected_names
+
+
+def test_text_after_the_first_value_spoils_a_manifest(spark):
+    # Made up for this test: damaged manifests.
+    rows = [('["T_1"] junk',), ('{"a":"T_1"}{"b":"U_2"}',), ('"T_1","U_2"',), (' ["T_1"] ',), ("{'a': 'T_1'}",)]
+    found = with_manifest_names(spark.createDataFrame(rows, "table_info string")).collect()
+    assert [r["names"] for r in found] == [[], [], [], ["T_1"], ["T_1"]]

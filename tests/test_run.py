@@ -257,15 +257,32 @@ def test_unreadable_source_only_fails_its_checks(spark, sf001):
     assert plaid and all(statuses[k] == "QA_ERROR" for k in plaid)
 
 
-def test_large_work_list_takes_the_distributed_path(spark, sf001, monkeypatch):
+def test_measures_do_not_depend_on_the_size_of_the_work_list(spark, sf001, monkeypatch):
     import releasegate.plans.run as run_module
+    import releasegate.session as session_module
 
     inputs = QaInputs.from_directory(spark, sf001)
     expected = rows_of(ReleaseQa(inputs, TS).metrics)
-    monkeypatch.setattr(run_module, "WORK_LIST_LIMIT", 10)
-    qa = ReleaseQa(inputs, TS)
-    assert rows_of(qa.metrics) == expected
-    assert "BroadcastHashJoin" in qa.metrics_plan()._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(run_module, "NAMED_RELEASES", 1)
+    monkeypatch.setattr(session_module.broadcast_if_small, "__defaults__", (10,))
+    assert rows_of(ReleaseQa(inputs, TS).metrics) == expected
+
+
+def test_one_check_reads_and_measures_nothing_else(run):
+    _, qa = run
+    part = qa.only("qa_date_range", "ht")
+    plan = part.metrics_plan()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+    assert "claim_id" not in plan and "encounter_key" not in plan
+    measured = part.metrics.collect()
+    assert measured and all(r["duplicate_rows"] is None and r["patient_count"] is None for r in measured)
+
+
+def test_every_ready_dataset_has_a_duplicate_row(run):
+    _, qa = run
+    ready = {(r["database"], r["schema"]) for r in qa.ready.collect()}
+    found = [(r["database"], r["schema"]) for r in qa.duplicate_report.collect()]
+    assert sorted(found) == sorted(ready)
 
 
 def _bucket(label):
