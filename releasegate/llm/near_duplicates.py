@@ -4,11 +4,11 @@ A document is its set of distinct five-word shingles. Two documents are linked
 when the Jaccard similarity of their sets is at least 0.75, and a class is a
 set of documents connected by links.
 
-1. Every set gets a 256-coordinate signature from two permutations of the
+1. Every set gets a 384-coordinate signature from two permutations of the
    32-bit integers: one scatters the shingles, the other, shifted circularly by
    0, 1, 2, ..., gives each coordinate's minimum.
 2. Equal sets collapse to one representative, so copies cost nothing further.
-3. Four coordinates make a band, for half of the signature. Representatives
+3. Four coordinates make a band, for a third of the signature. Representatives
    that agree on a band share a bucket. At similarity 0.75 a pair misses all 32
    buckets once in 200,000.
 4. A bucket is not expanded into its pairs. Its best connected member is
@@ -36,12 +36,12 @@ from releasegate.llm.words import WordHashes, window_hashes
 
 WIDTH = 5
 SIMILARITY_PERCENT = 75
-COORDINATES = 256
+COORDINATES = 384
 ROWS_PER_BAND = 4
 BANDS = 32
 # Coordinates two signatures must share before full sets are compared. A pair
-# at the threshold shares 192, with a standard deviation of 7.
-LEAST_SHARED = 164
+# at the threshold shares 288, with a standard deviation of 8.5.
+LEAST_SHARED = 254
 # Documents that are compared with one centre by one task.
 GROUP_ROWS = 256
 # Members of a bucket that are compared with each other at a time.
@@ -153,7 +153,7 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     # A centre with very many partners is repeated, so that no task gets them all.
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     members = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), "b", F.col("b").alias("doc_id"))
-    centres = members.select("a", "part", F.lit(None).cast("long").alias("b"), F.col("a").alias("doc_id")).distinct()
+    centres = parts.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), F.col("a").alias("doc_id"))
     return (
         members.unionByName(centres)
         .join(texts, "doc_id")
