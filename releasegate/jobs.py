@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from releasegate.operators import alerts as A
 from releasegate.operators import checks as C
 from releasegate.operators import releases as R
-from releasegate.plans import coverage
+from releasegate.plans import compare, coverage
 from releasegate.plans import snapshots as S
 from releasegate.plans.backfill import ReleaseBackfill
 from releasegate.plans.backfill import release_drift_trend as backfill_trend
-from releasegate.plans.deliver import RunStopped, resume_inputs, run_qa as deliver_run
+from releasegate.plans.deliver import deliver_messages, resume_inputs, run_qa as deliver_run
 from releasegate.plans.profiles import HT, KRD, PLAID, SHIPPED, TOKENS, Profile, TableSpec
 from releasegate.plans.run import QaInputs, ReleaseQa
 from releasegate.session import checkpoint_dir
@@ -181,14 +181,8 @@ def duplicate_groups(spark: SparkSession, directory: str) -> DataFrame:
     for table, frame in _event_frames(store, S.keyed_tables()):
         key = S.keyed_tables()[table].key_cols
         groups = C.duplicate_groups(frame, key)
-        tokens = key[1:] == TOKENS
         frames.append(groups.select(
-            "table_name", "database", "schema", "release",
-            F.col(key[0]).cast("string").alias("event_id"),
-            (F.lit(None) if tokens else F.col(key[1])).cast("string").alias("patient_id"),
-            (F.col(key[1]) if tokens else F.lit(None)).cast("string").alias("patient_token_1"),
-            (F.col(key[2]) if tokens else F.lit(None)).cast("string").alias("patient_token_2"),
-            F.col("dup_count").cast("bigint"),
+            "table_name", "database", "schema", "release", *C.named_key(key), F.col("dup_count").cast("bigint")
         ))
     return S.union_all(frames)
 
@@ -356,7 +350,7 @@ def detail_report(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def check_errors(spark: SparkSession, directory: str) -> DataFrame:
-    """Missing snapshots, missing required columns and unreadable sources, one error row each."""
+    """Missing snapshots, missing required columns and missing checks, one error row each."""
     return _run(spark, directory).check_errors
 
 
@@ -417,18 +411,6 @@ def qa_release_rerun(spark: SparkSession, directory: str) -> DataFrame:
     return deliver_run(resume_inputs(spark, inputs, root), root, checked_at(spark)).summary
 
 
-def rerun_after_stop(spark: SparkSession, directory: str, stop_after: str) -> DataFrame:
-    """A run stopped after ``stop_after``, then a run resuming from whatever
-    registry the first one saved."""
-    root = scratch_root(spark, "reports")
-    inputs = _inputs(spark, directory)
-    try:
-        deliver_run(inputs, root, checked_at(spark), stop_after=stop_after)
-    except RunStopped:
-        pass
-    return deliver_run(resume_inputs(spark, inputs, root), root, checked_at(spark)).summary
-
-
 def release_drift_trend(spark: SparkSession, directory: str) -> DataFrame:
     """Peak and count of drift over each dataset table's release history."""
     return backfill_trend(ReleaseBackfill(_inputs(spark, directory)).deltas())
@@ -445,6 +427,32 @@ def release_history_backfill(spark: SparkSession, directory: str) -> DataFrame:
     return ReleaseBackfill(_inputs(spark, directory)).deltas()
 
 
+def release_row_changes(spark: SparkSession, directory: str) -> DataFrame:
+    """Every claim added, withdrawn or changed between the baseline and the review release."""
+    return compare.release_row_changes(_run(spark, directory))
+
+
+def column_fill_drift(spark: SparkSession, directory: str) -> DataFrame:
+    """Columns that lost or gained values between the baseline and the review release."""
+    return compare.column_fill_drift(_run(spark, directory))
+
+
+def event_month_runout(spark: SparkSession, directory: str) -> DataFrame:
+    """Rows of each event month from release to release."""
+    return compare.event_month_runout(_inputs(spark, directory))
+
+
+def unlinked_patients(spark: SparkSession, directory: str) -> DataFrame:
+    """Claims whose patient is absent from the patient tables of the same release."""
+    return compare.unlinked_patients(_store(spark, directory))
+
+
+def owner_outbox(spark: SparkSession, directory: str) -> DataFrame:
+    """A run's messages to the dataset owners, as saved in the outbox."""
+    run = deliver_run(_inputs(spark, directory), scratch_root(spark, "reports"), checked_at(spark))
+    return deliver_messages(run)
+
+
 # A profile declared by a caller for a newer claims layout: service lines
 # keyed by encounter line and claims keyed by claim id alone, with the
 # freshness bucket and alert table named explicitly.

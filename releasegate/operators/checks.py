@@ -57,6 +57,15 @@ def key_tuple(cols: tuple[str, ...]) -> Column:
     return _tuple(cols, ("k1", "k2", "k3"), KEY_TYPE)
 
 
+def named_key(cols: tuple[str, ...]) -> list[Column]:
+    """A duplicate key under the names that all tables share: the event id,
+    then the patient id or the pair of tokens; the others are NULL."""
+    parts = {"event_id": cols[0]}
+    parts |= dict(zip(("patient_token_1", "patient_token_2") if len(cols) > 2 else ("patient_id",), cols[1:]))
+    names = ("event_id", "patient_id", "patient_token_1", "patient_token_2")
+    return [(F.col(parts[n]) if n in parts else F.lit(None)).cast("string").alias(n) for n in names]
+
+
 def patient_tuple(cols: tuple[str, ...]) -> Column:
     """A patient as a fixed-width struct, NULL when the row has no patient.
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from releasegate.plans.profiles import Profile
+from releasegate.plans.reports import owner_messages
 from releasegate.plans.run import QaInputs, ReleaseQa
 from releasegate.sources.history import read_run_history
 from releasegate.sources.sinks import (
@@ -24,6 +25,8 @@ from releasegate.sources.sinks import (
     read_saved_registry,
     write_alerts,
     write_details,
+    write_digest,
+    write_outbox,
     write_registry,
     write_summary,
 )
@@ -58,7 +61,7 @@ def new_run_id() -> str:
 
 def report_paths(root: str) -> dict[str, str]:
     base = root.rstrip("/")
-    return {name: f"{base}/{name}" for name in ("details", "alerts", "summary", "registry")}
+    return {name: f"{base}/{name}" for name in (*STAGES, "outbox")}
 
 
 def run_qa(
@@ -72,8 +75,8 @@ def run_qa(
     drift_threshold: float = 2,
     stop_after: str | None = None,
 ) -> RunOutputs:
-    """The whole run: gate, check, write details, alerts and summary, build
-    the owner digest and save the new registry version, in that order.
+    """The whole run: gate, check, write details, alerts, summary and owner
+    digest, and save the new registry version, in that order.
 
     ``stop_after`` (one of :data:`STAGES`) stops the run right after that
     stage by raising :class:`RunStopped`.
@@ -92,13 +95,22 @@ def run_qa(
     stage("alerts")
     summary = write_summary(qa.summary, paths["summary"], run_id)
     stage("summary")
-    digest = qa.owner_digest(paths["details"], alerts_location(paths["alerts"], run_id))
+    digest = write_digest(qa.owner_digest(paths["details"], alerts_location(paths["alerts"], run_id)), paths["digest"], run_id)
     stage("digest")
     registry, registry_path = write_registry(qa.registry_update, paths["registry"], run_id)
     stage("registry")
     return RunOutputs(run_id, root, summary, details, alerts, digest, registry, registry_path, qa)
 
 
+def deliver_messages(run: RunOutputs) -> DataFrame:
+    """Put a delivered run's messages to the dataset owners into the outbox,
+    from which a mailer can send them; return them read back. Doing it again
+    replaces this run's messages and touches no others."""
+    alerts = run.qa.alerts.unionByName(run.qa.error_alerts, allowMissingColumns=True)
+    messages = owner_messages(run.digest, run.qa.detail_report, alerts)
+    return write_outbox(messages, report_paths(run.root)["outbox"], run.run_id)
+
+
 def resume_inputs(spark: SparkSession, inputs: QaInputs, root: str) -> QaInputs:
     """The inputs of the next run: the newest registry version saved under
     ``root``, or the original registry when none was saved."""

@@ -32,9 +32,36 @@ def update_registry(registry: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+# Characters that ``partitionBy`` writes as % and two hex digits.
+ESCAPED = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
+
+
+def _folder_name(value: Column) -> Column:
+    name = value
+    for c in ESCAPED:
+        name = F.replace(name, F.lit(c), F.lit(f"%{ord(c):02X}"))
+    return F.when(value == F.lit(""), F.lit("__HIVE_DEFAULT_PARTITION__")).otherwise(name)
+
+
 def dataset_folder(root: str, database: Column, schema: Column) -> Column:
     """Folder of one dataset under a root written with ``partitionBy``."""
-    return F.concat(F.lit(root.rstrip("/") + "/database="), database, F.lit("/schema="), schema)
+    return F.concat(F.lit(root.rstrip("/") + "/database="), _folder_name(database), F.lit("/schema="), _folder_name(schema))
+
+
+def owner_messages(digest: DataFrame, details: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The message for each digest record: text, the dataset's alerts in order
+    and where its report lies. A dataset has a few alerts for each table."""
+    dataset = ["database", "schema"]
+    listed = alerts.groupBy(*dataset).agg(F.sort_array(F.collect_list(F.struct("alert_type", "message"))).alias("alerts"))
+    counts = details.groupBy(*dataset).agg(F.count(F.lit(1)).alias("detail_count"))
+    body = F.concat(
+        F.lit("Please find attached the QA summary and any metric alerts for "), F.concat_ws(".", *dataset), F.lit("."),
+    )
+    none = F.array().cast("array<struct<alert_type:string,message:string>>")
+    return digest.join(listed, dataset, "left").join(counts, dataset, "left").select(
+        *dataset, "recipient", "subject", body.alias("body"), F.coalesce("alerts", none).alias("alerts"),
+        F.coalesce("detail_count", F.lit(0).cast("bigint")).alias("detail_count"), "details_path",
+    )
 
 
 def owner_digest(

@@ -51,8 +51,8 @@ from releasegate.plans.profiles import (
     duplicate_prefixes,
 )
 from releasegate.plans.reports import QA_ERROR, QA_EXECUTED, owner_digest, update_registry
-from releasegate.plans.snapshots import available, union_all
-from releasegate.session import broadcast_if_small, materialize
+from releasegate.plans.snapshots import available, existing, union_all, wanted_rows
+from releasegate.session import materialize
 from releasegate.sources.history import RunHistory, read_run_history
 from releasegate.sources.registry import read_registry
 from releasegate.sources.snapshots import EVENT_SOURCES, SNAPSHOT_KEY, SnapshotStore, source_of
@@ -66,8 +66,6 @@ DELTA_COLUMNS = (
 
 # The checks a snapshot can be read for.
 CHECKS = (FRESHNESS, DUPLICATES, VOLUME)
-# Releases that the scans' pushed filter names; more are given as a range.
-NAMED_RELEASES = 1000
 # What a run knows before it chooses the snapshots to read.
 BEFORE_WORK = ("pending", "gate", "ready", "catalog", "assignments", "_spec_of", "column_problems", "prefixes")
 
@@ -234,16 +232,18 @@ class ReleaseQa:
 
     @cached_property
     def read_failures(self) -> DataFrame:
-        """(source, error) for sources that failed while being read."""
+        """(source, database, schema, error) for datasets whose rows in a source
+        could not be read."""
         return self._measured[1]
 
     @cached_property
     def _measured(self) -> tuple[DataFrame, DataFrame]:
         """Run the fused aggregation; if it fails at run time (a corrupt or
-        vanished file), measure source by source so that only the failing
-        source's checks become errors and everything else goes on."""
+        vanished file), measure source by source, and a failing source dataset
+        by dataset, so that only the checks of the datasets concerned become
+        errors and everything else goes on."""
         parts, split = self._metric_sources()
-        failures_schema = "source string, error string"
+        failures_schema = "source string, database string, schema string, error string"
 
         def measure(frames: list[DataFrame]) -> DataFrame:
             return fused_metrics(union_all(frames), merge=split)
@@ -259,8 +259,16 @@ class ReleaseQa:
         for source, frames in sorted(parts.items()):
             try:
                 measured.append(materialize(measure(frames)))
-            except SPARK_FAILURES as exc:
-                failed.append((source, _first_line(exc)))
+                continue
+            except SPARK_FAILURES:
+                pass
+            concerned = self.work.filter(_source_column() == F.lit(source)).select("database", "schema").distinct()
+            for database, schema in concerned.collect():
+                own = (F.col("database") == F.lit(database)) & (F.col("schema") == F.lit(schema))
+                try:
+                    measured.append(materialize(measure([f.filter(own) for f in frames])))
+                except SPARK_FAILURES as exc:
+                    failed.append((source, database, schema, _first_line(exc)))
         metrics = union_all(measured) if measured else self.spark.createDataFrame([], _METRIC_SCHEMA)
         return metrics, self.spark.createDataFrame(failed, failures_schema)
 
@@ -277,9 +285,7 @@ class ReleaseQa:
 
         A snapshot is measured only for the checks that read it, each as the
         profile that prescribes the check declares it: a baseline, for
-        instance, is never grouped by its duplicate key. Rows meet the work
-        list on the full snapshot key, whatever its size; it is broadcast
-        after its rows are counted.
+        instance, is never grouped by its duplicate key.
         """
         by_check = [F.max(F.when(F.col("check") == F.lit(c), F.col("spec_profile"))).alias(c) for c in CHECKS]
         needed = materialize(
@@ -300,23 +306,12 @@ class ReleaseQa:
         same = F.col("table_name") == F.col("of_table")
         for c in CHECKS:
             same &= needed[c].eqNullSafe(ids[c])
-        wanted = broadcast_if_small(needed.join(F.broadcast(ids), same).select(*SNAPSHOT_KEY, "spec_id"))
-        asked = needed.select("release").distinct()
-        named = [r["release"] for r in asked.limit(NAMED_RELEASES + 1).collect()]
-        read = F.col("release").isin(named)
-        if len(named) > NAMED_RELEASES:
-            read = F.col("release").between(*asked.agg(F.min("release"), F.max("release")).first())
-        parts: dict[str, list[DataFrame]] = {}
+        wanted = needed.join(F.broadcast(ids), same).select(*SNAPSHOT_KEY, "spec_id")
         split = any(not s.fused() for specs in by_source.values() for s in specs)
-        for source, specs in sorted(by_source.items()):
-            src = self.inputs.store.source(source)
-            if src is None:
-                continue
-            if source in EVENT_SOURCES.values():
-                table = next(t for t, s in EVENT_SOURCES.items() if s == source)
-                src = src.withColumn("table_name", F.lit(table))
-            rows = src.filter(read).join(wanted, list(SNAPSHOT_KEY))
-            parts[source] = _spec_switch_rows(rows, specs)
+        parts = {
+            source: _spec_switch_rows(rows, by_source[source])
+            for source, rows in wanted_rows(self.inputs.store, wanted).items()
+        }
         return parts, split
 
     # -------------------------------------------------------- results
@@ -329,11 +324,33 @@ class ReleaseQa:
             "database", "schema", "table_name"
         ).distinct()
 
+    @cached_property
+    def present(self) -> DataFrame:
+        """The snapshots with rows among those the run reads. Only tag columns
+        are read for this. Snapshots in a source that can't be read count as
+        present; measuring them tells what is wrong."""
+        needed = materialize(
+            self.work.select("table_name", "database", "schema", F.col("suffix").alias("release")).distinct()
+        )
+        try:
+            return materialize(existing(self.inputs.store, needed))
+        except SPARK_FAILURES:
+            pass
+        found = []
+        for (source,) in needed.select(_source_column()).distinct().collect():
+            part = needed.filter(_source_column() == F.lit(source))
+            try:
+                found.append(materialize(existing(self.inputs.store, part)))
+            except SPARK_FAILURES:
+                found.append(part)
+        return union_all(found)
+
     @cached_property
     def check_errors(self) -> DataFrame:
-        """Missing snapshots and missing required columns, one row each.
-        Absent optional tables are skipped silently."""
-        present = self.metrics.select(*SNAPSHOT_KEY)
+        """Missing snapshots, missing required columns and checks that a
+        dataset's profile lacks, one row each, found before anything is
+        measured. Absent optional tables are skipped silently."""
+        present = self.present
         w = self.work.withColumnRenamed("suffix", "release")
         missing_snapshot = (
             w.filter(~F.coalesce(F.col("optional"), F.lit(False)))
@@ -359,25 +376,23 @@ class ReleaseQa:
                 ).alias("error"),
             )
         )
-        failed = self.read_failures
-        source_col = _source_column()
-        w_src = w.withColumn("source", source_col)
-        missing_snapshot = missing_snapshot.join(
-            w_src.select(
-                "database", "schema", F.col("table_name").alias("table"), F.col("release").alias("suffix"), "source"
-            ).distinct().join(failed, "source", "left_semi").drop("source"),
-            ["database", "schema", "table", "suffix"],
-            "left_anti",
+        without_table = self.assignments.filter(F.col("error").isNotNull()).filter(self.focus).select(
+            "database", "schema", F.lit(None).cast("string").alias("table"),
+            F.lit(None).cast("string").alias("suffix"), "check", "error",
         )
-        unreadable = w_src.join(failed, "source").select(
-            "database", "schema", F.col("table_name").alias("table"),
-            F.col("release").alias("suffix"), "check",
+        return missing_snapshot.unionByName(missing_column).distinct().unionByName(without_table)
+
+    @cached_property
+    def read_errors(self) -> DataFrame:
+        """Snapshots that could not be read when they were measured."""
+        w = self.work.withColumn("source", _source_column())
+        return w.join(self.read_failures, ["source", "database", "schema"]).select(
+            "database", "schema", F.col("table_name").alias("table"), "suffix", "check",
             F.concat(
-                F.lit("failed to read "), F.col("table_name"), F.lit("_"), F.col("release"),
-                F.lit(": "), F.col("error"),
+                F.lit("failed to read "), F.col("table_name"), F.lit("_"), F.col("suffix"),
+                F.lit(": "), self.read_failures["error"],
             ).alias("error"),
-        )
-        return missing_snapshot.unionByName(missing_column).unionByName(unreadable).distinct()
+        ).distinct()
 
     @cached_property
     def freshness_report(self) -> DataFrame:
@@ -490,16 +505,13 @@ class ReleaseQa:
         def checked(df: DataFrame, check: str) -> DataFrame:
             return df.withColumn("check", F.lit(check)).withColumn("error", F.lit(None).cast("string"))
 
-        errors = self.check_errors.select("database", "schema", "check", "error")
-        profile_errors = self.assignments.filter(F.col("error").isNotNull()).select(
-            "database", "schema", "check", "error"
-        )
+        # Validated before the results below start the measuring.
+        errors = materialize(self.check_errors).unionByName(self.read_errors).select("database", "schema", "check", "error")
         results = (
             checked(self.freshness_report, FRESHNESS)
             .unionByName(checked(self.duplicate_report, DUPLICATES), allowMissingColumns=True)
             .unionByName(checked(self.release_deltas, VOLUME), allowMissingColumns=True)
             .unionByName(errors, allowMissingColumns=True)
-            .unionByName(profile_errors, allowMissingColumns=True)
         )
         with_provenance = results.join(self.provenance, ["database", "schema"], "left").withColumn(
             "checked_at", ts
@@ -652,7 +664,7 @@ SPARK_FAILURES = (CapturedException, Py4JJavaError)
 
 def _first_line(exc: Exception) -> str:
     text = str(exc).strip().splitlines()
-    return text[0][:500] if text else type(exc).__name__
+    return text[0] if text else type(exc).__name__
 
 
 def _source_column() -> Column:

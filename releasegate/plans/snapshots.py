@@ -18,11 +18,47 @@ from releasegate.sources.snapshots import (
     EVENT_SOURCES,
     PATIENT_SOURCE,
     REFERENCE_SOURCE,
+    SNAPSHOT_KEY,
     SnapshotStore,
     source_of,
 )
 
 
+# Releases that the scans' pushed filter names; more are given as a range.
+NAMED_RELEASES = 1000
+
+
+def wanted_rows(store: SnapshotStore, wanted: DataFrame) -> dict[str, DataFrame]:
+    """Rows of the ``wanted`` snapshots, by source table.
+
+    ``wanted`` is a small computed table with the snapshot key; its further
+    columns are added to the rows. Rows meet it on the full key, whatever its
+    size; it is broadcast after its rows are counted.
+    """
+    asked = wanted.select("release").distinct()
+    named = [r["release"] for r in asked.limit(NAMED_RELEASES + 1).collect()]
+    read = F.col("release").isin(named)
+    if len(named) > NAMED_RELEASES:
+        read = F.col("release").between(*asked.agg(F.min("release"), F.max("release")).first())
+    tables = [r["table_name"] for r in wanted.select("table_name").distinct().collect()]
+    wanted = broadcast_if_small(wanted)
+    out = {}
+    for source in sorted({source_of(t)[0] for t in tables}):
+        rows = store.source(source)
+        if rows is None:
+            continue
+        if source in EVENT_SOURCES.values():
+            rows = rows.withColumn("table_name", F.lit(next(t for t, s in EVENT_SOURCES.items() if s == source)))
+        out[source] = rows.filter(read).join(wanted, list(SNAPSHOT_KEY))
+    return out
+
+
+def existing(store: SnapshotStore, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` snapshots that have rows; only tag columns are read."""
+    frames = [rows.select(*SNAPSHOT_KEY) for rows in wanted_rows(store, wanted).values()]
+    return union_all(frames).distinct() if frames else wanted.select(*SNAPSHOT_KEY).limit(0)
+
+
 def available(spec: MeasureSpec, columns: set[str]) -> MeasureSpec:
     """The spec without the measures whose columns the source lacks."""
     def keep(cols: tuple[str, ...]) -> tuple[str, ...]:

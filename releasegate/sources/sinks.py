@@ -8,7 +8,8 @@ Layout under a report root:
   partition overwrite), never appends a second copy.
 * ``alerts/run=<run id>/database=<db>/schema=<schema>/`` - per run, so old
   alerts never mix in; datasets without alerts get no folder.
-* ``summary/run=<run id>/`` - one file per run.
+* ``summary/run=<run id>/``, ``digest/run=<run id>/`` - one file per run.
+* ``outbox/run=<run id>/`` - messages to owners, as JSON lines.
 * ``registry/version=<run id>/`` - one file per saved registry version,
   written last; the input registry is never overwritten.
 """
@@ -54,7 +55,8 @@ def _read_partitioned(df: DataFrame, path: str) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
-    return back.select(*df.columns)
+    # An empty name has the folder of NULL, which no dataset is called.
+    return back.select(*[F.coalesce(c, F.lit("")).alias(c) if c in PARTITIONS else c for c in df.columns])
 
 
 def write_details(details: DataFrame, path: str) -> DataFrame:
@@ -81,15 +83,31 @@ def write_summary(summary: DataFrame, root: str, run_id: str) -> DataFrame:
     """Write the run summary as a single file under ``<root>/run=<run_id>``.
     The summary has one row per dataset, so one task writes it."""
     path = f"{root.rstrip('/')}/run={run_id}"
-    _write(summary.coalesce(1), path, partitioned=False)
+    _write(summary.repartition(1), path, partitioned=False)
     return read_csv(summary.sparkSession, path, _ddl(summary))
 
 
+def write_digest(digest: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Write the owner records of one run under ``<root>/run=<run_id>``; return
+    them read back."""
+    path = f"{root.rstrip('/')}/run={run_id}"
+    _write(digest.repartition(1), path, partitioned=False)
+    return read_csv(digest.sparkSession, path, _ddl(digest))
+
+
+def write_outbox(messages: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Write one run's messages as JSON lines under ``<root>/run=<run_id>``,
+    replacing those of an earlier delivery of the same run; return them read back."""
+    path = f"{root.rstrip('/')}/run={run_id}"
+    messages.repartition(1).write.mode("overwrite").json(path)
+    return messages.sparkSession.read.schema(messages.schema).json(path)
+
+
 def write_registry(registry: DataFrame, root: str, version: str) -> tuple[DataFrame, str]:
     """Write a registry version under ``<root>/version=<version>`` as one
     CSV file; return it read back (by header name) and its path."""
     path = f"{root.rstrip('/')}/version={version}"
-    _write(registry.select(*REGISTRY_COLUMNS).coalesce(1), path, partitioned=False)
+    _write(registry.select(*REGISTRY_COLUMNS).repartition(1), path, partitioned=False)
     back = read_csv(registry.sparkSession, path, REGISTRY_SCHEMA)
     return back.select(
         "Database", "Schema",

@@ -2,6 +2,7 @@
 delivery: written reports, restarts and failures."""
 
 import datetime as dt
+import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -144,6 +145,8 @@ def test_delivery_round_trip_and_rerun(spark, sf001, scratch):
     assert rows_of(first.summary) == rows_of(qa.summary)
     assert rows_of(first.registry) == rows_of(qa.registry_update)
     digest = first.digest.collect()
+    assert rows_of(spark.read.csv(f"{scratch}/digest", header=True).select("recipient")) == rows_of(first.digest.select("recipient"))
+    assert all(os.path.isdir(r["details_path"]) and (not r["alerts_path"] or os.path.isdir(r["alerts_path"])) for r in digest)
     assert digest and all(r["subject"] == f"QA Report & Alerts for {r['database']}.{r['schema']}" for r in digest)
 
     first_details = rows_of(first.details)
@@ -244,10 +247,10 @@ def test_unreadable_source_only_fails_its_checks(spark, sf001):
     inputs = QaInputs.from_directory(spark, sf001)
     qa = ReleaseQa(QaInputs(inputs.registry, inputs.history, SnapshotStore(spark, corrupt_pharmacy)), TS)
     failures = qa.read_failures.collect()
-    assert [r["source"] for r in failures] == ["pharmacy_events"]
-    errors = qa.check_errors.collect()
-    assert errors and all(r["table"] == "PHARMACY_EVENTS" for r in errors if "failed to read" in r["error"])
-    assert not [r for r in errors if r["table"] == "PHARMACY_EVENTS" and r["error"].startswith("missing table")]
+    assert {r["source"] for r in failures} == {"pharmacy_events"}
+    errors = qa.read_errors.collect()
+    assert errors and all(r["table"] == "PHARMACY_EVENTS" and r["error"].startswith("failed to read ") for r in errors)
+    assert rows_of(qa.check_errors) == rows_of(ReleaseQa(inputs, TS).check_errors)
     healthy = ReleaseQa(inputs, TS)
     assert sorted(healthy.suite("ht", "qa_rowcount").collect(), key=repr) == sorted(
         qa.suite("ht", "qa_rowcount").collect(), key=repr
@@ -258,16 +261,44 @@ def test_unreadable_source_only_fails_its_checks(spark, sf001):
 
 
 def test_measures_do_not_depend_on_the_size_of_the_work_list(spark, sf001, monkeypatch):
-    import releasegate.plans.run as run_module
+    import releasegate.plans.snapshots as snapshots_module
     import releasegate.session as session_module
 
     inputs = QaInputs.from_directory(spark, sf001)
     expected = rows_of(ReleaseQa(inputs, TS).metrics)
-    monkeypatch.setattr(run_module, "NAMED_RELEASES", 1)
+    monkeypatch.setattr(snapshots_module, "NAMED_RELEASES", 1)
     monkeypatch.setattr(session_module.broadcast_if_small, "__defaults__", (10,))
     assert rows_of(ReleaseQa(inputs, TS).metrics) == expected
 
 
+def test_one_bad_dataset_leaves_the_others_alone(spark, sf001):
+    inputs = QaInputs.from_directory(spark, sf001)
+    healthy = ReleaseQa(inputs, TS)
+    bad = healthy.ready.filter(F.col("profile") == "plaid").orderBy("database", "schema").first()
+    loader = inputs.store._loader
+
+    def corrupt(name):
+        frame = loader(name)
+        if name != "pharmacy_events":
+            return frame
+        # Stands in for a damaged file that holds the rows of one dataset.
+        hit = (F.col("database") == bad["database"]) & (F.col("schema") == bad["schema"])
+        return frame.withColumn("fill_date", F.when(hit, F.raise_error(F.lit("bad block")).cast("date")).otherwise(F.col("fill_date")))
+
+    qa = ReleaseQa(QaInputs(inputs.registry, inputs.history, SnapshotStore(spark, corrupt)), TS)
+    dataset = (bad["database"], bad["schema"])
+    assert {(r["database"], r["schema"]) for r in qa.read_errors.collect()} == {dataset}
+    before = {(r["database"], r["schema"]): r["status"] for r in healthy.summary.collect()}
+    after = {(r["database"], r["schema"]): r["status"] for r in qa.summary.collect()}
+    assert after == before | {dataset: "QA_ERROR"}
+
+
+def test_validation_reads_tag_columns_only(spark, sf001):
+    qa = ReleaseQa(QaInputs.from_directory(spark, sf001), TS)
+    qa.check_errors.collect()
+    assert "_measured" not in vars(qa)
+
+
 def test_one_check_reads_and_measures_nothing_else(run):
     _, qa = run
     part = qa.only("qa_date_range", "ht")
