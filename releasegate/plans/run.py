@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from releasegate.functions.dates import first_present_date
@@ -66,6 +67,8 @@ DELTA_COLUMNS = (
 
 # The checks a snapshot can be read for.
 CHECKS = (FRESHNESS, DUPLICATES, VOLUME)
+# Datasets of an unreadable source that are measured at the same time.
+RETRIES_AT_ONCE = 8
 # What a run knows before it chooses the snapshots to read.
 BEFORE_WORK = ("pending", "gate", "ready", "catalog", "assignments", "_spec_of", "column_problems", "prefixes")
 
@@ -263,12 +266,17 @@ class ReleaseQa:
             except SPARK_FAILURES:
                 pass
             concerned = self.work.filter(_source_column() == F.lit(source)).select("database", "schema").distinct()
-            for database, schema in concerned.collect():
-                own = (F.col("database") == F.lit(database)) & (F.col("schema") == F.lit(schema))
+
+            def alone(dataset: Row, source: str = source, frames: list[DataFrame] = frames) -> DataFrame | tuple:
+                own = (F.col("database") == F.lit(dataset["database"])) & (F.col("schema") == F.lit(dataset["schema"]))
                 try:
-                    measured.append(materialize(measure([f.filter(own) for f in frames])))
+                    return materialize(measure([f.filter(own) for f in frames]))
                 except SPARK_FAILURES as exc:
-                    failed.append((source, database, schema, _first_line(exc)))
+                    return source, *dataset, _first_line(exc)
+
+            with ThreadPoolExecutor(RETRIES_AT_ONCE) as pool:
+                for result in pool.map(alone, concerned.collect()):
+                    (measured if isinstance(result, DataFrame) else failed).append(result)
         metrics = union_all(measured) if measured else self.spark.createDataFrame([], _METRIC_SCHEMA)
         return metrics, self.spark.createDataFrame(failed, failures_schema)
 
