@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("inputs", help="folder with qa_registry, cohort_runs and the snapshot tables")
     run.add_argument("reports", help="shared folder for reports and registry versions")
     run.add_argument("--registry", help="registry file to start from instead of the input folder's")
+    run.add_argument("--release-tables", action="store_true", help="the input folder keeps each release and each database's history as separate tables")
     run.add_argument("--force", action="store_true", help="recheck datasets already marked QA done")
     run.add_argument("--checked-at", help="run timestamp, ISO format (default: now)")
     run.add_argument("--drift-threshold", type=float, default=2.0)
@@ -34,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("releasegate").getOrCreate()
-    inputs = resume_inputs(spark, QaInputs.from_directory(spark, args.inputs, args.registry), args.reports)
+    read = QaInputs.from_release_tables if args.release_tables else QaInputs.from_directory
+    inputs = resume_inputs(spark, read(spark, args.inputs, args.registry), args.reports)
     when = dt.datetime.fromisoformat(args.checked_at) if args.checked_at else None
     out = run_qa(
         inputs,
@@ -46,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     )
     out.summary.select("database", "schema", "status", "review_row_count", "latest_row_count").orderBy(
         "database", "schema"
-    ).show(1000, truncate=False)
+    ).show(out.summary.count(), truncate=False)
     print(f"registry version: {out.registry_path}")
     return 0
 

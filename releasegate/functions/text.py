@@ -24,7 +24,10 @@ def strip_ws(col: Column | str) -> Column:
     return F.regexp_replace(c, _STRIP, "")
 
 
-def is_blank(col: Column | str) -> Column:
-    """True when the value is NULL or only white space."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(strip_ws(c) == F.lit(""), F.lit(True))
+# Characters that ``partitionBy`` writes as % and two hex digits.
+ESCAPED = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
+
+
+def folder_name(value: str) -> str:
+    """The name that ``partitionBy`` gives a value's folder."""
+    return "".join(f"%{ord(c):02X}" if c in ESCAPED else c for c in value) or "__HIVE_DEFAULT_PARTITION__"

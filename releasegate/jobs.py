@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from releasegate.operators import alerts as A
 from releasegate.operators import checks as C
 from releasegate.operators import releases as R
-from releasegate.plans import compare, coverage
+from releasegate.plans import compare, coverage, file_checks
 from releasegate.plans import snapshots as S
 from releasegate.plans.backfill import ReleaseBackfill
 from releasegate.plans.backfill import release_drift_trend as backfill_trend
 from releasegate.plans.deliver import deliver_messages, resume_inputs, run_qa as deliver_run
-from releasegate.plans.profiles import HT, KRD, PLAID, SHIPPED, TOKENS, Profile, TableSpec
+from releasegate.plans.profiles import HT, KRD, PLAID, TOKENS, Profile, TableSpec
 from releasegate.plans.run import QaInputs, ReleaseQa
 from releasegate.session import checkpoint_dir
 from releasegate.sources.registry import read_registry as load_registry
@@ -334,6 +334,11 @@ def qa_error_alerts(spark: SparkSession, directory: str) -> DataFrame:
     return _run(spark, directory).error_alerts
 
 
+def sql_file_checks(spark: SparkSession, directory: str) -> DataFrame:
+    """Results of the check queries kept as files, one for each ready dataset, with drift alerts."""
+    return file_checks.sql_file_checks(_run(spark, directory))
+
+
 def alert_table_name(spark: SparkSession, directory: str) -> DataFrame:
     """The table each detail row speaks of, as written and for display."""
     return A.alert_table_name(_run(spark, directory).detail_report)
@@ -482,14 +487,15 @@ CLAIMS_V2 = Profile(
         TableSpec("PATIENT_ENROLLMENT", patient_cols=TOKENS),
         TableSpec("PLANS"),
     ),
+    aliases=(HT.name, *HT.aliases),
 )
 
 
 def custom_profile_checks(spark: SparkSession, directory: str) -> DataFrame:
     """Checks and alerts for datasets of a caller-declared profile: their
-    detail rows, with their alerts joined on as ``alerts``."""
-    profiles = dict(SHIPPED)
-    profiles[CLAIMS_V2.name] = CLAIMS_V2
+    detail rows, with their alerts joined on as ``alerts``. The profile takes
+    the place of the shipped one for token-keyed deliveries."""
+    profiles = {p.name: p for p in (PLAID, KRD, CLAIMS_V2)}
     qa = _run(spark, directory, profiles=profiles)
     custom = qa.ready.filter(F.col("profile") == F.lit(CLAIMS_V2.name)).select("database", "schema")
     details = qa.detail_report.join(custom, ["database", "schema"], "left_semi")

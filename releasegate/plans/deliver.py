@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from releasegate.plans.profiles import Profile
 from releasegate.plans.reports import owner_messages
 from releasegate.plans.run import QaInputs, ReleaseQa
-from releasegate.sources.history import read_run_history
 from releasegate.sources.sinks import (
     alerts_location,
     latest_registry_version,
@@ -118,6 +117,4 @@ def resume_inputs(spark: SparkSession, inputs: QaInputs, root: str) -> QaInputs:
     if saved is None:
         return inputs
     registry = read_saved_registry(spark, saved)
-    runs = inputs.history.runs
-    history = read_run_history(spark, registry, runs=runs)
-    return QaInputs(registry, history, inputs.store)
+    return QaInputs(registry, inputs.history, inputs.store)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasegate.functions.text import strip_ws
+from releasegate.functions.text import ESCAPED, strip_ws
 from releasegate.operators.releases import ERROR_SUFFIX, HISTORY_ERROR, NO_METADATA, SKIPPED_RELEASED
 
 QA_EXECUTED = "QA_EXECUTED"
@@ -32,10 +32,6 @@ def update_registry(registry: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-# Characters that ``partitionBy`` writes as % and two hex digits.
-ESCAPED = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
-
-
 def _folder_name(value: Column) -> Column:
     name = value
     for c in ESCAPED:

@@ -17,8 +17,6 @@ from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +51,8 @@ from releasegate.plans.profiles import (
 )
 from releasegate.plans.reports import QA_ERROR, QA_EXECUTED, owner_digest, update_registry
 from releasegate.plans.snapshots import available, existing, union_all, wanted_rows
-from releasegate.session import materialize
-from releasegate.sources.history import RunHistory, read_run_history
+from releasegate.session import SPARK_FAILURES, first_line, materialize
+from releasegate.sources.history import RunHistory, read_run_history, stored_history
 from releasegate.sources.registry import read_registry
 from releasegate.sources.snapshots import EVENT_SOURCES, SNAPSHOT_KEY, SnapshotStore, source_of
 
@@ -94,6 +92,19 @@ class QaInputs:
         history = read_run_history(spark, registry, runs=runs)
         return cls(registry, history, SnapshotStore.parquet(spark, base))
 
+    @classmethod
+    def from_release_tables(
+        cls, spark: SparkSession, directory: str, registry_path: str | None = None
+    ) -> QaInputs:
+        """Inputs of a warehouse that keeps each release as a table of its own
+        (``tables/``, see :meth:`SnapshotStore.release_tables`) and each
+        database's run history separately (``history/database=<database>/``).
+        The registry is ``qa_registry.parquet`` unless ``registry_path`` is given."""
+        base = directory.rstrip("/")
+        registry = read_registry(spark, registry_path or f"{base}/qa_registry.parquet")
+        history = read_run_history(spark, registry, history_of=stored_history(spark, f"{base}/history"))
+        return cls(registry, history, SnapshotStore.release_tables(spark, f"{base}/tables"))
+
 
 def duplicate_columns(prefixes: tuple[str, ...]) -> list[tuple[str, str]]:
     out = []
@@ -272,7 +283,7 @@ class ReleaseQa:
                 try:
                     return materialize(measure([f.filter(own) for f in frames]))
                 except SPARK_FAILURES as exc:
-                    return source, *dataset, _first_line(exc)
+                    return source, *dataset, first_line(exc)
 
             with ThreadPoolExecutor(RETRIES_AT_ONCE) as pool:
                 for result in pool.map(alone, concerned.collect()):
@@ -667,14 +678,6 @@ class ReleaseQa:
         return owner_digest(self.pending, self.detail_report, self.alerts, details_root, alerts_root)
 
 
-SPARK_FAILURES = (CapturedException, Py4JJavaError)
-
-
-def _first_line(exc: Exception) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0] if text else type(exc).__name__
-
-
 def _source_column() -> Column:
     """Source table of a profile table name (see :func:`source_of`)."""
     out = F.when(F.col("table_name").startswith("PATIENT_"), F.lit("patient_records")).otherwise(

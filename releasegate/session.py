@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest control table (registry, work list) shipped to every executor.
 BROADCAST_ROW_LIMIT = 200_000
+# What Spark raises when a plan or a job fails.
+SPARK_FAILURES = (CapturedException, Py4JJavaError)
+
+
+def first_line(exc: Exception) -> str:
+    """The first line of a failure's text, for reports."""
+    text = str(exc).strip().splitlines()
+    return text[0] if text else type(exc).__name__
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

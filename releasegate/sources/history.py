@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from releasegate.functions.text import folder_name
+from releasegate.session import SPARK_FAILURES, first_line, materialize
 
 HISTORY_COLUMNS = ("database", "cohort_id", "status", "table_info", "run_start_time")
 HISTORY_SCHEMA = (
@@ -14,6 +18,8 @@ HISTORY_SCHEMA = (
     "run_start_time timestamp"
 )
 HISTORY_ERROR_SCHEMA = "database string, error string"
+# History tables that are read at the same time.
+READS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -35,39 +41,47 @@ def _project(df: DataFrame) -> DataFrame:
     )
 
 
+def stored_history(spark: SparkSession, root: str) -> Callable[[str], DataFrame]:
+    """Opens histories stored as ``<root>/database=<database>/``."""
+    return lambda database: spark.read.parquet(f"{root.rstrip('/')}/database={folder_name(database)}")
+
+
 def read_run_history(
     spark: SparkSession,
     registry: DataFrame,
     runs: DataFrame | None = None,
-    table_pattern: str | None = None,
+    history_of: Callable[[str], DataFrame] | None = None,
 ) -> RunHistory:
     """Collect the run history of every database the registry names.
 
     Either ``runs`` is one table of all runs with a ``database`` column, and
     it is semi-joined to the registry's databases (exact text match), or
-    ``table_pattern`` names one history table per database, such as
-    ``"{database}.history.runs"``; each is read once, tagged with
-    its database, and a table that cannot be read becomes an error row while
-    the other databases go on. Values are not trimmed or parsed.
+    ``history_of(database)`` opens the history table of one database, such as
+    ``lambda d: spark.table(f"{d}.runs")``. Each is read once, and one that
+    cannot be read becomes an error row while the other databases go on.
+    Values are not trimmed or parsed.
     """
     databases = registry.select(F.col("Database").alias("database")).distinct()
     if runs is not None:
         history = _project(runs).join(databases, "database", "left_semi")
         errors = spark.createDataFrame([], HISTORY_ERROR_SCHEMA)
         return RunHistory(history, errors)
-    if table_pattern is None:
-        raise ValueError("give either runs or table_pattern")
+    if history_of is None:
+        raise ValueError("give either runs or history_of")
 
-    # One table per database: the names must be known here to build the scans.
-    names = [r["database"] for r in databases.collect()]
-    frames, failures = [], []
-    for db in names:
+    def read(database: str) -> DataFrame | tuple[str, str]:
         try:
-            frame = spark.table(table_pattern.format(database=db))
-            frames.append(_project(frame.withColumn("database", F.lit(db))))
-        except AnalysisException as exc:
-            failures.append((db, f"Failed to read run history: {exc.getMessage()}"))
+            return materialize(_project(history_of(database).withColumn("database", F.lit(database))))
+        except SPARK_FAILURES as exc:
+            return database, f"Failed to read run history: {first_line(exc)}"
+
+    # One table for each database: the names must be known here to open them.
+    names = [r["database"] for r in databases.collect()]
+    with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+        found = list(pool.map(read, names))
     history = spark.createDataFrame([], HISTORY_SCHEMA)
-    for frame in frames:
-        history = history.unionByName(frame)
+    for frame in found:
+        if isinstance(frame, DataFrame):
+            history = history.unionByName(frame)
+    failures = [f for f in found if isinstance(f, tuple)]
     return RunHistory(history, spark.createDataFrame(failures, HISTORY_ERROR_SCHEMA))

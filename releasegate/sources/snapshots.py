@@ -10,6 +10,7 @@ columns, so the equality filters below prune files instead of scanning them.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,15 @@ SHARED_SOURCES = (PATIENT_SOURCE, REFERENCE_SOURCE)
 ALL_SOURCES = tuple(EVENT_SOURCES.values()) + SHARED_SOURCES
 
 
-def text_tags(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder, keeping tag columns as text.
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern, in any storage that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [m.getPath().toString() for m in matches or []]
+
+
+def read_tagged(spark: SparkSession, *paths: str, **options: object) -> DataFrame:
+    """Read Parquet folders, keeping tag columns as text.
 
     A folder partitioned by ``database/schema/release`` would have its
     partition values typed by inference (release ``20250509`` as a number,
@@ -45,13 +53,13 @@ def text_tags(spark: SparkSession, path: str) -> DataFrame:
     inferred schema, tags as strings, keeps them text while Spark still
     prunes partitions on them.
     """
-    frame = spark.read.parquet(path)
+    frame = spark.read.options(**options).parquet(*paths)
     if all(isinstance(frame.schema[c].dataType, StringType) for c in TAGS if c in frame.columns):
         return frame
     fields = [
         StructField(f.name, StringType(), True) if f.name in TAGS else f for f in frame.schema.fields
     ]
-    return spark.read.schema(StructType(fields)).parquet(path)
+    return spark.read.options(**options).schema(StructType(fields)).parquet(*paths)
 
 
 class MissingSnapshotError(LookupError):
@@ -75,7 +83,7 @@ class SnapshotStore:
     catalog tables. Sources are loaded once per store.
     """
 
-    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame | None]):
         self.spark = spark
         self._loader = loader
         self._frames: dict[str, DataFrame | None] = {}
@@ -89,7 +97,34 @@ class SnapshotStore:
             try:
                 return spark.read.parquet(f"{base}/{name}.parquet")
             except AnalysisException:
-                return text_tags(spark, f"{base}/{name}")
+                return read_tagged(spark, f"{base}/{name}")
+
+        return cls(spark, load)
+
+    @classmethod
+    def release_tables(cls, spark: SparkSession, root: str) -> SnapshotStore:
+        """Every snapshot stored as a table of its own, in the folder
+        ``<root>/database=<database>/schema=<schema>/table=<TABLE>_<release>``.
+
+        The tables of one source are read by one scan. Their tags come from the
+        folder names, so only the releases asked for are opened; a column that
+        some releases lack is NULL there.
+        """
+        found: dict[str, list[str]] = defaultdict(list)
+        for path in _folders(spark, f"{root.rstrip('/')}/database=*/schema=*/table=*"):
+            table = path.rpartition("/table=")[2].rpartition("_")[0]
+            found[source_of(table)[0]].append(path)
+
+        def load(name: str) -> DataFrame | None:
+            if name not in found:
+                return None
+            rows = read_tagged(spark, *found[name], basePath=root, mergeSchema=True)
+            return rows.select(
+                *[c for c in rows.columns if c not in (*TAGS, "table")],
+                *[F.coalesce(c, F.lit("")).alias(c) for c in ("database", "schema")],
+                F.substring_index("table", "_", -1).alias("release"),
+                F.regexp_replace("table", "_[^_]*$", "").alias("table_name"),
+            )
 
         return cls(spark, load)
 

@@ -3,14 +3,15 @@
 Each micro-batch of new runs is appended to a history table under the state
 folder, in a folder named after the batch, so a replayed batch replaces its
 own rows instead of adding them twice. The gate is then recomputed over the
-whole history table (small control data) and written as the current
-decision table. A late run, older than runs already seen, simply takes its
+whole history table (small control data) and written as one file of its own
+for each batch, so readers always find complete decisions. A late run, older than runs already seen, simply takes its
 place by start time in the next computation.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from releasegate.operators.releases import gate_datasets, pending_datasets
@@ -50,7 +51,8 @@ def stream_gate(
         rows = batch.select(*HISTORY_COLUMNS).join(databases, "database", "left_semi")
         rows.write.mode("overwrite").parquet(f"{history_table(state)}/batch={batch_id:012d}")
         history = read_history(spark, state)
-        gate_datasets(pending, history).write.mode("overwrite").parquet(decisions_table(state))
+        decisions = gate_datasets(pending, history).repartition(1)
+        decisions.write.mode("overwrite").parquet(f"{decisions_table(state)}/batch={batch_id:012d}")
 
     writer = runs.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state.rstrip('/')}/checkpoint")
     if available_now:
@@ -69,9 +71,11 @@ def read_history(spark: SparkSession, state: str) -> DataFrame:
 
 
 def read_decisions(spark: SparkSession, state: str) -> DataFrame:
-    """The current gate decisions."""
+    """The current gate decisions: those of the newest batch."""
     try:
-        return spark.read.schema(GATE_SCHEMA).parquet(decisions_table(state))
+        written = spark.read.schema(f"{GATE_SCHEMA}, batch bigint").parquet(decisions_table(state))
+        newest = written.agg(F.max("batch")).first()[0]
+        return written.filter(F.col("batch") == F.lit(newest)).drop("batch")
     except AnalysisException:
         return spark.createDataFrame([], GATE_SCHEMA)
 

@@ -27,12 +27,6 @@ from releasegate.operators.releases import dataset_profiles
 from releasegate.sources.snapshots import EVENT_SOURCES, PATIENT_SOURCE, REFERENCE_SOURCE, SNAPSHOT_KEY
 from releasegate.streaming.sources import read_stream, run_to_end, stream_location
 
-VOLUME_SCHEMA = (
-    "table_name string, database string, schema string, release string, "
-    "row_count bigint, patient_count bigint"
-)
-FRESHNESS_SCHEMA = "table_name string, database string, schema string, release string, max_date date"
-
 
 def _schemas(spark: SparkSession, directory: str, names) -> dict:
     """Schemas of the source tables, read once from the files at rest."""
@@ -107,14 +101,13 @@ def _start(frame: DataFrame, state: str, name: str, available_now: bool):
 def _append_new_keys(path: str):
     """Write the keys a micro-batch created to the batch's own folder.
 
-    Updated keys carry the processing time of the batch that first saw
-    them; only those first seen in this batch are written, so the folders
-    hold each key about once instead of once per batch that touched it.
+    A key that this batch created was first and last seen at the same time. No
+    other keys are written, so the folders hold each key about once instead of
+    once per batch that touched it. A clock that steps back loses no key.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("first_seen")).collect()[0][0]
-        fresh = batch.filter(F.col("first_seen") == F.lit(newest)) if newest is not None else batch
-        fresh.drop("first_seen").write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        fresh = batch.filter(F.col("first_seen") == F.col("last_seen")).drop("first_seen", "last_seen")
+        fresh.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
     return write
 
 
@@ -135,7 +128,7 @@ def stream_volume(rows: DataFrame, state: str, available_now: bool = True) -> li
         rows.filter(F.col("patient").isNotNull())
         .withColumn("seen_at", F.current_timestamp())
         .groupBy(*SNAPSHOT_KEY, "patient")
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("seen_at").alias("first_seen"))
+        .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
     )
     writer = (
         patients.writeStream.outputMode("update")

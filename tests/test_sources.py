@@ -53,7 +53,7 @@ def test_history_per_database_tables(spark):
         "cohort_id bigint, status string, table_info string, run_start_time timestamp",
     )
     runs.createOrReplaceTempView("hista_runs")
-    history = read_run_history(spark, registry, table_pattern="{database}_runs")
+    history = read_run_history(spark, registry, history_of=lambda d: spark.table(f"{d}_runs"))
     assert {r["database"] for r in history.runs.collect()} == {"HISTA"}
     errors = history.errors.collect()
     assert [r["database"] for r in errors] == ["HISTB"]
