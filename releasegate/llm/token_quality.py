@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import math
 import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -29,11 +30,15 @@ BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
+# A text of n tokens has at most log2(n) bits of token entropy. Short prose has
+# four fifths of that or more, so no text has to reach more than this share.
+SHARE_OF_BITS = 0.7
 
 
 class Band(NamedTuple):
     """What a text of one script may have: characters a token, the share of
-    tokens that are parts of characters, and bits of token entropy."""
+    tokens that are parts of characters, and bits of token entropy, of which short
+    texts need fewer."""
 
     least_chars: float
     most_chars: float
@@ -106,7 +111,8 @@ class Judge:
         kept = False
         if not failed:
             band = BANDS.get(script(text), OTHER)
-            kept = band.least_chars <= chars <= band.most_chars and share <= band.most_bytes and bits >= band.least_bits
+            least_bits = min(band.least_bits, SHARE_OF_BITS * math.log2(len(text) / chars))
+            kept = band.least_chars <= chars <= band.most_chars and share <= band.most_bytes and bits >= least_bits
         return Quality(
             len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated, failed, kept, chars, share, bits
         )
