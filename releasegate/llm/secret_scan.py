@@ -4,7 +4,8 @@ Known shapes are assignments to names such as ``password``, access keys, and
 long runs of hex digits. Everything else is found by entropy: a window slides
 over each long unbroken string, and its Shannon entropy is kept up to date by
 adjusting two character counts a step. Limits depend on the characters the
-string uses. Strings on the allow-list are left alone.
+string uses, and one window at the limit makes the whole string a secret.
+Strings on the allow-list are left alone.
 """
 
 from __future__ import annotations
@@ -26,29 +27,32 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
 
 WINDOW = 24
-# Bits a character, by the characters that a string uses. Random strings of a
-# window's length have about 3.6 bits with 16 and 4.2 with 62 or more letters.
-LIMITS = {"hex": 3.3, "mixed": 4.0}
+# Bits a character, by the characters that a string uses: what 99.5% of random
+# strings of a window's length reach. That of upper is for capitals and 2 to 7.
+LIMITS = {"hex": 2.95, "lower": 3.55, "upper": 3.45, "mixed": 3.8}
+CLASSES = {"hex": re.compile("[0-9a-f]+|[0-9A-F]+"), "lower": re.compile("[^A-Z]+"), "upper": re.compile("[^a-z]+")}
 # Never secrets: words and names without digits or without letters, UUIDs,
-# paths and dotted or dashed names made of short plain words, placeholders.
+# paths and dashed names made of short plain words, which may end in a number,
+# placeholders.
+WORD = "(?:[A-Za-z]{0,20}[0-9]{0,4}|[0-9]{1,8})"
 ALLOWED = re.compile(
     r"[^0-9]*|[^A-Za-z]*"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|(?:[A-Za-z]{0,20}|[0-9]{1,8})(?:[/_=+-](?:[A-Za-z]{0,20}|[0-9]{1,8}))+"
+    rf"|{WORD}(?:[/_=+-]{WORD})+"
     r"|.*(?i:example|sample|placeholder|changeme).*",
     re.DOTALL,
 )
 _TERMS = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
-def random_spans(text: str, start: int = 0) -> list[tuple[int, int]]:
-    """Parts of an unbroken string where every character lies in a window whose
-    entropy reaches the limit of the string's character class."""
-    limit = LIMITS["hex" if re.fullmatch("[0-9a-f]+|[0-9A-F]+", text) else "mixed"]
+def is_random(text: str) -> bool:
+    """Whether the entropy of any window of an unbroken string reaches the limit
+    of the string's character class."""
+    limit = LIMITS[next((name for name, chars in CLASSES.items() if chars.fullmatch(text)), "mixed")]
     # The entropy of a window is log2(WINDOW) - sum(n * log2(n)) / WINDOW.
     most = WINDOW * (math.log2(WINDOW) - limit)
     counts: dict[str, int] = {}
-    total, spans = 0.0, []
+    total = 0.0
     for i, char in enumerate(text):
         n = counts.get(char, 0)
         total += _TERMS[n + 1] - _TERMS[n]
@@ -56,16 +60,12 @@ def random_spans(text: str, start: int = 0) -> list[tuple[int, int]]:
         if i + 1 < WINDOW:
             continue
         if total <= most:
-            begin = start + i + 1 - WINDOW
-            if spans and begin <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], start + i + 1)
-            else:
-                spans.append((begin, start + i + 1))
+            return True
         first = text[i + 1 - WINDOW]
         n = counts[first]
         total += _TERMS[n - 1] - _TERMS[n]
         counts[first] = n - 1
-    return spans
+    return False
 
 
 def scan(text: str) -> list[tuple[str, int, int]]:
@@ -75,11 +75,9 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = sorted(x[1:] for x in found)
     for match in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(match[0]):
-            continue
-        for begin, end in random_spans(match[0], match.start()):
-            if not any(a < end and begin < b for a, b in known):
-                found.append(("random", begin, end))
+        start, end = match.span()
+        if not any(a < end and start < b for a, b in known) and not ALLOWED.fullmatch(match[0]) and is_random(match[0]):
+            found.append(("random", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
