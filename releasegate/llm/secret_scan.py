@@ -35,6 +35,8 @@ CLASSES = {"hex": re.compile("[0-9a-f]+|[0-9A-F]+"), "lower": re.compile("[^A-Z]
 # paths and dashed names made of short plain words, which may end in a number,
 # placeholders.
 WORD = "(?:[A-Za-z]{0,20}[0-9]{0,4}|[0-9]{1,8})"
+# What may stand beside a known shape without being part of a secret.
+LABEL = re.compile(rf"(?:0x|{WORD}(?:[/_=+-]{WORD})+)?")
 ALLOWED = re.compile(
     r"[^0-9]*|[^A-Za-z]*"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
@@ -69,14 +71,29 @@ def is_random(text: str) -> bool:
 
 
 def scan(text: str) -> list[tuple[str, int, int]]:
-    """All spans ``(kind, start, end)`` by start, then by kind."""
-    found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
-    found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
+    """All spans ``(kind, start, end)`` by start, then by kind.
+
+    A random string that holds a known shape is reported too, whole, unless the
+    rest of it is plain words, as in ``sha1-`` before a digest.
+    """
+    assigned = [m.span() for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
+    found = [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = sorted(x[1:] for x in found)
-    for match in CANDIDATE.finditer(text):
+    found += [("assign", *x) for x in assigned]
+    # An assignment covers its value to the end; what stands before it is a
+    # string of its own.
+    bounds = [0, *(x for span in assigned for x in span), len(text)]
+    at = covered = 0
+    for match in (m for a, b in zip(bounds[::2], bounds[1::2], strict=True) for m in CANDIDATE.finditer(text, a, b)):
         start, end = match.span()
-        if not any(a < end and start < b for a, b in known) and not ALLOWED.fullmatch(match[0]) and is_random(match[0]):
+        rest, here = [], max(start, covered)
+        while at < len(known) and known[at][0] < end:
+            rest.append(text[here : known[at][0]])
+            here = covered = max(here, known[at][1])
+            at += 1
+        rest.append(text[here:end])
+        if not all(map(LABEL.fullmatch, rest)) and not ALLOWED.fullmatch(match[0]) and is_random(match[0]):
             found.append(("random", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
