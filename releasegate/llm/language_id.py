@@ -2,8 +2,10 @@
 
 Each language has a tree of byte contexts of up to three bytes, whose counts
 are learned once and then frozen. A byte that the longest context has not seen
-costs an escape, and the next shorter context tries. The language that needs
-the fewest bits for the whole text wins.
+costs an escape, and the next shorter context tries. It leaves out the bytes
+that the longer one has seen, since they would not have escaped; so text unlike
+the learned one stays cheaper than random bytes. The language that needs the
+fewest bits for the whole text wins.
 
 With frozen counts the cost of a byte depends on nothing but itself and the
 three bytes before, so costs are looked up for all positions of many texts at
@@ -30,6 +32,9 @@ UNKNOWN = "und"
 START = b"\n" * ORDER
 # Frequent pairs of bytes, which have a table of their own.
 PAIRS = 2_048
+# Bits a byte up to which a text counts as one of a known language. Held-out texts
+# need 2, clean ones with another vocabulary 6 to 10, random letters 11 or more.
+MOST_BITS = 10.5
 # Text length from which the score no longer grows more certain.
 CERTAIN_BYTES = 100
 
@@ -50,6 +55,7 @@ class ContextTrees:
         # By order: known sequences with their bits, contexts with their escapes.
         self.known: list[tuple[np.ndarray, np.ndarray]] = []
         self.escapes: list[tuple[np.ndarray, np.ndarray]] = []
+        shorter = None
         for order in range(ORDER + 1):
             keys, place = np.unique(_wide(sequences, order), return_inverse=True)
             contexts, parent = np.unique(keys >> np.uint32(8), return_inverse=True)
@@ -60,6 +66,19 @@ class ContextTrees:
             np.add.at(distinct, parent, seen > 0)
             size = np.maximum(total + distinct, 1)
             escape = np.where(distinct > 0, -np.log2(np.maximum(distinct, 1) / size), 0)
+            # What the next context leaves out makes all its codes shorter by the
+            # same bits, which are taken off the escape.
+            left_out = np.zeros_like(total)
+            if shorter is None:
+                whole, left_out = np.full_like(total, 256), distinct
+            else:
+                counts_below, sizes_below = shorter
+                below = np.searchsorted(self.known[-1][0], _wide(keys, order - 1))
+                np.add.at(left_out, parent, np.where(seen > 0, counts_below[below], 0))
+                whole = np.empty_like(total)
+                whole[parent] = sizes_below[below]
+            escape += np.where(distinct > 0, np.log2(np.maximum(whole - left_out, 1) / np.maximum(whole, 1)), 0)
+            shorter = seen, size[parent]
             self.escapes.append((contexts, escape))
             below = escape[parent] + self._bits(keys, order - 1)
             self.known.append((keys, np.where(seen > 0, -np.log2(np.maximum(seen, 1) / size[parent]), below)))
@@ -189,8 +208,8 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 def with_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """The rows of ``docs`` in a known language, with all columns.
 
-    Rejected are texts without letters and those that no language codes in
-    fewer bits than they have.
+    Rejected are texts without letters and those for which every language needs
+    more than ``MOST_BITS`` bits a byte.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    return filtered(docs, lambda: lambda texts: [name != UNKNOWN and bits < 8 for name, _, bits in shared.value.predict(texts)])
+    return filtered(docs, lambda: lambda texts: [name != UNKNOWN and bits <= MOST_BITS for name, _, bits in shared.value.predict(texts)])
