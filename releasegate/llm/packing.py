@@ -21,11 +21,10 @@ from releasegate.llm.tables import saved
 
 CAPACITY = 32_768
 PER_SOURCE = 4
-# Sequences and documents that a task handles, and sequences it holds open. Beyond
-# the last the fullest is closed, which bounds memory and loses no document.
+# Sequences and documents that a task handles. At worst each document needs a
+# sequence of its own, so the latter also bounds those that are open at a time.
 TASK_SEQUENCES = 1_000
 TASK_ROWS = 20_000
-OPEN = 4_096
 
 
 class Sequence:
@@ -43,6 +42,9 @@ class Packer:
         self.open: dict[int, Sequence] = {}
         self.bits: dict[tuple[str, object], int] = {}
         self.opened = 0
+        # The last piece's length and bits, and the first sequence that another
+        # like it has to try: those before it stay incompatible.
+        self.last: tuple[tuple[int, int, int], tuple[int, int]] = ((-1, 0, 0), (0, 0))
 
     def _bit(self, kind: str, value: object) -> int:
         """A bit for a source or cluster; none for null, which conflicts with
@@ -52,7 +54,9 @@ class Packer:
     def place(self, length: int, source: object, cluster: object) -> tuple[int, int, int]:
         """Sequence number, place in it and offset of a piece."""
         a, b = self._bit("source", source), self._bit("cluster", cluster)
-        for at in range(bisect_left(self.order, (length, 0)), len(self.order)):
+        like, untried = self.last
+        first = max((length, 0), untried) if like == (length, a, b) else (length, 0)
+        for at in range(bisect_left(self.order, first), len(self.order)):
             room, number = self.order[at]
             found = self.open[number]
             if not (found.sources & a or found.clusters & b):
@@ -70,7 +74,8 @@ class Packer:
             if found.by_source[a] >= self.per_source:
                 found.sources |= a
         insort(self.order, (room - length, found.number))
-        if self.order[0][0] == 0 or len(self.order) > OPEN:
+        self.last = (length, a, b), (room, found.number + 1) if b else (room - length, found.number)
+        if self.order[0][0] == 0:
             del self.open[self.order.pop(0)[1]]
         if not self.order:
             self.bits.clear()
@@ -115,7 +120,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURC
         items.select("doc_id", "source", "cluster", F.inline(pieces))
         .select(F.pmod(F.xxhash64("doc_id", "start"), F.lit(tasks)).cast("int").alias("task"), "doc_id", "source", "cluster", "start", "size")
         .repartitionById(tasks, "task")
-        .sortWithinPartitions(F.desc("size"), "doc_id", "start")
+        .sortWithinPartitions(F.desc("size"), "source", "cluster", "doc_id", "start")
         .mapInArrow(run, ", ".join(f"{x} long" for x in schema.names))
     )
 
