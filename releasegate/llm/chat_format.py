@@ -69,10 +69,11 @@ def format_chats(turns: DataFrame) -> DataFrame:
     blank = F.lit("")
     rendered = F.concat(F.lit(HEAD), F.coalesce("role", blank), F.lit(SEPARATOR), F.coalesce("text", blank), F.lit(TAIL))
     part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0))
-    items = F.sort_array(F.array_distinct(F.collect_list(F.struct("turn", "rendered"))))
+    items = F.sort_array(F.collect_list(F.struct("turn", "rendered")))
     return (
-        turns.join(maximal_conversations(turns), "conv_id", "left_semi")
-        .select("conv_id", part.alias("part"), "turn", rendered.alias("rendered"))
+        turns.select("conv_id", part.alias("part"), "turn", rendered.alias("rendered"))
+        .distinct()  # before other shuffles, so that no task gets all copies of a turn
+        .join(maximal_conversations(turns), "conv_id", "left_semi")
         .groupBy("conv_id", "part")
         .agg(items.alias("items"))
         .select("conv_id", "part", F.size("items").cast("long").alias("n_turns"), F.array_join("items.rendered", "").alias("text"))
