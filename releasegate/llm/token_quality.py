@@ -47,10 +47,19 @@ class Band(NamedTuple):
 
 
 # Scripts by the range of their letters; a text belongs to that of most letters.
-SCRIPTS = {"latin": "A-Za-zª-ɏḀ-ỿ", "cyrillic": "Ѐ-ԯ", "greek": "Ͱ-Ͽἀ-῿", "arabic": "؀-ۿݐ-ݿ"}
-BANDS = {"latin": Band(2.0, 9.0, 0.1, 5.3), "cyrillic": Band(1.2, 8.0, 0.3, 5.0), "greek": Band(0.9, 7.0, 0.5, 4.5), "arabic": Band(0.9, 7.0, 0.5, 4.5)}
-# Others, and texts without letters: only the entropy tells.
-OTHER = Band(0.2, 9.0, 1.0, 4.0)
+# Hebrew with vowel points splits like a script that the vocabulary lacks.
+SCRIPTS = {
+    "latin": "A-Za-zª-ɏḀ-ỿ", "cyrillic": "Ѐ-ԯ", "greek": "Ͱ-Ͽἀ-῿", "arabic": "؀-ۿݐ-ݿ", "pointed": "\u0591-\u05c7", "hebrew": "א-ת",
+    "hangul": "가-힣", "kana": "ぁ-ヿ", "han": "ぁ-ヿ㐀-鿿", "thai": "\u0e01-\u0e4e", "devanagari": "\u0900-\u097f", "tamil": "\u0b80-\u0bff",
+}
+BANDS = {
+    "latin": Band(2.0, 9.0, 0.1, 5.3), "cyrillic": Band(1.2, 8.0, 0.3, 5.0), "greek": Band(0.9, 7.0, 0.5, 4.5), "arabic": Band(0.9, 7.0, 0.5, 4.5),
+    "hebrew": Band(1.45, 7.0, 0.4, 4.5), "hangul": Band(1.1, 7.0, 0.55, 4.5), "kana": Band(0.95, 7.0, 0.35, 4.5), "han": Band(0.7, 7.0, 0.58, 4.5),
+    "thai": Band(0.95, 7.0, 0.4, 4.5), "devanagari": Band(0.7, 7.0, 0.61, 4.0), "tamil": Band(1.0, 7.0, 0.25, 4.0),
+}
+# Others are split into bytes, clean or not: only the entropy tells, and clean
+# text has as little as 3.4 bits.
+OTHER = Band(0.2, 9.0, 1.0, 3.0)
 _LETTERS = {name: re.compile(f"[{letters}]+") for name, letters in SCRIPTS.items()}
 
 
@@ -71,9 +80,8 @@ def script(text: str) -> str | None:
     """Script of most letters, or None."""
     if text.isascii():
         return "latin"
-    sizes = {name: sum(map(len, letters.findall(text))) for name, letters in _LETTERS.items()}
-    best = max(sizes, key=sizes.get)
-    return best if 2 * sizes[best] > sum(map(str.isalpha, text)) else None
+    half = sum(map(str.isalpha, text)) / 2
+    return next((name for name, letters in _LETTERS.items() if sum(map(len, letters.findall(text))) > half), None)
 
 
 class Judge:
