@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releasegate.llm import byte_bpe, chat_format, language_id, near_duplicates, packing, secret_scan, token_counts, token_quality, vector_search, warc
+from releasegate.llm import byte_bpe, chat_format, language_id, near_duplicates, packing, secret_scan, token_counts, token_quality, vector_search, warc, whitening
 from releasegate.llm.tables import new_folder, read_table
 
 
@@ -77,3 +77,9 @@ def document_languages(spark: SparkSession, directory: str) -> DataFrame:
     """Language of every document, learned from those not held out."""
     docs = read_table(spark, directory, "documents")
     return language_id.identify(docs, language_id.learn(docs.where(~language_id.held_out())))
+
+
+def whitened_vectors(spark: SparkSession, directory: str) -> DataFrame:
+    """Leading whitened components of every vector."""
+    found = whitening.whitened_components(read_table(spark, directory, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
