@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releasegate.llm import byte_bpe, chat_format, language_id, near_duplicates, packing, secret_scan, token_counts, token_quality, vector_search, warc, whitening
+from releasegate.llm import byte_bpe, chat_format, language_id, near_duplicates, ngram_join, packing, secret_scan, token_counts, token_quality, vector_search, warc, whitening
 from releasegate.llm.tables import new_folder, read_table
 
 
@@ -83,3 +83,8 @@ def whitened_vectors(spark: SparkSession, directory: str) -> DataFrame:
     """Leading whitened components of every vector."""
     found = whitening.whitened_components(read_table(spark, directory, "embeddings"))
     return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def similar_document_classes(spark: SparkSession, directory: str) -> DataFrame:
+    """Class of documents with nearly the same three-word shingles, for every document."""
+    return ngram_join.similar_documents(read_table(spark, directory, "documents"))
