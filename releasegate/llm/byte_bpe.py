@@ -35,7 +35,8 @@ STATES = END, LETTERS, NUMBERS, OTHERS, SPACES, GLUE, ONE_MORE, TWO_MORE = range
 CLASSES = GAP, LETTER, NUMBER, OTHER, INNER, BLANK, LAST, SHORT, LONG = range(9)
 WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 BLOCK = 64
-CACHE = 300_000
+# Characters of slices whose ids are kept; a slice counts as 50 more.
+CACHE = 20_000_000
 # Slices of more bytes are merged one by one with a heap.
 WIDE = 48
 
@@ -138,6 +139,7 @@ class ByteBpe:
         self.keys = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
         self.cache: dict[str, bytes] = {}
+        self.cached = 0
 
     @classmethod
     def read(cls, lines: Iterable[bytes]) -> ByteBpe:
@@ -200,6 +202,7 @@ class ByteBpe:
 
     def _learn(self, pieces: set[str]) -> None:
         rest = []
+        self.cached += 50 * len(pieces) + sum(map(len, pieces))
         for piece in pieces:
             data = piece.encode("utf-8", "surrogatepass")
             if (rank := self.ranks.get(data)) is not None:
@@ -220,8 +223,9 @@ class ByteBpe:
         starts = slice_starts(joined, gaps)
         bounds = [*starts.tolist(), len(joined)]
         pieces = list(map(joined.__getitem__, map(slice, bounds[:-1], bounds[1:])))
-        if len(self.cache) > CACHE:
+        if self.cached > CACHE:
             self.cache.clear()
+            self.cached = 0
         self._learn(set(pieces).difference(self.cache))
         out, start = [], 0
         for gap in np.searchsorted(starts, gaps).tolist():

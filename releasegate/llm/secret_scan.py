@@ -34,7 +34,8 @@ CLASSES = {"hex": re.compile("[0-9a-f]+|[0-9A-F]+"), "lower": re.compile("[^A-Z]
 # Never secrets: words and names without digits or without letters, UUIDs,
 # paths and dashed names made of short plain words, which may end in a number,
 # placeholders.
-WORD = "(?:[A-Za-z]{0,20}[0-9]{0,4}|[0-9]{1,8})"
+# A word can be read in one way only, so long strings of them take linear time.
+WORD = "(?:[A-Za-z]{1,20}[0-9]{0,4}|[0-9]{0,8})"
 # What may stand beside a known shape without being part of a secret.
 LABEL = re.compile(rf"(?:0x|{WORD}(?:[/_=+-]{WORD})+)?")
 ALLOWED = re.compile(

@@ -22,7 +22,8 @@ from releasegate.llm.tables import broadcast_file, text_slices
 
 TOKEN_LIMIT = 512
 BATCH_CHARS = 100_000
-CACHE = 300_000
+# Characters of slices whose counts are kept; a slice counts as 50 more.
+CACHE = 20_000_000
 BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -38,9 +39,11 @@ class TokenCounter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cache: dict[str, int] = {}
+        self.cached = 0
 
     def _learn(self, slices: list[str]) -> None:
         start, held = 0, 0
+        self.cached += 50 * len(slices) + sum(map(len, slices))
         for i, text in enumerate(slices, 1):
             held += len(text)
             if held >= BATCH_CHARS or i == len(slices):
@@ -50,8 +53,9 @@ class TokenCounter:
 
     def count(self, texts: list[str]) -> list[int]:
         parts = [BOUNDARY.split(x) for x in texts]
-        if len(self.cache) > CACHE:
+        if self.cached > CACHE:
             self.cache.clear()
+            self.cached = 0
         self._learn(list(set().union(*parts).difference(self.cache)))
         return [sum(map(self.cache.__getitem__, x)) for x in parts]
 

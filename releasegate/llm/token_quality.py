@@ -9,7 +9,6 @@ its own for these three figures.
 
 from __future__ import annotations
 
-import base64
 import functools
 import math
 import re
@@ -18,14 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releasegate.llm.byte_bpe import ByteBpe
 from releasegate.llm.tables import broadcast_file, filtered, text_slices
 from releasegate.llm.words import WordHashes, window_hashes
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -85,13 +83,11 @@ def script(text: str) -> str | None:
 
 
 class Judge:
-    """Measures texts against one vocabulary, given as ranks."""
+    """Measures texts against one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.partial = np.zeros(max(ranks.values()) + 1, bool)
-        for token, rank in ranks.items():
-            self.partial[rank] = "�" in token.decode("utf-8", "replace")
+    def __init__(self, encoder: ByteBpe):
+        self.encoder = encoder
+        self.partial = np.array(["�" in token.decode("utf-8", "replace") for token in encoder.tokens])
         self.words = WordHashes()
 
     def repeated(self, words: list[bytes]) -> int:
@@ -103,19 +99,22 @@ class Judge:
             covered[i : i + len(windows)] |= counts[places] > 1
         return int(covered.sum())
 
-    def fertility(self, text: str) -> tuple[float, float, float]:
+    def fertility(self, text: str, ids: np.ndarray) -> tuple[float, float, float]:
         """Characters a token, share of partial characters, entropy in bits."""
-        ids = np.array(self.encoding.encode_ordinary(text), np.int64)
         counts = np.unique(ids, return_counts=True)[1] / len(ids)
         return len(text) / len(ids), float(self.partial[ids].mean()), float(-(counts * np.log2(counts)).sum())
 
-    def judge(self, text: str | None) -> Quality:
-        text = text or ""
+    def judge_all(self, texts: list[str | None]) -> list[Quality]:
+        whole = [text or "" for text in texts]
+        return list(map(self.judge, whole, self.encoder.encode(whole)))
+
+    def judge(self, text: str, ids: np.ndarray) -> Quality:
+        """Quality of a text that has these tokens."""
         words = text.encode().split()
         lines = [x for x in text.split("\n") if x.strip(BLANKS)]
         repeated = self.repeated(words)
         failed = len(words) < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * len(words)
-        chars, share, bits = self.fertility(text) if text else (None, None, None)
+        chars, share, bits = self.fertility(text, ids) if text else (None, None, None)
         kept = False
         if not failed:
             band = BANDS.get(script(text), OTHER)
@@ -128,7 +127,7 @@ class Judge:
 
 @functools.lru_cache(1)
 def _judge(content: bytes) -> Judge:
-    return Judge({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())})
+    return Judge(ByteBpe.read(content.splitlines()))
 
 
 def text_quality(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -150,7 +149,7 @@ def text_quality(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = _judge(ranks.value)
         for batch in text_slices(batches, "text"):
-            found = zip(*map(judge.judge, batch.column("text").to_pylist()), strict=True)
+            found = zip(*judge.judge_all(batch.column("text").to_pylist()), strict=True)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(x, t.type) for x, t in zip(found, list(schema)[1:], strict=True)]], schema=schema)
 
     longs = ", ".join(f"{x} long" for x in ("doc_id", *Quality._fields[:5]))
@@ -165,6 +164,6 @@ def good_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def decide():
         judge = _judge(ranks.value)
-        return lambda texts: [judge.judge(x).kept for x in texts]
+        return lambda texts: [found.kept for found in judge.judge_all(texts)]
 
     return filtered(docs, decide)

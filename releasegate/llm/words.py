@@ -8,6 +8,10 @@ import xxhash
 _ODD = np.random.default_rng(20240229).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
+# Longer words, in bytes, are hashed each time, so the memory of the others is bounded.
+LONGEST_KEPT = 64
+
+
 class WordHashes(dict):
     """Hashes of the words seen so far; it is emptied when it holds ``limit``."""
 
@@ -15,6 +19,8 @@ class WordHashes(dict):
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
+        if len(word) > LONGEST_KEPT:
+            return xxhash.xxh3_64_intdigest(word)
         if len(self) >= self.limit:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
