@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRING = "STRING"
+_MARKER = "end of manifest"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,9 +57,10 @@ def with_manifest_names(df: DataFrame, table_info: str = "table_info", alias: st
     functions below work on parsed columns instead of parsing again for
     every element.
     """
-    # As the only element of a list, a manifest with anything after its first
-    # value can't be read.
-    alone = F.size(F.from_json(F.concat(F.lit("["), F.col(table_info), F.lit("]")), "array<string>")) == 1
+    # Between brackets and before a marker, a manifest with anything after its
+    # first value doesn't give exactly two elements, the marker last.
+    marked = F.from_json(F.concat(F.lit("["), F.col(table_info), F.lit(f', "{_MARKER}"]')), "array<string>")
+    alone = (F.size(marked) == 2) & (F.try_element_at(marked, F.lit(2)) == F.lit(_MARKER))
     text = F.when(alone, F.col(table_info))
     parsed = df.select(
         "*",

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from releasegate.operators import alerts as A
 from releasegate.operators import checks as C
 from releasegate.operators import releases as R
-from releasegate.plans import compare, coverage, file_checks
+from releasegate.plans import compare, coverage
 from releasegate.plans import snapshots as S
 from releasegate.plans.backfill import ReleaseBackfill
 from releasegate.plans.backfill import release_drift_trend as backfill_trend
 from releasegate.plans.deliver import deliver_messages, resume_inputs, run_qa as deliver_run
+from releasegate.plans.file_checks import read_check_queries
 from releasegate.plans.profiles import HT, KRD, PLAID, TOKENS, Profile, TableSpec
 from releasegate.plans.run import QaInputs, ReleaseQa
 from releasegate.session import checkpoint_dir
@@ -336,7 +337,7 @@ def qa_error_alerts(spark: SparkSession, directory: str) -> DataFrame:
 
 def sql_file_checks(spark: SparkSession, directory: str) -> DataFrame:
     """Results of the check queries kept as files, one for each ready dataset, with drift alerts."""
-    return file_checks.sql_file_checks(_run(spark, directory))
+    return _run(spark, directory, check_queries=read_check_queries()).file_results
 
 
 def alert_table_name(spark: SparkSession, directory: str) -> DataFrame:

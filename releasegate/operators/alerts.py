@@ -52,7 +52,7 @@ def freshness_buckets(freshness: DataFrame, label_buckets: DataFrame | None = No
     """Pair review and baseline newest days per (database, schema, bucket).
 
     ``freshness`` has database, schema, test, result. The day is the result
-    read as a date or timestamp and cut to the day; unreadable results,
+    read as a date or timestamp and cut to the day; NULL and unreadable results,
     unknown labels and labels without a side are ignored. ``label_buckets``
     (test, bucket) names the bucket of labels the words do not cover.
     """
@@ -69,7 +69,7 @@ def freshness_buckets(freshness: DataFrame, label_buckets: DataFrame | None = No
         bucket.alias("bucket"),
         label_side(F.col("test")).alias("side"),
         day.alias("day"),
-    ).filter(F.col("bucket").isNotNull() & F.col("side").isNotNull())
+    ).filter(F.col("bucket").isNotNull() & F.col("side").isNotNull() & F.col("day").isNotNull())
     return parsed.groupBy("database", "schema", "bucket").agg(
         F.max(F.when(F.col("side") == "review", F.col("day"))).alias("review_day"),
         F.max(F.when(F.col("side") == "baseline", F.col("day"))).alias("baseline_day"),

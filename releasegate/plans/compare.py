@@ -53,11 +53,11 @@ def release_row_changes(qa: ReleaseQa) -> DataFrame:
     pairs = _pairs(qa, DUPLICATES).filter(F.col("review_suffix") != F.col("baseline_suffix"))
     sides = _sides(pairs)
     both = (
-        existing(qa.inputs.store, sides.select(*SNAPSHOT_KEY))
+        existing(qa.store, sides.select(*SNAPSHOT_KEY))
         .join(sides, list(SNAPSHOT_KEY)).groupBy(*DATASET, "table_name").agg(F.count(F.lit(1)).alias("n")).filter("n = 2")
     )
     wanted = materialize(sides.join(both.drop("n"), [*DATASET, "table_name"]).select(*SNAPSHOT_KEY, "in_review"))
-    sources = wanted_rows(qa.inputs.store, wanted)
+    sources = wanted_rows(qa.store, wanted)
     out = []
     for table, spec in keyed_tables(qa.profiles).items():
         if source_of(table)[0] not in sources:
@@ -101,7 +101,7 @@ def column_fill_drift(qa: ReleaseQa) -> DataFrame:
     """
     pairs = _pairs(qa, VOLUME)
     counts = []
-    for rows in wanted_rows(qa.inputs.store, materialize(_sides(pairs).select(*SNAPSHOT_KEY).distinct())).values():
+    for rows in wanted_rows(qa.store, materialize(_sides(pairs).select(*SNAPSHOT_KEY).distinct())).values():
         fields = [f for f in rows.schema.fields if f.name not in SNAPSHOT_KEY]
         filled = [F.count_if(_filled(f)).alias(f"filled_{i}") for i, f in enumerate(fields)]
         columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"filled_{i}").alias("filled")) for i, f in enumerate(fields)])
@@ -138,7 +138,7 @@ def event_month_runout(inputs: QaInputs, profiles: dict[str, Profile] | None = N
     dated = check_catalog(spark, profiles).filter(F.col("check") == F.lit(FRESHNESS)).select("profile", "table_name")
     datasets = dataset_profiles(inputs.registry, profiles).join(F.broadcast(dated), "profile")
     wanted = materialize(datasets.join(release_calendar(inputs.history.runs), "database").select(*SNAPSHOT_KEY, "release_order"))
-    sources = wanted_rows(inputs.store, wanted)
+    sources = wanted_rows(inputs.store.only(wanted), wanted)
     months = [
         sources[source_of(table)[0]].filter(F.col("table_name") == F.lit(table))
         .select(*SNAPSHOT_KEY, "release_order", F.trunc(first_present_date(*spec.date_cols), "MM").alias("event_month"))

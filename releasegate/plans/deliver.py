@@ -14,6 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from releasegate.plans.profiles import Profile
 from releasegate.plans.reports import owner_messages
@@ -72,15 +73,17 @@ def run_qa(
     default_profile: str | None = None,
     duplicate_threshold: float = 0,
     drift_threshold: float = 2,
+    check_queries: dict[str, str] | None = None,
     stop_after: str | None = None,
 ) -> RunOutputs:
     """The whole run: gate, check, write details, alerts, summary and owner
-    digest, and save the new registry version, in that order.
+    digest, and save the new registry version, in that order. See
+    :class:`~releasegate.plans.run.ReleaseQa` for the parameters.
 
     ``stop_after`` (one of :data:`STAGES`) stops the run right after that
     stage by raising :class:`RunStopped`.
     """
-    qa = ReleaseQa(inputs, checked_at, force, profiles, default_profile, duplicate_threshold, drift_threshold)
+    qa = ReleaseQa(inputs, checked_at, force, profiles, default_profile, duplicate_threshold, drift_threshold, check_queries)
     run_id = new_run_id()
     paths = report_paths(root)
 
@@ -101,6 +104,16 @@ def run_qa(
     return RunOutputs(run_id, root, summary, details, alerts, digest, registry, registry_path, qa)
 
 
+def outcome_counts(run: RunOutputs) -> DataFrame:
+    """One row for every dataset of a delivered run: its status, and how many detail
+    rows, errors among them and alerts were written for it."""
+    dataset = ["database", "schema"]
+    details = run.details.groupBy(*dataset).agg(F.count("*").alias("detail_count"), F.count("error").alias("error_count"))
+    alerts = run.alerts.groupBy(*dataset).agg(F.count("*").alias("alert_count"))
+    found = run.summary.select(*dataset, "status").join(details, dataset, "left").join(alerts, dataset, "left")
+    return found.na.fill(0, ["detail_count", "error_count", "alert_count"])
+
+
 def deliver_messages(run: RunOutputs) -> DataFrame:
     """Put a delivered run's messages to the dataset owners into the outbox,
     from which a mailer can send them; return them read back. Doing it again

@@ -18,51 +18,44 @@ from importlib.resources.abc import Traversable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from releasegate.plans.run import ReleaseQa
-from releasegate.plans.snapshots import union_all
-from releasegate.session import SPARK_FAILURES, first_line, materialize
-from releasegate.sources.snapshots import MissingSnapshotError
+from releasegate.session import SPARK_FAILURES, first_line, materialize, union_all
+from releasegate.sources.snapshots import MissingSnapshotError, SnapshotStore
 
 SHARED = "shared"
 SHIPPED_QUERIES = files("releasegate") / "check_queries"
 # Datasets whose queries run at the same time.
 AT_ONCE = 8
 SNAPSHOT = re.compile(r"\{\{DB\}\}\.\{\{SCHEMA\}\}\.(\w+)_\{\{(REVIEW_SUFFIX|LATEST_SUFFIX)\}\}")
-RESULT_SCHEMA = (
-    "database string, schema string, table_name string, row_count bigint, row_delta_pct double, "
-    "alert_type string, failed boolean, error string"
-)
+RESULT_SCHEMA = "database string, schema string, table_name string, row_count bigint, row_delta_pct double, error string"
 
 
-def read_check_queries(folder: Traversable) -> dict[str, str]:
+def read_check_queries(folder: Traversable = SHIPPED_QUERIES) -> dict[str, str]:
     """Query texts of a folder on the machine that starts the run, by file stem."""
     return {f.name.removesuffix(".sql"): f.read_text() for f in folder.iterdir() if f.name.endswith(".sql")}
 
 
-def sql_file_checks(qa: ReleaseQa, folder: Traversable = SHIPPED_QUERIES) -> DataFrame:
+def run_check_queries(store: SnapshotStore, ready: DataFrame, queries: dict[str, str]) -> DataFrame:
     """Results of the check query of every ready dataset.
 
-    ``alert_type`` is set where the change lies beyond the run's drift
-    threshold. A dataset whose query fails, or reads a missing snapshot, gets
-    one row with ``failed`` and ``error``; the other datasets go on.
+    A dataset whose query fails, reads a missing snapshot or doesn't exist gets
+    one row with ``error``; the other datasets go on.
     """
-    queries = read_check_queries(folder)
 
     def check(dataset: Row) -> DataFrame | tuple:
         try:
-            return _run_query(qa, dataset, queries.get(dataset["profile"], queries.get(SHARED)))
+            return _run_query(store, dataset, queries.get(dataset["profile"], queries.get(SHARED)))
         except (MissingSnapshotError, *SPARK_FAILURES) as exc:
-            return dataset["database"], dataset["schema"], None, None, None, None, True, first_line(exc)
+            return dataset["database"], dataset["schema"], None, None, None, first_line(exc)
 
     # One row for each dataset under review.
-    datasets = qa.ready.select("database", "schema", "profile", "review_suffix", "baseline_suffix").collect()
+    datasets = ready.select("database", "schema", "profile", "review_suffix", "baseline_suffix").collect()
     with ThreadPoolExecutor(AT_ONCE) as pool:
         results = list(pool.map(check, datasets))
-    failures = qa.spark.createDataFrame([r for r in results if isinstance(r, tuple)], RESULT_SCHEMA)
+    failures = store.spark.createDataFrame([r for r in results if isinstance(r, tuple)], RESULT_SCHEMA)
     return union_all([failures, *(r for r in results if isinstance(r, DataFrame))])
 
 
-def _run_query(qa: ReleaseQa, dataset: Row, text: str | None) -> DataFrame:
+def _run_query(store: SnapshotStore, dataset: Row, text: str | None) -> DataFrame:
     if text is None:
         raise MissingSnapshotError(f"no check query for profile {dataset['profile']}")
     values = {
@@ -72,7 +65,7 @@ def _run_query(qa: ReleaseQa, dataset: Row, text: str | None) -> DataFrame:
     views: list[str] = []
 
     def view(match: re.Match) -> str:
-        snapshot = qa.inputs.store.read_snapshot(match[1], values["DB"], values["SCHEMA"], values[match[2]])
+        snapshot = store.read_snapshot(match[1], values["DB"], values["SCHEMA"], values[match[2]])
         views.append(f"snapshot_{uuid.uuid4().hex}")
         snapshot.createTempView(views[-1])
         return views[-1]
@@ -81,18 +74,15 @@ def _run_query(qa: ReleaseQa, dataset: Row, text: str | None) -> DataFrame:
         query = SNAPSHOT.sub(view, text)
         for name, value in values.items():
             query = query.replace(f"{{{{{name}}}}}", value.replace("\\", "\\\\").replace("'", "\\'"))
-        change = F.col("row_delta_pct").cast("double")
-        found = qa.spark.sql(query).select(
+        found = store.spark.sql(query).select(
             F.lit(values["DB"]).alias("database"),
             F.lit(values["SCHEMA"]).alias("schema"),
             F.col("table_name").cast("string").alias("table_name"),
             F.col("row_count").cast("bigint").alias("row_count"),
-            change.alias("row_delta_pct"),
-            F.when(F.abs(change) > F.lit(float(qa.drift_threshold)), F.concat("table_name", F.lit(" ROW DELTA"))).alias("alert_type"),
-            F.lit(False).alias("failed"),
+            F.col("row_delta_pct").cast("double").alias("row_delta_pct"),
             F.lit(None).cast("string").alias("error"),
         )
         return materialize(found)
     finally:
         for name in views:
-            qa.spark.catalog.dropTempView(name)
+            store.spark.catalog.dropTempView(name)

@@ -41,6 +41,7 @@ from releasegate.operators.releases import (
     gate_details,
     pending_datasets,
 )
+from releasegate.plans.file_checks import run_check_queries
 from releasegate.plans.profiles import (
     DUPLICATES,
     FRESHNESS,
@@ -51,7 +52,7 @@ from releasegate.plans.profiles import (
 )
 from releasegate.plans.reports import QA_ERROR, QA_EXECUTED, owner_digest, update_registry
 from releasegate.plans.snapshots import available, existing, union_all, wanted_rows
-from releasegate.session import SPARK_FAILURES, first_line, materialize
+from releasegate.session import SPARK_FAILURES, first_line, is_unreadable, materialize
 from releasegate.sources.history import RunHistory, read_run_history, stored_history
 from releasegate.sources.registry import read_registry
 from releasegate.sources.snapshots import EVENT_SOURCES, SNAPSHOT_KEY, SnapshotStore, source_of
@@ -65,10 +66,12 @@ DELTA_COLUMNS = (
 
 # The checks a snapshot can be read for.
 CHECKS = (FRESHNESS, DUPLICATES, VOLUME)
+# The check of a team's own query.
+FILE_CHECK = "qa_query"
 # Datasets of an unreadable source that are measured at the same time.
 RETRIES_AT_ONCE = 8
 # What a run knows before it chooses the snapshots to read.
-BEFORE_WORK = ("pending", "gate", "ready", "catalog", "assignments", "_spec_of", "column_problems", "prefixes")
+BEFORE_WORK = ("pending", "gate", "ready", "catalog", "assignments", "prefixes")
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,7 @@ class QaInputs:
         the registry (a CSV file or folder, or Parquet)."""
         base = directory.rstrip("/")
         registry = read_registry(spark, registry_path or f"{base}/qa_registry.parquet")
-        runs = spark.read.parquet(f"{base}/cohort_runs.parquet")
-        history = read_run_history(spark, registry, runs=runs)
+        history = read_run_history(spark, registry, runs=lambda: spark.read.parquet(f"{base}/cohort_runs.parquet"))
         return cls(registry, history, SnapshotStore.parquet(spark, base))
 
     @classmethod
@@ -121,7 +123,9 @@ class ReleaseQa:
     already marked QA done; thresholds are strict and apply to percentages
     rounded to two places. ``profiles`` maps profile names to
     :class:`~releasegate.plans.profiles.Profile`; ``default_profile`` fills
-    the checks an unknown profile lacks.
+    the checks an unknown profile lacks. ``check_queries`` are a team's own
+    queries (see :mod:`releasegate.plans.file_checks`), run besides on every
+    ready dataset; with them a dataset needs no declared profile.
     """
 
     def __init__(
@@ -133,6 +137,7 @@ class ReleaseQa:
         default_profile: str | None = None,
         duplicate_threshold: float = 0,
         drift_threshold: float = 2,
+        check_queries: dict[str, str] | None = None,
     ):
         self.inputs = inputs
         self.spark = inputs.registry.sparkSession
@@ -142,6 +147,7 @@ class ReleaseQa:
         self.default_profile = default_profile
         self.duplicate_threshold = duplicate_threshold
         self.drift_threshold = drift_threshold
+        self.check_queries = check_queries
         self.focus = F.lit(True)
 
     # ----------------------------------------------------------- gate
@@ -172,6 +178,11 @@ class ReleaseQa:
         """Checks and tables per ready dataset, with the spec's profile."""
         return materialize(check_assignments(self.ready, self.profiles, self.default_profile))
 
+    @cached_property
+    def store(self) -> SnapshotStore:
+        """The snapshots that the run reads."""
+        return self.inputs.store.only(self.work.select("table_name", "database", "schema", F.col("suffix").alias("release")))
+
     @cached_property
     def _spec_of(self) -> dict[tuple[str, str], tuple]:
         """(spec profile, table) -> (table spec, measure spec, missing columns
@@ -179,7 +190,7 @@ class ReleaseQa:
         out = {}
         for p in self.profiles.values():
             for t in p.tables:
-                columns = self.inputs.store.columns(t.name)
+                columns = self.store.columns(t.name)
                 spec = MeasureSpec(t.duplicate_key, t.patient_cols, t.date_cols)
                 missing = {
                     c: tuple(col for col in t.required_columns(c) if col not in columns) if columns else ()
@@ -252,7 +263,7 @@ class ReleaseQa:
 
     @cached_property
     def _measured(self) -> tuple[DataFrame, DataFrame]:
-        """Run the fused aggregation; if it fails at run time (a corrupt or
+        """Run the fused aggregation; if data can't be read (a corrupt or
         vanished file), measure source by source, and a failing source dataset
         by dataset, so that only the checks of the datasets concerned become
         errors and everything else goes on."""
@@ -267,15 +278,17 @@ class ReleaseQa:
         try:
             whole = materialize(measure([f for fs in parts.values() for f in fs]))
             return whole, self.spark.createDataFrame([], failures_schema)
-        except SPARK_FAILURES:
-            pass
+        except SPARK_FAILURES as exc:
+            if not is_unreadable(exc):
+                raise
         measured, failed = [], []
         for source, frames in sorted(parts.items()):
             try:
                 measured.append(materialize(measure(frames)))
                 continue
-            except SPARK_FAILURES:
-                pass
+            except SPARK_FAILURES as exc:
+                if not is_unreadable(exc):
+                    raise
             concerned = self.work.filter(_source_column() == F.lit(source)).select("database", "schema").distinct()
 
             def alone(dataset: Row, source: str = source, frames: list[DataFrame] = frames) -> DataFrame | tuple:
@@ -283,6 +296,8 @@ class ReleaseQa:
                 try:
                     return materialize(measure([f.filter(own) for f in frames]))
                 except SPARK_FAILURES as exc:
+                    if not is_unreadable(exc):
+                        raise
                     return source, *dataset, first_line(exc)
 
             with ThreadPoolExecutor(RETRIES_AT_ONCE) as pool:
@@ -329,7 +344,7 @@ class ReleaseQa:
         split = any(not s.fused() for specs in by_source.values() for s in specs)
         parts = {
             source: _spec_switch_rows(rows, by_source[source])
-            for source, rows in wanted_rows(self.inputs.store, wanted).items()
+            for source, rows in wanted_rows(self.store, wanted).items()
         }
         return parts, split
 
@@ -352,15 +367,18 @@ class ReleaseQa:
             self.work.select("table_name", "database", "schema", F.col("suffix").alias("release")).distinct()
         )
         try:
-            return materialize(existing(self.inputs.store, needed))
-        except SPARK_FAILURES:
-            pass
+            return materialize(existing(self.store, needed))
+        except SPARK_FAILURES as exc:
+            if not is_unreadable(exc):
+                raise
         found = []
         for (source,) in needed.select(_source_column()).distinct().collect():
             part = needed.filter(_source_column() == F.lit(source))
             try:
-                found.append(materialize(existing(self.inputs.store, part)))
-            except SPARK_FAILURES:
+                found.append(materialize(existing(self.store, part)))
+            except SPARK_FAILURES as exc:
+                if not is_unreadable(exc):
+                    raise
                 found.append(part)
         return union_all(found)
 
@@ -395,7 +413,9 @@ class ReleaseQa:
                 ).alias("error"),
             )
         )
-        without_table = self.assignments.filter(F.col("error").isNotNull()).filter(self.focus).select(
+        # A dataset without declared checks is checked by its own query alone.
+        lacking = F.col("error").isNotNull() & F.lit(self.check_queries is None)
+        without_table = self.assignments.filter(lacking).filter(self.focus).select(
             "database", "schema", F.lit(None).cast("string").alias("table"),
             F.lit(None).cast("string").alias("suffix"), "check", "error",
         )
@@ -487,6 +507,18 @@ class ReleaseQa:
         of_profile = self.ready.filter(F.col("profile") == F.lit(profile)).select("database", "schema")
         return part.duplicate_report.join(of_profile, ["database", "schema"], "left_semi").select(*cols)
 
+    @cached_property
+    def file_results(self) -> DataFrame:
+        """Results of the check queries kept as files, one or more for each ready
+        dataset. ``alert_type`` is set where a change lies beyond the drift
+        threshold; ``error`` says why a query ``failed``."""
+        change = F.abs("row_delta_pct") > F.lit(float(self.drift_threshold))
+        return run_check_queries(self.inputs.store, self.ready, self.check_queries or {}).select(
+            "database", "schema", "table_name", "row_count", "row_delta_pct",
+            F.when(change, F.concat("table_name", F.lit(" ROW DELTA"))).alias("alert_type"),
+            F.col("error").isNotNull().alias("failed"), "error",
+        )
+
     # -------------------------------------------------------- details
 
     @cached_property
@@ -526,9 +558,18 @@ class ReleaseQa:
 
         # Validated before the results below start the measuring.
         errors = materialize(self.check_errors).unionByName(self.read_errors).select("database", "schema", "check", "error")
+        duplicates = self.duplicate_report
+        if self.check_queries is not None:
+            own = self.file_results.select(
+                "database", "schema", "table_name", "row_count", "row_delta_pct", "error", F.lit(FILE_CHECK).alias("check"),
+                F.when(~F.col("failed"), F.lit("new")).alias("version"),
+            )
+            errors = errors.unionByName(own, allowMissingColumns=True)
+            declared = self.assignments.filter((F.col("check") == F.lit(DUPLICATES)) & F.col("error").isNull())
+            duplicates = duplicates.join(declared.select("database", "schema"), ["database", "schema"], "left_semi")
         results = (
             checked(self.freshness_report, FRESHNESS)
-            .unionByName(checked(self.duplicate_report, DUPLICATES), allowMissingColumns=True)
+            .unionByName(checked(duplicates, DUPLICATES), allowMissingColumns=True)
             .unionByName(checked(self.release_deltas, VOLUME), allowMissingColumns=True)
             .unionByName(errors, allowMissingColumns=True)
         )
@@ -608,7 +649,10 @@ class ReleaseQa:
 
     @cached_property
     def row_delta_alerts(self) -> DataFrame:
-        return A.row_delta_alerts(self.reported_deltas, self.checked_at, self.drift_threshold)
+        reported = self.reported_deltas
+        if self.check_queries is not None:
+            reported = reported.unionByName(self._results(FILE_CHECK).select(*DELTA_COLUMNS))
+        return A.row_delta_alerts(reported, self.checked_at, self.drift_threshold)
 
     @cached_property
     def patient_delta_alerts(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from releasegate.operators.checks import MeasureSpec, measure_rows, patient_tuple, split_measure_rows
 from releasegate.operators.releases import dataset_profiles
 from releasegate.plans.profiles import SHIPPED, Profile
-from releasegate.session import broadcast_if_small
+from releasegate.session import broadcast_if_small, union_all
 from releasegate.sources.snapshots import (
     EVENT_SOURCES,
     PATIENT_SOURCE,
@@ -131,13 +131,6 @@ def reference_rows(store: SnapshotStore) -> DataFrame | None:
     return None if src is None else measure_rows(src, MeasureSpec())
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def all_measure_rows(
     store: SnapshotStore, registry: DataFrame, profiles: dict[str, Profile] | None = None
 ) -> tuple[DataFrame, bool]:

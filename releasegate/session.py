@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,28 @@ BROADCAST_ROW_LIMIT = 200_000
 SPARK_FAILURES = (CapturedException, Py4JJavaError)
 
 
+# Conditions and exceptions that tell of data that can't be read.
+UNREADABLE = re.compile(
+    r"FAILED_READ_FILE|CANNOT_READ_FILE|CANNOT_MERGE_SCHEMAS|PATH_NOT_FOUND|TABLE_OR_VIEW_NOT_FOUND|UNABLE_TO_INFER_SCHEMA"
+    r"|FileNotFoundException|is not a Parquet file|Could not read footer|ParquetDecodingException"
+)
+
+
+def is_unreadable(exc: Exception) -> bool:
+    """Whether a failure tells of unreadable data, which concerns its datasets
+    only. Others, such as lost executors or a full disk, concern the whole run."""
+    return bool(UNREADABLE.search(str(exc)))
+
+
+def union_all(frames: list[DataFrame], fill: bool = False) -> DataFrame:
+    """Union by column name; with ``fill``, columns that a frame lacks are NULL.
+    Frames are joined pairwise, so that each is analysed a few times only."""
+    while len(frames) > 1:
+        pairs = zip(frames[::2], frames[1::2])
+        frames = [a.unionByName(b, allowMissingColumns=fill) for a, b in pairs] + frames[len(frames) // 2 * 2 :]
+    return frames[0]
+
+
 def first_line(exc: Exception) -> str:
     """The first line of a failure's text, for reports."""
     text = str(exc).strip().splitlines()

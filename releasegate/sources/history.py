@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasegate.functions.text import folder_name
-from releasegate.session import SPARK_FAILURES, first_line, materialize
+from releasegate.session import SPARK_FAILURES, first_line, is_unreadable, materialize, union_all
 
 HISTORY_COLUMNS = ("database", "cohort_id", "status", "table_info", "run_start_time")
 HISTORY_SCHEMA = (
@@ -49,23 +49,29 @@ def stored_history(spark: SparkSession, root: str) -> Callable[[str], DataFrame]
 def read_run_history(
     spark: SparkSession,
     registry: DataFrame,
-    runs: DataFrame | None = None,
+    runs: Callable[[], DataFrame] | None = None,
     history_of: Callable[[str], DataFrame] | None = None,
 ) -> RunHistory:
     """Collect the run history of every database the registry names.
 
-    Either ``runs`` is one table of all runs with a ``database`` column, and
+    Either ``runs`` opens one table of all runs with a ``database`` column, and
     it is semi-joined to the registry's databases (exact text match), or
     ``history_of(database)`` opens the history table of one database, such as
     ``lambda d: spark.table(f"{d}.runs")``. Each is read once, and one that
-    cannot be read becomes an error row while the other databases go on.
+    cannot be read becomes an error row for each database it holds, while the
+    other databases go on.
     Values are not trimmed or parsed.
     """
     databases = registry.select(F.col("Database").alias("database")).distinct()
     if runs is not None:
-        history = _project(runs).join(databases, "database", "left_semi")
-        errors = spark.createDataFrame([], HISTORY_ERROR_SCHEMA)
-        return RunHistory(history, errors)
+        try:
+            history = materialize(_project(runs()).join(databases, "database", "left_semi"))
+            return RunHistory(history, spark.createDataFrame([], HISTORY_ERROR_SCHEMA))
+        except SPARK_FAILURES as exc:
+            if not is_unreadable(exc):
+                raise
+            reason = F.lit(f"Failed to read run history: {first_line(exc)}")
+            return RunHistory(spark.createDataFrame([], HISTORY_SCHEMA), databases.select("database", reason.alias("error")))
     if history_of is None:
         raise ValueError("give either runs or history_of")
 
@@ -73,15 +79,14 @@ def read_run_history(
         try:
             return materialize(_project(history_of(database).withColumn("database", F.lit(database))))
         except SPARK_FAILURES as exc:
+            if not is_unreadable(exc):
+                raise
             return database, f"Failed to read run history: {first_line(exc)}"
 
     # One table for each database: the names must be known here to open them.
     names = [r["database"] for r in databases.collect()]
     with ThreadPoolExecutor(READS_AT_ONCE) as pool:
         found = list(pool.map(read, names))
-    history = spark.createDataFrame([], HISTORY_SCHEMA)
-    for frame in found:
-        if isinstance(frame, DataFrame):
-            history = history.unionByName(frame)
+    history = union_all([spark.createDataFrame([], HISTORY_SCHEMA), *(f for f in found if isinstance(f, DataFrame))])
     failures = [f for f in found if isinstance(f, tuple)]
     return RunHistory(history, spark.createDataFrame(failures, HISTORY_ERROR_SCHEMA))

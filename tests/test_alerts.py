@@ -28,7 +28,7 @@ def test_staleness_buckets(spark):
     assert alerts["INPATIENT DATE STALE"]["message"] == "INPATIENT DATE SAME → 2024-01-31"
     assert alerts["RX FILL DATE STALE"]["table_name"] == "RX FILL DATE"
     by_bucket = {r["bucket"]: r for r in buckets.collect()}
-    assert set(by_bucket) == {"INPATIENT DATE", "NON_INPATIENT SERVICE DATE", "RX FILL DATE", "SERVICE DATE", "SERVICE LINE DATE"}
+    assert set(by_bucket) == {"INPATIENT DATE", "NON_INPATIENT SERVICE DATE", "RX FILL DATE", "SERVICE DATE"}
     regress = {r["bucket"]: r for r in A.date_regression_check(buckets).collect()}
     assert regress["SERVICE DATE"]["regressed"] and regress["SERVICE DATE"]["days_back"] == 30
     assert not regress["NON_INPATIENT SERVICE DATE"]["regressed"]

@@ -68,7 +68,7 @@ def delivery(spark):
         + [(db, 1, "LATEST", '{"a": "PHARMACY_1"}', dt.datetime(2024, 2, 1)) for db in ("DB1", "DB2")],
         "database string, cohort_id bigint, status string, table_info string, run_start_time timestamp",
     )
-    history = read_run_history(spark, registry, runs=runs)
+    history = read_run_history(spark, registry, runs=lambda: runs)
     return QaInputs(registry, history, _store(spark, frames))
 
 

@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from releasegate.plans.file_checks import sql_file_checks
+from releasegate.plans.deliver import outcome_counts, run_qa
+from releasegate.plans.file_checks import read_check_queries
 from releasegate.plans.run import QaInputs, ReleaseQa
+from releasegate.sources.snapshots import SnapshotStore
 from tests.helpers import rows_of
 
 TS = dt.datetime(2025, 7, 1)
@@ -55,15 +57,59 @@ def test_only_the_asked_release_is_opened(warehouse):
     assert "PartitionFilters: []" not in plan and "substring_index(table" in plan
 
 
+def _with_queries(run, folder=None):
+    return ReleaseQa(run.inputs, TS, check_queries=read_check_queries(folder) if folder else read_check_queries())
+
+
 def test_check_queries_from_files(warehouse, tmp_path):
-    found = {r["database"]: r for r in sql_file_checks(warehouse).collect()}
+    found = {r["database"]: r for r in _with_queries(warehouse).file_results.collect()}
     assert found["WHOLE"][2:] == ("PHARMACY_EVENTS", 5, 66.67, "PHARMACY_EVENTS ROW DELTA", False, None)
     assert found["PART"][2:] == (None, None, None, None, True, "missing table PHARMACY_EVENTS_1")
     assert set(found) == {"WHOLE", "PART"}
 
     # A profile's own file goes before the shared one; a wrong query fails alone.
     (tmp_path / "shared.sql").write_text("SELECT no_such_column")
-    assert all(r["failed"] and "no_such_column" in r["error"] for r in sql_file_checks(warehouse, tmp_path).collect())
+    assert all(r["failed"] and "no_such_column" in r["error"] for r in _with_queries(warehouse, tmp_path).file_results.collect())
     (tmp_path / "plaid.sql").write_text("SELECT '{{DB}}.{{SCHEMA}}' AS TABLE_NAME, 1 AS ROW_COUNT, -2 AS ROW_DELTA_PCT")
-    own = sql_file_checks(warehouse, tmp_path).collect()
+    own = _with_queries(warehouse, tmp_path).file_results.collect()
     assert {(r["table_name"], r["alert_type"]) for r in own} == {("WHOLE.S:1", None), ("PART.S:1", None)}
+
+
+def test_results_of_check_queries_reach_reports_alerts_and_status(spark, warehouse, tmp_path, scratch):
+    """A profile that exists only as a file is checked by that file alone."""
+    registry = warehouse.inputs.registry.withColumn("Fabric", F.when(F.col("Database") == "PART", "brand-new").otherwise("plaid"))
+    inputs = QaInputs(registry, warehouse.inputs.history, warehouse.inputs.store)
+    (tmp_path / "brand-new.sql").write_text("SELECT 'CLAIMS' AS TABLE_NAME, COUNT(*) AS ROW_COUNT, 7.5 AS ROW_DELTA_PCT FROM {{DB}}.{{SCHEMA}}.PHARMACY_EVENTS_{{REVIEW_SUFFIX}}")
+    (tmp_path / "shared.sql").write_text("SELECT broken")
+    run = run_qa(inputs, scratch, TS, check_queries=read_check_queries(tmp_path))
+    counts = {r["database"]: tuple(r)[2:] for r in outcome_counts(run).collect()}
+    assert counts["PART"] == ("QA_EXECUTED", 1, 0, 1) and counts["LOST"] == ("ERROR", 0, 0, 0)
+    assert [(r["alert_type"], r["message"]) for r in run.alerts.filter("database = 'PART'").collect()] == [
+        ("CLAIMS ROW DELTA", "CLAIMS row delta > ±2% → 7.50%")
+    ]
+    plain = warehouse.detail_report.filter("database = 'WHOLE'").count()
+    assert counts["WHOLE"][:2] == ("QA_ERROR", plain + 1)
+    failed = run.details.filter("database = 'WHOLE' AND check = 'qa_query'").collect()
+    assert len(failed) == 1 and "broken" in failed[0]["error"]
+    assert run.summary.filter("database = 'PART'").first()["review_row_count"] == 0
+
+
+def test_releases_as_catalog_tables(spark, warehouse):
+    """Only the tables of the compared releases are opened, and all results stay the same."""
+    folder = warehouse.inputs.store
+    for database, release in (("WHOLE", 1), ("WHOLE", 2), ("PART", 2)):
+        folder.read_snapshot("PHARMACY_EVENTS", database, "S:1", str(release)).createOrReplaceTempView(f"{database}_{release}")
+    opened = []
+
+    class Named(str):
+        """A name pattern that notes what is looked up."""
+
+        def format(self, **parts):
+            opened.append((parts["table"], parts["database"], parts["release"]))
+            return "{database}_{release}".format(**parts) if parts["table"] == "PHARMACY_EVENTS" else "no_such_table"
+
+    store = SnapshotStore.release_catalog(spark, Named())
+    run = ReleaseQa(QaInputs(warehouse.inputs.registry, warehouse.inputs.history, store), TS)
+    assert rows_of(run.summary) == rows_of(warehouse.summary)
+    assert rows_of(run.detail_report) == rows_of(warehouse.detail_report)
+    assert {release for _, _, release in opened} == {"1", "2"} and len(set(opened)) == 2 * 2 * 7

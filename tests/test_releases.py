@@ -34,6 +34,9 @@ MANIFESTS = [
      ["INPATIENT_EVENTS_20250517", "PHARMACY_EVENTS_20250517"], "20250517"),
     ('["T_a-b", "U_20240101"]', ["T_a-b", "U_20240101"], None),
     ('{"a":"x_1","a":"y_2"}', ["y_2"], "2"),
+    ('["T_1"]] junk', [], None),
+    ('{"a":"T_1"}]', [], None),
+    ('"T_1"]', [], None),
 ]
 
 

@@ -3,6 +3,7 @@ delivery: written reports, restarts and failures."""
 
 import datetime as dt
 import os
+import pathlib
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -12,6 +13,8 @@ from releasegate import sql
 from releasegate.plans.deliver import RunStopped, resume_inputs, run_qa
 from releasegate.plans.profiles import SHIPPED
 from releasegate.plans.run import QaInputs, ReleaseQa
+from releasegate.session import SPARK_FAILURES
+from releasegate.sources.history import read_run_history
 from releasegate.sources.snapshots import SnapshotStore
 from tests.helpers import duckdb_rows, rows_of
 from tests.test_oracle import TABLES
@@ -242,7 +245,7 @@ def test_unreadable_source_only_fails_its_checks(spark, sf001):
         if name != "pharmacy_events":
             return frame
         # Stands in for a file that fails only when its rows are read.
-        return frame.withColumn("fill_date", F.when(F.col("fill_date").isNotNull(), F.raise_error(F.lit("bad block"))).cast("date"))
+        return frame.withColumn("fill_date", F.when(F.col("fill_date").isNotNull(), F.raise_error(F.lit("FAILED_READ_FILE: bad block"))).cast("date"))
 
     inputs = QaInputs.from_directory(spark, sf001)
     qa = ReleaseQa(QaInputs(inputs.registry, inputs.history, SnapshotStore(spark, corrupt_pharmacy)), TS)
@@ -283,7 +286,7 @@ def test_one_bad_dataset_leaves_the_others_alone(spark, sf001):
             return frame
         # Stands in for a damaged file that holds the rows of one dataset.
         hit = (F.col("database") == bad["database"]) & (F.col("schema") == bad["schema"])
-        return frame.withColumn("fill_date", F.when(hit, F.raise_error(F.lit("bad block")).cast("date")).otherwise(F.col("fill_date")))
+        return frame.withColumn("fill_date", F.when(hit, F.raise_error(F.lit("FAILED_READ_FILE: bad block")).cast("date")).otherwise(F.col("fill_date")))
 
     qa = ReleaseQa(QaInputs(inputs.registry, inputs.history, SnapshotStore(spark, corrupt)), TS)
     dataset = (bad["database"], bad["schema"])
@@ -382,3 +385,33 @@ def test_drift_and_duplicate_alerts_match_rules(run):
         for r in qa.alerts.collect() if not r["alert_type"].endswith("STALE")
     }
     assert got == expected
+
+
+def test_a_damaged_file_is_an_error_row_and_other_failures_stop_the_run(spark, sf0001, scratch):
+    inputs = QaInputs.from_directory(spark, sf0001)
+    spark.read.parquet(f"{sf0001}/pharmacy_events.parquet").repartition(4).write.parquet(f"{scratch}/damaged")
+    part = next(p for p in pathlib.Path(f"{scratch}/damaged").iterdir() if p.suffix == ".parquet")
+    # The footer stays readable; everything before it is overwritten for the test.
+    data = bytearray(part.read_bytes())
+    data[4 : len(data) // 2] = b"\xff" * (len(data) // 2 - 4)
+    part.write_bytes(data)
+    part.with_name(f".{part.name}.crc").unlink()
+
+    def with_pharmacy(frame):
+        loader = inputs.store._loader
+        return ReleaseQa(QaInputs(inputs.registry, inputs.history, SnapshotStore(spark, lambda name: frame if name == "pharmacy_events" else loader(name))), TS)
+
+    frame = spark.read.parquet(f"{scratch}/damaged")
+    assert {row["table"] for row in with_pharmacy(frame).read_errors.collect()} == {"PHARMACY_EVENTS"}
+    broken = frame.withColumn("fill_date", F.raise_error(F.lit("no space left on device")).cast("date"))
+    with pytest.raises(SPARK_FAILURES, match="no space left"):
+        with_pharmacy(broken).metrics
+
+
+def test_an_unreadable_combined_history_is_an_error_of_its_databases(spark, sf0001):
+    registry = QaInputs.from_directory(spark, sf0001).registry
+    history = read_run_history(spark, registry, runs=lambda: spark.read.parquet(f"{sf0001}/no_such_history"))
+    databases = {row["Database"] for row in registry.collect()}
+    assert {row["database"] for row in history.errors.collect()} == databases and history.runs.isEmpty()
+    qa = ReleaseQa(QaInputs(registry, history, SnapshotStore.parquet(spark, sf0001)), TS)
+    assert {row["status"] for row in qa.summary.collect()} == {"ERROR"}
