@@ -13,11 +13,15 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from releasegate.plans.deliver import resume_inputs, run_qa
+from releasegate.plans.file_checks import read_check_queries
+from releasegate.plans.profiles import read_profiles
 from releasegate.plans.run import QaInputs
+from releasegate.sources.snapshots import SnapshotStore
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -28,6 +32,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("reports", help="shared folder for reports and registry versions")
     run.add_argument("--registry", help="registry file to start from instead of the input folder's")
     run.add_argument("--release-tables", action="store_true", help="the input folder keeps each release and each database's history as separate tables")
+    run.add_argument("--catalog", metavar="NAME", help="read each release from a catalog table, named like '{database}.{schema}.{table}_{release}'")
+    run.add_argument("--profiles", help="JSON file with table profiles to add to the shipped ones")
+    run.add_argument("--default-profile", help="profile whose checks fill in where a dataset's own profile is unknown")
+    run.add_argument("--checks", help="folder with check queries, <profile>.sql and shared.sql, to run besides")
     run.add_argument("--force", action="store_true", help="recheck datasets already marked QA done")
     run.add_argument("--checked-at", help="run timestamp, ISO format (default: now)")
     run.add_argument("--drift-threshold", type=float, default=2.0)
@@ -37,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("releasegate").getOrCreate()
     read = QaInputs.from_release_tables if args.release_tables else QaInputs.from_directory
     inputs = resume_inputs(spark, read(spark, args.inputs, args.registry), args.reports)
+    if args.catalog:
+        inputs = QaInputs(inputs.registry, inputs.history, SnapshotStore.release_catalog(spark, args.catalog))
     when = dt.datetime.fromisoformat(args.checked_at) if args.checked_at else None
     out = run_qa(
         inputs,
@@ -45,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
         force=args.force,
         drift_threshold=args.drift_threshold,
         duplicate_threshold=args.duplicate_threshold,
+        profiles=read_profiles(Path(args.profiles).read_text()) if args.profiles else None,
+        default_profile=args.default_profile,
+        check_queries=read_check_queries(Path(args.checks)) if args.checks else None,
     )
     out.summary.select("database", "schema", "status", "review_row_count", "latest_row_count").orderBy(
         "database", "schema"

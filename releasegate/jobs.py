@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from releasegate.operators import alerts as A
 from releasegate.operators import checks as C
 from releasegate.operators import releases as R
-from releasegate.plans import compare, coverage
+from releasegate.plans import compare, coverage, coverage_gaps, trends
 from releasegate.plans import snapshots as S
-from releasegate.plans.backfill import ReleaseBackfill
+from releasegate.plans.backfill import ReleaseBackfill, release_calendar
 from releasegate.plans.backfill import release_drift_trend as backfill_trend
 from releasegate.plans.deliver import deliver_messages, resume_inputs, run_qa as deliver_run
 from releasegate.plans.file_checks import read_check_queries
@@ -492,6 +492,23 @@ CLAIMS_V2 = Profile(
 )
 
 
+def claims_outside_coverage(spark: SparkSession, directory: str) -> DataFrame:
+    """Claims of the releases under review on days when their patient had no coverage."""
+    return coverage_gaps.claims_outside_coverage(_run(spark, directory))
+
+
+def unusual_drift(spark: SparkSession, directory: str) -> DataFrame:
+    """Drift of every release pair, and whether it breaks with the dataset's steady growth."""
+    backfill = ReleaseBackfill(_inputs(spark, directory))
+    return trends.unusual_drift(backfill.deltas(), release_calendar(backfill.inputs.history.runs))
+
+
+def expected_final_claims(spark: SparkSession, directory: str) -> DataFrame:
+    """Claims that each event month will have once late ones are in."""
+    inputs = _inputs(spark, directory)
+    return trends.expected_final_claims(compare.event_month_runout(inputs), release_calendar(inputs.history.runs))
+
+
 def custom_profile_checks(spark: SparkSession, directory: str) -> DataFrame:
     """Checks and alerts for datasets of a caller-declared profile: their
     detail rows, with their alerts joined on as ``alerts``. The profile takes

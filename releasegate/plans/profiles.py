@@ -9,6 +9,7 @@ with the same two classes and pass them to the run.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 FRESHNESS = "qa_date_range"
@@ -31,7 +32,8 @@ class TableSpec:
     the freshness labels. ``bucket``: freshness bucket of the labels when the
     label words do not say it. ``alert_table``: the table a duplicate alert
     names when the column prefix does not say it. ``optional``: an absent
-    snapshot is skipped instead of reported.
+    snapshot is skipped instead of reported. ``id_col``: the event id of a table
+    without a duplicate key.
     """
 
     name: str
@@ -43,6 +45,12 @@ class TableSpec:
     bucket: str | None = None
     alert_table: str | None = None
     optional: bool = False
+    id_col: str | None = None
+
+    @property
+    def event_id(self) -> str | None:
+        """The column that tells the table's events apart."""
+        return self.duplicate_key[0] if self.duplicate_key else self.id_col
 
     def checks(self) -> tuple[str, ...]:
         out = []
@@ -64,12 +72,14 @@ class TableSpec:
 @dataclass(frozen=True)
 class Profile:
     """A family of table layouts. ``label_style`` 'parenthesized' writes
-    freshness labels as '<stem> (LATEST)' instead of '<stem> LATEST'."""
+    freshness labels as '<stem> (LATEST)' instead of '<stem> LATEST'.
+    ``coverage_table`` holds the days on which patients were covered."""
 
     name: str
     tables: tuple[TableSpec, ...]
     label_style: str = "plain"
     aliases: tuple[str, ...] = field(default_factory=tuple)
+    coverage_table: str | None = None
 
     def table(self, name: str) -> TableSpec:
         for t in self.tables:
@@ -113,6 +123,7 @@ PLAID = Profile(
         TableSpec("PLANS"),
         TableSpec("PROVIDERS"),
     ),
+    coverage_table="PATIENT_ENROLLMENT",
 )
 
 KRD = Profile(
@@ -148,6 +159,7 @@ KRD = Profile(
         _patients("PATIENT_MORTALITY", PATIENT_ID),
         TableSpec("PROVIDERS"),
     ),
+    coverage_table="PATIENT_INSURANCE",
 )
 
 HT = Profile(
@@ -164,6 +176,7 @@ HT = Profile(
             patient_cols=TOKENS,
             date_cols=("service_to", "service_from", "date_of_service"),
             date_label="MAX SERVICE_LINE DATE",
+            id_col="encounter_key",
         ),
         TableSpec(
             "PHARMACY",
@@ -183,6 +196,7 @@ HT = Profile(
     ),
     label_style="parenthesized",
     aliases=("houndstooth", "encounters", "encounters+"),
+    coverage_table="PATIENT_ENROLLMENT",
 )
 
 SHIPPED: dict[str, Profile] = {p.name: p for p in (PLAID, KRD, HT)}
@@ -191,6 +205,18 @@ SHIPPED: dict[str, Profile] = {p.name: p for p in (PLAID, KRD, HT)}
 SHIPPED_PREFIXES = ("pharmacy", "medical", "rx", "inpatient", "non_inpatient", "headers")
 
 
+def read_profiles(text: str) -> dict[str, Profile]:
+    """Profiles declared as JSON: a list of objects with the fields of
+    :class:`Profile`, whose ``tables`` have those of :class:`TableSpec`. They join the
+    shipped profiles; one with the name of a shipped profile takes its place."""
+
+    def frozen(fields: dict) -> dict:
+        return {name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()}
+
+    declared = [Profile(**frozen(p | {"tables": [TableSpec(**frozen(t)) for t in p["tables"]]})) for p in json.loads(text)]
+    return SHIPPED | {p.name: p for p in declared}
+
+
 def profile_aliases(profiles: dict[str, Profile]) -> dict[str, str]:
     """Lower-case label -> canonical profile name, names included."""
     out: dict[str, str] = {}
