@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from releasegate.operators import alerts as A
 from releasegate.operators import checks as C
 from releasegate.operators import releases as R
-from releasegate.plans import compare, coverage, coverage_gaps, trends
+from releasegate.plans import causes, compare, coverage, coverage_gaps, trends, turnover
 from releasegate.plans import snapshots as S
 from releasegate.plans.backfill import ReleaseBackfill, release_calendar
 from releasegate.plans.backfill import release_drift_trend as backfill_trend
@@ -509,6 +509,23 @@ def expected_final_claims(spark: SparkSession, directory: str) -> DataFrame:
     return trends.expected_final_claims(compare.event_month_runout(inputs), release_calendar(inputs.history.runs))
 
 
+def patient_turnover(spark: SparkSession, directory: str) -> DataFrame:
+    """Patients kept, gained and lost between any two releases, from saved summaries."""
+    inputs, path = _inputs(spark, directory), scratch_root(spark, "patients")
+    turnover.patient_summaries(inputs.store, inputs.registry).write.parquet(path)
+    return turnover.patient_turnover(spark.read.parquet(path), release_calendar(inputs.history.runs))
+
+
+def drift_causes(spark: SparkSession, directory: str) -> DataFrame:
+    """The values that explain the row drift of every table with a drift alert."""
+    return causes.drift_causes(_run(spark, directory))
+
+
+def value_shift(spark: SparkSession, directory: str) -> DataFrame:
+    """Medians of amounts, quantities and delays in both releases, and how far their distributions are apart."""
+    return causes.value_shift(_run(spark, directory))
+
+
 def custom_profile_checks(spark: SparkSession, directory: str) -> DataFrame:
     """Checks and alerts for datasets of a caller-declared profile: their
     detail rows, with their alerts joined on as ``alerts``. The profile takes

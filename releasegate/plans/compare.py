@@ -26,13 +26,13 @@ from releasegate.sources.snapshots import PATIENT_SOURCE, SNAPSHOT_KEY, TAGS, Sn
 DATASET = ("database", "schema")
 
 
-def _pairs(qa: ReleaseQa, check: str) -> DataFrame:
+def compared_tables(qa: ReleaseQa, check: str) -> DataFrame:
     """The tables that ``check`` covers in each ready dataset, with the releases to compare."""
     work = qa.only(check).work
     return materialize(work.select(*DATASET, "table_name", "review_suffix", "baseline_suffix").distinct())
 
 
-def _sides(pairs: DataFrame) -> DataFrame:
+def both_sides(pairs: DataFrame) -> DataFrame:
     """The two snapshots of each pair, told apart by ``in_review``."""
     sides = F.array(
         F.struct(F.col("review_suffix").alias("release"), F.lit(True).alias("in_review")),
@@ -50,8 +50,8 @@ def release_row_changes(qa: ReleaseQa) -> DataFrame:
     Equal rows are counted before the shuffle, so a row repeated very often
     stays small. A table that lacks one of the snapshots is left out.
     """
-    pairs = _pairs(qa, DUPLICATES).filter(F.col("review_suffix") != F.col("baseline_suffix"))
-    sides = _sides(pairs)
+    pairs = compared_tables(qa, DUPLICATES).filter(F.col("review_suffix") != F.col("baseline_suffix"))
+    sides = both_sides(pairs)
     both = (
         existing(qa.store, sides.select(*SNAPSHOT_KEY))
         .join(sides, list(SNAPSHOT_KEY)).groupBy(*DATASET, "table_name").agg(F.count(F.lit(1)).alias("n")).filter("n = 2")
@@ -99,9 +99,9 @@ def column_fill_drift(qa: ReleaseQa) -> DataFrame:
     NULL, empty text and empty lists are not filled. A table that lacks one of
     the snapshots is left out.
     """
-    pairs = _pairs(qa, VOLUME)
+    pairs = compared_tables(qa, VOLUME)
     counts = []
-    for rows in wanted_rows(qa.store, materialize(_sides(pairs).select(*SNAPSHOT_KEY).distinct())).values():
+    for rows in wanted_rows(qa.store, materialize(both_sides(pairs).select(*SNAPSHOT_KEY).distinct())).values():
         fields = [f for f in rows.schema.fields if f.name not in SNAPSHOT_KEY]
         filled = [F.count_if(_filled(f)).alias(f"filled_{i}") for i, f in enumerate(fields)]
         columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"filled_{i}").alias("filled")) for i, f in enumerate(fields)])

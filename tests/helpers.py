@@ -5,6 +5,10 @@ import math
 
 import duckdb
 
+from releasegate.plans.run import QaInputs
+from releasegate.sources.history import read_run_history
+from releasegate.sources.snapshots import SnapshotStore
+
 
 def normalize(value):
     if isinstance(value, float):
@@ -35,3 +39,14 @@ def duckdb_rows(directory, sql, tables):
     names = [d[0] for d in rel.description]
     out = [tuple(normalize(v) for v in row) for row in rel.fetchall()]
     return names, sorted(out, key=repr)
+
+
+def built_inputs(spark, tables, profile="plaid", releases=("1", "2")):
+    """Inputs of one dataset, D.S, whose last two releases are compared. ``tables`` holds its sources."""
+    registry = spark.createDataFrame([("D", "S", profile, "", "")], "Database string, Schema string, Fabric string, Status string, Email string")
+    states = dict(zip(releases[::-1], ("QA", "LATEST")))
+    runs = spark.createDataFrame(
+        [("D", n, states.get(r, "ARCHIVED"), f'["T_{r}"]', dt.datetime(2024, n, 1)) for n, r in enumerate(releases, 1)],
+        "database string, cohort_id long, status string, table_info string, run_start_time timestamp",
+    )
+    return QaInputs(registry, read_run_history(spark, registry, runs=lambda: runs), SnapshotStore(spark, tables.get))

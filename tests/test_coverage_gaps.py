@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from releasegate.plans.coverage_gaps import claims_outside_coverage
 from releasegate.plans.run import QaInputs, ReleaseQa
-from releasegate.sources.history import read_run_history
-from releasegate.sources.snapshots import SnapshotStore
+from tests.helpers import built_inputs
 
 DAY = dt.date(2024, 1, 1)
 CLAIM = "database string, schema string, release string, pharmacy_event_id string, patient_id string, fill_date date"
@@ -30,9 +29,7 @@ def test_equals_comparison_by_day(spark):
     # Mostly short spans; some end before they start, some are open to one side.
     spans = [(*s[:7], maybe(s[7], 0.03), maybe(s[7] + dt.timedelta(days=rng.randint(-2, 6)), 0.03)) for s in spans] + [("D", "S", "2", "PATIENT_ENROLLMENT", "p9", None, None, None, None)]
     tables = {"pharmacy_events": spark.createDataFrame(claims, CLAIM), "patient_records": spark.createDataFrame(spans, PATIENT)}
-    registry = spark.createDataFrame([("D", "S", "plaid", "", "")], "Database string, Schema string, Fabric string, Status string, Email string")
-    runs = spark.createDataFrame([("D", n, s, f'["T_{n}"]', dt.datetime(2024, 1, n)) for n, s in ((1, "LATEST"), (2, "QA"))], "database string, cohort_id long, status string, table_info string, run_start_time timestamp")
-    inputs = QaInputs(registry, read_run_history(spark, registry, runs=lambda: runs), SnapshotStore(spark, tables.get))
+    inputs = built_inputs(spark, tables)
 
     covered = {}
     for _, _, release, table, patient, _, _, start, end in spans:
