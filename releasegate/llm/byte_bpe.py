@@ -242,7 +242,8 @@ class ByteBpe:
 
 
 @functools.lru_cache(1)
-def _encoder(content: bytes) -> ByteBpe:
+def shared_encoder(content: bytes) -> ByteBpe:
+    """The encoder of a vocabulary file, read once in each worker."""
     return ByteBpe.read(content.splitlines())
 
 
@@ -257,7 +258,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     vocabulary = broadcast_file(docs.sparkSession, ranks_path)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value)
+        encoder = shared_encoder(vocabulary.value)
         for batch in text_slices(batches, "text"):
             found = encoder.encode([x or "" for x in batch.column("text").to_pylist()])
             offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())

@@ -18,10 +18,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasegate.llm.tables import filtered, text_slices
+from releasegate.llm.tables import text_slices
 
 ORDER = 3
 # The trees are fitted to about this many documents of each language, chosen by
@@ -206,10 +207,19 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
 
 
 def with_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """The rows of ``docs`` in a known language, with all columns.
+    """The rows of ``docs (text, lang)`` in a known language, with all columns; a null
+    ``lang`` becomes the predicted language.
 
-    Rejected are texts without letters and those for which every language needs
-    more than ``MOST_BITS`` bits a byte.
+    Rejected are null and empty texts, texts without letters and those for which every
+    language needs more than ``MOST_BITS`` bits a byte. Repeated rows are judged alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    return filtered(docs, lambda: lambda texts: [name != UNKNOWN and bits <= MOST_BITS for name, _, bits in shared.value.predict(texts)])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            found = shared.value.predict(batch.column("text").to_pylist())
+            place, known = batch.schema.get_field_index("lang"), [name != UNKNOWN and bits <= MOST_BITS for name, _, bits in found]
+            named = pc.coalesce(batch.column(place), pa.array([name for name, *_ in found], batch.schema.types[place]))
+            yield batch.set_column(place, batch.schema.field(place), named).filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

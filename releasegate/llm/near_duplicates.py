@@ -234,6 +234,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that represent their class, with all columns."""
+    """The rows of ``docs`` that represent their class, with all columns. Null texts and
+    those without words are each a class; a repeated row stays with its repeats."""
     gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from releasegate.llm.tables import saved
+from releasegate.llm.byte_bpe import ByteBpe, shared_encoder
+from releasegate.llm.tables import broadcast_file, saved, text_slices
 
 CAPACITY = 32_768
 PER_SOURCE = 4
@@ -25,6 +26,10 @@ PER_SOURCE = 4
 # sequence of its own, so the latter also bounds those that are open at a time.
 TASK_SEQUENCES = 1_000
 TASK_ROWS = 20_000
+# Partitions that the groups of sequences are dealt to; each is packed on its own.
+PARTITIONS = 10_000
+# Tokens in a sequence of packed texts.
+TOKENS = 8_192
 
 
 class Sequence:
@@ -108,10 +113,12 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURC
     schema = pa.schema([(x, pa.int64()) for x in ("sequence_id", "slot", "offset", "doc_id", "start", "length")])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(capacity, per_source)
+        packer, current = Packer(capacity, per_source), None
         for batch in batches:
             rows = []
             for task, doc_id, source, cluster, start, size in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if task != current:
+                    packer, current = Packer(capacity, per_source), task
                 number, slot, offset = packer.place(size, source, cluster)
                 rows.append((number * tasks + task, slot, offset, doc_id, start, size))
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 6, schema=schema)
@@ -119,8 +126,8 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURC
     return (
         items.select("doc_id", "source", "cluster", F.inline(pieces))
         .select(F.pmod(F.xxhash64("doc_id", "start"), F.lit(tasks)).cast("int").alias("task"), "doc_id", "source", "cluster", "start", "size")
-        .repartitionById(tasks, "task")
-        .sortWithinPartitions(F.desc("size"), "source", "cluster", "doc_id", "start")
+        .repartitionById(min(tasks, PARTITIONS), F.col("task") % min(tasks, PARTITIONS))
+        .sortWithinPartitions("task", F.desc("size"), "source", "cluster", "doc_id", "start")
         .mapInArrow(run, ", ".join(f"{x} long" for x in schema.names))
     )
 
@@ -130,3 +137,47 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
     with equal texts are duplicates; empty and null ones are not."""
     cluster = F.when(F.octet_length("text") > 0, F.xxhash64("text"))
     return pack(docs.select("doc_id", "source", cluster.alias("cluster"), F.octet_length("text").alias("length")), capacity, per_source)
+
+
+def text_pieces(encoder: ByteBpe, text: str, most: int) -> list[tuple[str, int]]:
+    """``text`` in pieces of at most ``most`` tokens, with their token counts. A longer
+    text is halved, before a blank if there is one, until its pieces fit."""
+    tokens = len(encoder.encode([text])[0])
+    if tokens <= most or len(text) < 2:
+        return [(text, tokens)]
+    middle = len(text) // 2
+    cut = text.find(" ", middle, -1)
+    cut = cut if cut > 0 else text.rfind(" ", 1, middle)
+    cut = cut if cut > 0 else middle
+    return text_pieces(encoder, text[:cut], most) + text_pieces(encoder, text[cut:], most)
+
+
+def pack_texts(docs: DataFrame, ranks_path: str, capacity: int = TOKENS, per_source: int = PER_SOURCE) -> DataFrame:
+    """Training sequences of at most ``capacity`` tokens that hold every text of
+    ``docs (doc_id, text, lang, source)``.
+
+    Returns a row for each piece: ``sequence_id``, ``slot`` and ``offset`` (in tokens)
+    say where it goes; ``doc_id``, ``part`` (from 0), ``lang``, ``source``, ``text`` and
+    ``n_tokens`` what it is. Pieces with equal texts don't share a sequence. A null
+    text counts as empty and keeps its row, as do repeated rows; other columns are
+    ignored. An empty table gives an empty result.
+    """
+    ranks = broadcast_file(docs.sparkSession, ranks_path)
+    names = ["doc_id", "lang", "source", "part", "text", "n_tokens"]
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(ranks.value)
+        for batch in text_slices(batches, "text"):
+            found = [text_pieces(encoder, text or "", capacity) for text in batch.column("text").to_pylist()]
+            rows = pa.array([i for i, pieces in enumerate(found) for _ in pieces], pa.int64())
+            whole = [batch.column(c).take(rows) for c in ("doc_id", "lang", "source")]
+            own = [(part, *piece) for pieces in found for part, piece in enumerate(pieces)]
+            kinds = (pa.int32(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([*whole, *(pa.array([x[i] for x in own], kind) for i, kind in enumerate(kinds))], names)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))
+    pieces = texts.mapInArrow(cut, "doc_id long, lang string, source string, part int, text string, n_tokens long")
+    pieces = saved(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    cluster = F.when(F.col("n_tokens") > 0, F.xxhash64("text"))
+    places = pack(pieces.select(F.col("piece").alias("doc_id"), "source", cluster.alias("cluster"), F.col("n_tokens").alias("length")), capacity, per_source)
+    return places.select(F.col("doc_id").alias("piece"), "sequence_id", "slot", "offset").join(pieces, "piece").select("sequence_id", "slot", "offset", *names)

@@ -138,7 +138,8 @@ def masked(text: str, mark: str = "[SECRET]") -> str:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with secrets in ``text`` replaced and ``n_chars``, if there,
-    counted anew for the texts that changed; nothing else changes."""
+    counted anew for the texts that changed; nothing else changes. Null and empty texts
+    and repeated rows stay as they are."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):

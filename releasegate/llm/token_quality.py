@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from releasegate.llm.byte_bpe import ByteBpe
+from releasegate.llm.byte_bpe import ByteBpe, shared_encoder
 from releasegate.llm.tables import broadcast_file, filtered, text_slices
 from releasegate.llm.words import WordHashes, window_hashes
 
@@ -127,7 +127,7 @@ class Judge:
 
 @functools.lru_cache(1)
 def _judge(content: bytes) -> Judge:
-    return Judge(ByteBpe.read(content.splitlines()))
+    return Judge(shared_encoder(content))
 
 
 def text_quality(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -159,7 +159,8 @@ def text_quality(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def good_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """The rows of ``docs`` whose text is kept, with all columns."""
+    """The rows of ``docs`` whose text is kept, with all columns. Null and empty texts
+    aren't kept; repeated rows are judged alike."""
     ranks = broadcast_file(docs.sparkSession, ranks_path)
 
     def decide():
