@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from releasegate.operators import alerts as A
 from releasegate.operators import checks as C
 from releasegate.operators import releases as R
+from releasegate.plans import alert_history as alerts_over_time
 from releasegate.plans import causes, compare, coverage, coverage_gaps, trends, turnover
+from releasegate.plans import claim_history as history
+from releasegate.plans import likely_keys as keys
 from releasegate.plans import snapshots as S
 from releasegate.plans.backfill import ReleaseBackfill, release_calendar
 from releasegate.plans.backfill import release_drift_trend as backfill_trend
@@ -526,6 +529,24 @@ def value_shift(spark: SparkSession, directory: str) -> DataFrame:
     return causes.value_shift(_run(spark, directory))
 
 
+def claim_history(spark: SparkSession, directory: str) -> DataFrame:
+    """The history of PHARMACY_EVENTS: each claim version once, with the releases that hold it."""
+    rows = _store(spark, directory).frame("PHARMACY_EVENTS")
+    places = history.release_places(rows, release_calendar(_runs(spark, directory)))
+    return history.claim_history(rows, places).drop("first_place", "last_place")
+
+
+def alert_history(spark: SparkSession, directory: str) -> DataFrame:
+    """Alerts of every release that are new, still open or gone."""
+    inputs = _inputs(spark, directory)
+    return alerts_over_time.alert_history(alerts_over_time.pair_alerts(inputs), alerts_over_time.numbered_pairs(inputs))
+
+
+def likely_keys(spark: SparkSession, directory: str) -> DataFrame:
+    """Column sets that could serve as the duplicate key of each table."""
+    return keys.likely_keys(_run(spark, directory))
+
+
 def custom_profile_checks(spark: SparkSession, directory: str) -> DataFrame:
     """Checks and alerts for datasets of a caller-declared profile: their
     detail rows, with their alerts joined on as ``alerts``. The profile takes

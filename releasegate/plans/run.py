@@ -612,10 +612,10 @@ class ReleaseQa:
 
     @cached_property
     def freshness_buckets(self) -> DataFrame:
-        declared = self._declared_buckets()
+        declared = self.declared_buckets()
         return A.freshness_buckets(self.reported_freshness, declared)
 
-    def _declared_buckets(self) -> DataFrame | None:
+    def declared_buckets(self) -> DataFrame | None:
         rows = []
         for p in self.profiles.values():
             for t in p.tables:
@@ -623,7 +623,7 @@ class ReleaseQa:
                     rows += [(p.review_label(t.date_label), t.bucket), (p.baseline_label(t.date_label), t.bucket)]
         return self.spark.createDataFrame(rows, "test string, bucket string") if rows else None
 
-    def _declared_tables(self) -> DataFrame | None:
+    def declared_tables(self) -> DataFrame | None:
         rows = sorted({
             (f"{t.duplicate_prefix}_duplicate_percentage", t.alert_table)
             for p in self.profiles.values() for t in p.tables
@@ -641,7 +641,7 @@ class ReleaseQa:
 
     @cached_property
     def duplicate_metrics(self) -> DataFrame:
-        return A.duplicate_metrics(self.detail_report, self._declared_tables())
+        return A.duplicate_metrics(self.detail_report, self.declared_tables())
 
     @cached_property
     def duplicate_alerts(self) -> DataFrame:
