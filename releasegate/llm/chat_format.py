@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # Turns of one conversation that one task orders and joins at a time.
 PART_TURNS = 1024
 HEAD, SEPARATOR, TAIL = "<|im_start|>", "\n", "<|im_end|>\n"
+MARKER = r"<\|(im_start|im_end)\|>"
 HASHES = ("h1", "h2")
 
 
@@ -62,12 +63,15 @@ def format_chats(turns: DataFrame) -> DataFrame:
     one row; only one that runs over more than ``PART_TURNS`` turn numbers
     continues in further parts. Repeated rows count once, and different rows of
     one turn follow each other by role and text. A null turn comes first; a
-    null role or text renders as empty. Rows without a conv_id belong to no
+    null role or text renders as empty, and markers within them as ``<im_start>`` and
+    ``<im_end>``. Rows without a conv_id belong to no
     conversation and are left out. Other columns are ignored.
     """
     turns = turns.select("conv_id", "turn", "role", "text")
     blank = F.lit("")
-    rendered = F.concat(F.lit(HEAD), F.coalesce("role", blank), F.lit(SEPARATOR), F.coalesce("text", blank), F.lit(TAIL))
+    # A marker within a turn would forge further turns: it loses its bars.
+    plain = lambda column: F.regexp_replace(F.coalesce(column, blank), MARKER, "<$1>")
+    rendered = F.concat(F.lit(HEAD), plain("role"), F.lit(SEPARATOR), plain("text"), F.lit(TAIL))
     part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0))
     items = F.sort_array(F.collect_list(F.struct("turn", "rendered")))
     return (

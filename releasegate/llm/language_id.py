@@ -26,9 +26,8 @@ from releasegate.llm.tables import text_slices
 
 ORDER = 3
 # The trees are fitted to about this many documents of each language, chosen by
-# a hash of doc_id, and keep at most this many sequences of four bytes in all.
+# a hash of doc_id. They keep every sequence of four bytes in them.
 SAMPLE = 2_000
-SEQUENCES = 1_000_000
 UNKNOWN = "und"
 START = b"\n" * ORDER
 # Frequent pairs of bytes, which have a table of their own.
@@ -160,12 +159,11 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(found)), pa.array(found, pa.int64()), pa.array(counts, pa.int64())], ["lang", "sequence", "n"])
 
 
-def learn(labelled: DataFrame, sample: int = SAMPLE, sequences: int = SEQUENCES) -> ContextTrees:
+def learn(labelled: DataFrame, sample: int = SAMPLE) -> ContextTrees:
     """Fit trees to ``labelled (doc_id, text, lang)``.
 
     Rows with a null text or lang teach nothing. Of each language about
-    ``sample`` documents are used, whole, and of their four-byte sequences the
-    most frequent, ``sequences`` in all languages together.
+    ``sample`` documents are used, whole.
     """
     labelled = labelled.where("text is not null and lang is not null and doc_id is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -175,7 +173,7 @@ def learn(labelled: DataFrame, sample: int = SAMPLE, sequences: int = SEQUENCES)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))])
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     counts = chosen.select("lang", "text").mapInArrow(_count, "lang string, sequence long, n long").groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "lang", "sequence").limit(sequences).toPandas()
+    rows = counts.orderBy("lang", "sequence").toPandas()
     return ContextTrees(languages, list(zip(rows["lang"].map(languages.index), rows["sequence"], rows["n"], strict=True)))
 
 

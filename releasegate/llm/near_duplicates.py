@@ -37,6 +37,9 @@ from releasegate.llm.words import WordHashes, window_hashes
 WIDTH = 5
 SIMILARITY_PERCENT = 75
 COORDINATES = 384
+# The two permutations: one scatters the shingles, the other is shifted circularly.
+SCATTER = (0x7FEB352D, 0x846CA68B)
+CIRCULANT = (0x21F0AAAD, 0xD35A2D97)
 ROWS_PER_BAND = 4
 BANDS = 32
 # Coordinates two signatures must share before full sets are compared. A pair
@@ -55,23 +58,23 @@ def shingles(text: str | None, cache: WordHashes) -> np.ndarray:
     return np.unique(window_hashes(words, min(WIDTH, len(words)))) if len(words) else words
 
 
-def _scatter(values: np.ndarray) -> np.ndarray:
-    """A permutation of the 32-bit integers, applied in place."""
+def _permuted(values: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
+    """A permutation of the 32-bit integers, told by two odd factors, applied in place."""
     values ^= values >> np.uint32(16)
-    values *= np.uint32(0x7FEB352D)
+    values *= np.uint32(factors[0])
     values ^= values >> np.uint32(15)
-    values *= np.uint32(0x846CA68B)
+    values *= np.uint32(factors[1])
     values ^= values >> np.uint32(16)
     return values
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     """The low 16 bits of each coordinate's minimum, as one int64 for a band."""
-    first = _scatter((hashes >> np.uint64(32)).astype(np.uint32))
+    first = _permuted((hashes >> np.uint64(32)).astype(np.uint32), SCATTER)
     shifts = np.arange(COORDINATES, dtype=np.uint32)[:, None]
     least = np.full(COORDINATES, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(first), 512):
-        np.minimum(least, _scatter(first[None, start : start + 512] - shifts).min(axis=1), out=least)
+        np.minimum(least, _permuted(first[None, start : start + 512] - shifts, CIRCULANT).min(axis=1), out=least)
     return least.astype(np.uint16).view(np.int64)
 
 
