@@ -20,7 +20,7 @@ from releasegate.functions.dates import first_present_date
 from releasegate.functions.numbers import pct
 from releasegate.sources.snapshots import SNAPSHOT_KEY, TAGS
 
-WIDTH = 3  # widest duplicate key or patient tuple the measures carry
+WIDTH = 3  # parts of a duplicate key or patient tuple; the last holds any further columns
 KEY_TYPE = "struct<k1:string,k2:string,k3:string>"
 PATIENT_TYPE = "struct<p1:string,p2:string,p3:string>"
 FLAGS = ("keyed", "has_patient", "dated")
@@ -45,9 +45,11 @@ class MeasureSpec:
 
 
 def _tuple(cols: tuple[str, ...], names: tuple[str, ...], type_name: str) -> Column:
-    if len(cols) > WIDTH:
-        raise ValueError(f"at most {WIDTH} columns are supported, got {cols}")
-    parts = [F.col(c).cast("string").alias(n) for c, n in zip(cols, names)]
+    values = [F.col(c).cast("string") for c in cols]
+    if len(values) > WIDTH:
+        # As JSON, NULL differs from every text.
+        values[WIDTH - 1 :] = [F.to_json(F.array(*values[WIDTH - 1 :]))]
+    parts = [v.alias(n) for v, n in zip(values, names)]
     parts += [F.lit(None).cast("string").alias(n) for n in names[len(cols):]]
     return F.struct(*parts).cast(type_name)
 

@@ -165,3 +165,11 @@ def test_fused_plan_scans_once_without_python(spark, sf001):
     assert plan.count("FileScan parquet") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "paid_amount" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_keys_of_many_columns(spark):
+    columns = ("a", "b", "c", "d", "e")
+    rows = [("x", 1, None, "null", None), ("x", 1, None, "null", None), ("x", 1, None, None, "null"), ("x", 1, "y", "z", "w"), ("x", 1, "y", "z", "v")]
+    frame = spark.createDataFrame([("T", "D", "S", "R", *r) for r in rows], "table_name string, database string, schema string, release string, a string, b int, c string, d string, e string")
+    found = fused_metrics(measure_rows(frame, MeasureSpec(columns, columns[:4]))).first()
+    assert (found["duplicate_rows"], found["patient_count"]) == (2, 3)
