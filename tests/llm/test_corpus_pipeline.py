@@ -1,14 +1,13 @@
 """The whole corpus pipeline, and packing texts by tokens."""
 
-import os
 import random
 from collections import defaultdict
 
 import corpus_pipeline
 from releasegate.llm import byte_bpe, packing
+from releasegate.llm.queries import tokenizer_file
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
-VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], corpus_pipeline.VOCABULARY)
 WORDS = [a + b for a in "ba ce di fo gu ha ke li mo nu pra ste".split() for b in "la re ti no mu sh nd st".split()]
 
 
@@ -19,8 +18,9 @@ def prose(seed, count):
 def test_packed_texts_keep_every_character(spark):
     texts = [None, "", "short", "short", prose(1, 900), "x" * 3000, "日本語" * 500, *(prose(i, 40) for i in range(2, 40))]
     docs = spark.createDataFrame([(i, t, "en", f"s{i % 3}", 0) for i, t in enumerate(texts)] + [(2, "short", "en", "s2", 0)], DOCS)
-    rows = packing.pack_texts(docs, VOCABULARY, capacity=300, per_source=3).collect()
-    encoder = byte_bpe.ByteBpe.read(open(VOCABULARY, "rb"))
+    vocabulary = tokenizer_file(corpus_pipeline.VOCABULARY)
+    rows = packing.pack_texts(docs, vocabulary, capacity=300, per_source=3).collect()
+    encoder = byte_bpe.ByteBpe.read(open(vocabulary, "rb"))
     parts, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         assert row.n_tokens == len(encoder.encode([row.text])[0]) <= 300
