@@ -139,17 +139,21 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
     return pack(docs.select("doc_id", "source", cluster.alias("cluster"), F.octet_length("text").alias("length")), capacity, per_source)
 
 
-def text_pieces(encoder: ByteBpe, text: str, most: int) -> list[tuple[str, int]]:
-    """``text`` in pieces of at most ``most`` tokens, with their token counts. A longer
+def text_pieces(encoder: ByteBpe, texts: list[str], most: int) -> list[list[tuple[str, int]]]:
+    """Each text in pieces of at most ``most`` tokens, with their token counts. A longer
     text is halved, before a blank if there is one, until its pieces fit."""
-    tokens = len(encoder.encode([text])[0])
-    if tokens <= most or len(text) < 2:
-        return [(text, tokens)]
-    middle = len(text) // 2
-    cut = text.find(" ", middle, -1)
-    cut = cut if cut > 0 else text.rfind(" ", 1, middle)
-    cut = cut if cut > 0 else middle
-    return text_pieces(encoder, text[:cut], most) + text_pieces(encoder, text[cut:], most)
+    found = []
+    for text, tokens in zip(texts, map(len, encoder.encode(texts)), strict=True):
+        if tokens <= most or len(text) < 2:
+            found.append([(text, tokens)])
+            continue
+        middle = len(text) // 2
+        cut = text.find(" ", middle, -1)
+        cut = cut if cut > 0 else text.rfind(" ", 1, middle)
+        cut = cut if cut > 0 else middle
+        first, second = text_pieces(encoder, [text[:cut], text[cut:]], most)
+        found.append(first + second)
+    return found
 
 
 def pack_texts(docs: DataFrame, ranks_path: str, capacity: int = TOKENS, per_source: int = PER_SOURCE) -> DataFrame:
@@ -168,7 +172,7 @@ def pack_texts(docs: DataFrame, ranks_path: str, capacity: int = TOKENS, per_sou
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(ranks.value)
         for batch in text_slices(batches, "text"):
-            found = [text_pieces(encoder, text or "", capacity) for text in batch.column("text").to_pylist()]
+            found = text_pieces(encoder, [text or "" for text in batch.column("text").to_pylist()], capacity)
             rows = pa.array([i for i, pieces in enumerate(found) for _ in pieces], pa.int64())
             whole = [batch.column(c).take(rows) for c in ("doc_id", "lang", "source")]
             own = [(part, *piece) for pieces in found for part, piece in enumerate(pieces)]
