@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,24 @@ from releasegate.session import materialize
 from releasegate.sources.snapshots import SNAPSHOT_KEY
 
 LEAST_UNIQUE_PERCENT = 99
-SCHEMA = "table_name string, key_columns string, unique_pct double"
+# One in so many values is counted first, which rules out most column sets.
+FIRST_COUNTED = 4
+SCHEMA = "table_name string, key_columns string, unique long, total long"
+
+
+def _repeated(hashed: DataFrame, tried: dict[int, set[tuple]], first: bool) -> dict[tuple, int]:
+    """Rows that share their values with others of their snapshot, for each table and
+    column set ``tried``: those of the values counted first, or those of all others."""
+    sets = sorted(set().union(*tried.values()))
+    # A plain array of numbers keeps the generated code small enough to be compiled.
+    each = hashed.select("table_name", F.posexplode(F.array(*[F.xxhash64(*s) for s in sets])).alias("set", "value"))
+    counted = F.pmod("value", F.lit(FIRST_COUNTED)) == 0
+    asked = F.lit([s in tried.get(table, ()) for table in range(max(tried) + 1) for s in sets])
+    chosen = each.filter(counted if first else ~counted).filter(F.get(asked, F.col("table_name") * len(sets) + F.col("set")))
+    alike = chosen.groupBy("table_name", "set", "value").agg(F.count("*").alias("n"))
+    # At most one row for each table and set.
+    rows = alike.filter("n > 1").groupBy("table_name", "set").agg(F.sum("n").alias("n")).collect()
+    return {(row["table_name"], sets[row["set"]]): row["n"] for row in rows}
 
 
 def likely_keys(qa: ReleaseQa) -> DataFrame:
@@ -25,30 +43,32 @@ def likely_keys(qa: ReleaseQa) -> DataFrame:
 
     Sets are tried by size. A set that holds a key is left out, as is every set once its
     table has no others, so the search ends early. All sets of one size are measured in
-    one aggregation; exactly repeated rows count once. Values are compared by hash.
+    two aggregations: the first counts a part of the values, and sets in which these
+    alone repeat in too many rows are no keys and not counted further. Exactly repeated
+    rows count once. Values are compared by hash.
     """
     wanted = materialize(both_sides(compared_tables(qa, VOLUME)).filter("in_review").select(*SNAPSHOT_KEY))
+    tables = [row["table_name"] for row in wanted.select("table_name").distinct().collect()]
     found: list[tuple] = []
     for rows in wanted_rows(qa.store, wanted).values():
         columns = [c for c in rows.columns if c not in SNAPSHOT_KEY]
         # Grouping makes equal what counts as equal: NaNs, and both zeros.
-        hashed = [F.xxhash64(c).alias(c) for c in columns]
-        once = materialize(rows.groupBy(*SNAPSHOT_KEY, *columns).agg(F.lit(1)).select(*SNAPSHOT_KEY, *hashed))
-        tables = [row["table_name"] for row in once.select("table_name").distinct().collect()]
-        keys: dict[str, list[set[str]]] = {table: [] for table in tables}
+        once = rows.groupBy(*SNAPSHOT_KEY, *columns).agg(F.lit(1))
+        # Tables by number; with its snapshot in the hash, a value differs from those of others.
+        number = (F.array_position(F.lit(tables), F.col("table_name")) - 1).cast("int").alias("table_name")
+        hashed = materialize(once.select(number, *[F.xxhash64(*SNAPSHOT_KEY, c).alias(c) for c in columns]))
+        totals = {row["table_name"]: row["count"] for row in hashed.groupBy("table_name").count().collect()}
+        keys: dict[int, list[tuple]] = {table: [] for table in totals}
         for size in range(1, len(columns) + 1):
-            tried = {t: [s for s in combinations(columns, size) if not any(key <= set(s) for key in keys[t])] for t in tables}
-            sets = sorted({s for own in tried.values() for s in own})
-            if not sets:
+            tried = {t: {s for s in combinations(columns, size) if not any(set(key) <= set(s) for key in keys[t])} for t in totals}
+            if not any(tried.values()):
                 break
-            wanted_sets = F.create_map(*[x for t, own in tried.items() for x in (F.lit(t), F.array(*[F.lit(sets.index(s)) for s in own]).cast("array<int>"))])
-            values = F.array(*[F.struct(F.lit(i).alias("set"), F.xxhash64(*s).alias("value")) for i, s in enumerate(sets)])
-            chosen = F.transform(wanted_sets[F.col("table_name")], lambda i: F.get(values, i))
-            alike = once.select(*SNAPSHOT_KEY, F.inline(chosen)).groupBy(*SNAPSHOT_KEY, "set", "value").agg(F.count("*").alias("n"))
-            measured = alike.groupBy("table_name", "set").agg(F.count_if(F.col("n") == 1).alias("unique"), F.sum("n").alias("total"))
-            enough = measured.filter(100 * F.col("unique") >= LEAST_UNIQUE_PERCENT * F.col("total"))
-            # At most one row for each table and set.
-            for row in enough.select("table_name", "set", pct("unique", "total").alias("unique_pct")).collect():
-                keys[row["table_name"]].append(set(sets[row["set"]]))
-                found.append((row["table_name"], ", ".join(sets[row["set"]]), row["unique_pct"]))
-    return qa.spark.createDataFrame(found, SCHEMA)
+            repeated: Counter[tuple] = Counter()
+            for first in (True, False):
+                if any(tried.values()):
+                    repeated.update(_repeated(hashed, tried, first))
+                tried = {t: {s for s in own if 100 * (totals[t] - repeated[t, s]) >= LEAST_UNIQUE_PERCENT * totals[t]} for t, own in tried.items()}
+            for table, own in tried.items():
+                keys[table] += own
+                found += [(tables[table], ", ".join(key), totals[table] - repeated[table, key], totals[table]) for key in own]
+    return qa.spark.createDataFrame(found, SCHEMA).select("table_name", "key_columns", pct("unique", "total").alias("unique_pct"))

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from releasegate.plans import likely_keys as key_search
 from releasegate.plans.alert_history import alert_history, numbered_pairs, pair_alerts
 from releasegate.plans.claim_history import claim_history, release_places, restore_release
 from releasegate.plans.likely_keys import likely_keys
@@ -82,6 +83,22 @@ def test_likely_keys_equal_exhaustive_search(spark):
     assert {(r.key_columns, r.unique_pct) for r in found} == {(", ".join(names[c] for c in key), share) for key, share in keys.items()} and len(keys) == 2
 
 
+def test_key_search_counts_most_column_sets_only_in_part(spark, monkeypatch):
+    rows = [("D", "S", "2", f"e{i}", f"p{i % 40}", dt.date(2024, 1, 1 + i % 8), f"n{i // 40}") for i in range(800)]
+    frame = spark.createDataFrame(rows, f"{TAGS}, pharmacy_event_id string, patient_id string, fill_date date, ndc_code string")
+    counted, repeated = {True: set(), False: set()}, key_search._repeated
+
+    def recorded(hashed, tried, first):
+        counted[first] |= set().union(*tried.values())
+        return repeated(hashed, tried, first)
+
+    monkeypatch.setattr(key_search, "_repeated", recorded)
+    found = likely_keys(ReleaseQa(built_inputs(spark, {"pharmacy_events": frame}))).collect()
+    assert {tuple(r) for r in found} == {("PHARMACY_EVENTS", "pharmacy_event_id", 100.0), ("PHARMACY_EVENTS", "patient_id, ndc_code", 100.0)}
+    assert {("patient_id",), ("ndc_code",), ("fill_date", "ndc_code")} <= counted[True] - counted[False]
+    assert {("pharmacy_event_id",), ("patient_id", "ndc_code")} <= counted[False] <= counted[True]
+
+
 def test_patients_with_new_ids(spark):
     rng = random.Random(8)
     rows = []
