@@ -93,14 +93,16 @@ def measure_rows(
 
     ``frame`` carries ``table_name`` and the tag columns. ``patient`` and
     ``has_patient`` override the spec's patient when it varies by dataset.
+    ``grp`` holds the key without the patient, which stands beside it.
     """
     keyed = bool(spec.key_cols)
+    beside = spec.patient_cols if patient is None else ()
     return frame.select(
         *[F.col(c) for c in SNAPSHOT_KEY],
         F.lit(keyed).alias("keyed"),
         (has_patient if has_patient is not None else F.lit(bool(spec.patient_cols))).alias("has_patient"),
         F.lit(bool(spec.date_cols)).alias("dated"),
-        (key_tuple(spec.key_cols) if keyed else F.lit(None).cast(KEY_TYPE)).alias("grp"),
+        (key_tuple(tuple(c for c in spec.key_cols if c not in beside)) if keyed else F.lit(None).cast(KEY_TYPE)).alias("grp"),
         (patient if patient is not None else patient_tuple(spec.patient_cols)).alias("patient"),
         first_present_date(*spec.date_cols).alias("event_date"),
     )
@@ -116,16 +118,19 @@ def split_measure_rows(frame: DataFrame, spec: MeasureSpec) -> list[DataFrame]:
     return [measure_rows(frame, keyed), measure_rows(frame, patients)]
 
 
-def fused_metrics(rows: DataFrame, merge: bool = False) -> DataFrame:
+def fused_metrics(rows: DataFrame, merge: bool = False, by: tuple[str, ...] = SNAPSHOT_KEY) -> DataFrame:
     """Every measure of every snapshot in ``rows`` (see :func:`measure_rows`).
 
+    ``by`` names the columns that tell snapshots apart. Every group carries them
+    through the shuffles, so a number costs less there than the key's four texts.
+
     Level 1 groups rows by duplicate key (or by patient for unkeyed tables)
     and counts them; level 2 sums per snapshot, counting members of repeated
     keys, distinct patients and the newest date. One scan per source; the
     key-level shuffle is the only one that carries many rows. With ``merge``
     the split projections of one snapshot are folded into one row.
     """
-    snap = list(SNAPSHOT_KEY) + list(FLAGS)
+    snap = list(by) + list(FLAGS)
     groups = rows.groupBy(*snap, "grp", "patient").agg(
         F.count(F.lit(1)).alias("n"), F.max("event_date").alias("group_date")
     )
@@ -137,7 +142,7 @@ def fused_metrics(rows: DataFrame, merge: bool = False) -> DataFrame:
     )
     dup = F.when(F.col("keyed"), F.coalesce(F.col("dup_total"), F.lit(0)))
     out = per_snapshot.select(
-        *[F.col(c) for c in SNAPSHOT_KEY],
+        *[F.col(c) for c in by],
         F.col("rows_total").cast("bigint").alias("row_count"),
         F.when(F.col("has_patient"), F.col("patients")).cast("bigint").alias("patient_count"),
         F.when(F.col("dated"), F.col("newest")).alias("max_date"),
@@ -145,7 +150,7 @@ def fused_metrics(rows: DataFrame, merge: bool = False) -> DataFrame:
         F.when(F.col("keyed"), pct(dup, F.col("rows_total"))).alias("duplicate_percentage"),
     )
     if merge:
-        out = out.groupBy(*SNAPSHOT_KEY).agg(
+        out = out.groupBy(*by).agg(
             F.max("row_count").alias("row_count"),
             F.max("patient_count").alias("patient_count"),
             F.max("max_date").alias("max_date"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from releasegate.operators.checks import METRIC_SCHEMA, fused_metrics
 from releasegate.operators.releases import dataset_profiles
 from releasegate.plans.snapshots import all_measure_rows
-from releasegate.session import materialize
+from releasegate.session import broadcast_if_small, materialize
 from releasegate.sources.snapshots import SNAPSHOT_KEY, SnapshotStore
 
 FILES = "path string, modificationTime timestamp, length long, content binary, database string, schema string, table string"
@@ -41,9 +41,12 @@ def refresh_metrics(spark: SparkSession, root: str, registry: DataFrame, kept: D
     if kept is None:
         kept = spark.createDataFrame([], f"{METRIC_SCHEMA}, measured_in int, version string")
     current = kept.join(versions, [*key, "version"], "left_semi")
-    changed = materialize(versions.join(current, [*key, "version"], "left_anti"))
+    changed = versions.join(current, [*key, "version"], "left_anti")
+    # Numbered before they are stored, so that every use sees the same numbers.
+    changed = materialize(changed.withColumn("snapshot", F.monotonically_increasing_id()))
     if changed.isEmpty():
         return current
     rows, split = all_measure_rows(SnapshotStore.release_tables(spark, root).only(changed), registry)
-    measured = fused_metrics(rows, merge=split).withColumn("measured_in", F.lit(run)).join(changed, key)
-    return current.unionByName(measured)
+    numbered = rows.join(broadcast_if_small(changed.select(*key, "snapshot")), key)
+    measured = fused_metrics(numbered, merge=split, by=("snapshot",)).join(changed, "snapshot").drop("snapshot")
+    return current.unionByName(measured.withColumn("measured_in", F.lit(run)))

@@ -173,3 +173,11 @@ def test_keys_of_many_columns(spark):
     frame = spark.createDataFrame([("T", "D", "S", "R", *r) for r in rows], "table_name string, database string, schema string, release string, a string, b int, c string, d string, e string")
     found = fused_metrics(measure_rows(frame, MeasureSpec(columns, columns[:4]))).first()
     assert (found["duplicate_rows"], found["patient_count"]) == (2, 3)
+
+
+def test_groups_hold_the_patient_once(spark):
+    frame = _frame(spark, "event_id string, patient_id string", [("e", "p"), ("e", "p"), ("e", None), ("e", None), ("e", "q")])
+    rows = measure_rows(frame, MeasureSpec(("event_id", "patient_id"), ("patient_id",)))
+    assert {(tuple(r.grp), r.patient and r.patient.p1) for r in rows.collect()} == {(("e", None, None), p) for p in ("p", "q", None)}
+    found = _one(fused_metrics(rows))
+    assert (found["row_count"], found["duplicate_rows"], found["patient_count"]) == (5, 4, 2)

@@ -142,3 +142,19 @@ def test_refresh_measures_only_what_changed(spark, scratch):
     deliver("2", [("a", "p", day), ("c", "q", day)])
     deliver("3", [("a", "p", day)])
     assert measured(kept, 3)[1] == {"1": (3, 1, 2, 1), "2": (2, 2, 0, 3), "3": (1, 1, 0, 3)}
+
+
+def test_refresh_shuffles_a_number_for_each_snapshot(spark, scratch):
+    registry = built_inputs(spark, {}).registry
+    day = dt.date(2024, 1, 1)
+    expected = {}
+    for schema in "ST":
+        for release in range(1, 4):
+            claims = [(f"e{i % (4 * release)}", f"p{i % release}" if i % 4 else None, day) for i in range(6 * release)]
+            frame = spark.createDataFrame(claims, "pharmacy_event_id string, patient_id string, fill_date date")
+            frame.write.parquet(f"{scratch}/tables/database=D/schema={schema}/table=PHARMACY_EVENTS_{release}")
+            expected[schema, str(release)] = (len(claims), len({p for _, p, _ in claims if p}), sum(claims.count(c) > 1 for c in claims))
+    found = refresh_metrics(spark, f"{scratch}/tables", registry, None, 1)
+    assert {(r.schema, r.release): (r.row_count, r.patient_count, r.duplicate_rows) for r in found.collect()} == expected
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line and "patient#" in line]
+    assert shuffles and not any(tag in line for line in shuffles for tag in ("table_name#", "database#", "release#"))
